@@ -200,3 +200,15 @@ def over_cap_share_job(spark: SparkSession, folder: str) -> DataFrame:
 def approx_customers_per_state_job(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate customers per state."""
     return approx_customers_per_state(_lines(spark, folder))
+
+
+def read_purchases_csv(spark: SparkSession, paths) -> DataFrame:
+    """Order lines from header CSV files with inferred types.
+
+    Inference gives ``int`` for epoch seconds that still fit in 32 bits, so
+    ``timestamp`` is widened to 64 bits, as the table declares it.
+    """
+    from tableworks.sources.files import read_csv_inferred
+
+    df = read_csv_inferred(spark, paths)
+    return df.withColumn("timestamp", F.col("timestamp").cast("bigint"))

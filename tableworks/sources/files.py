@@ -22,8 +22,28 @@ def _paths(paths: Paths) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
-def read_csv(spark: SparkSession, paths: Paths, sep: str = ",", **options) -> DataFrame:
-    """CSV with a header line; every column is a string, text kept exactly."""
+# Spark reads an unquoted empty field as the null token and a quoted empty
+# field ("") as the empty string; it then turns any field equal to the null
+# token into null.  A token that never occurs in text keeps "" apart from null.
+DISTINCT_EMPTY = {"nullValue": "\u0000", "emptyValue": ""}
+
+
+def _text_options(options: dict, empty_as_null: bool) -> dict:
+    out = dict(options)
+    if not empty_as_null and "nullValue" not in out:
+        out.update(DISTINCT_EMPTY)
+    return out
+
+
+def read_csv(
+    spark: SparkSession, paths: Paths, sep: str = ",", empty_as_null: bool = False, **options
+) -> DataFrame:
+    """CSV with a header line; every column is a string, text kept exactly.
+
+    Empty fields are null; a quoted empty field is the empty string unless
+    ``empty_as_null``.
+    """
+    options = _text_options(options, empty_as_null)
     return (
         spark.read.option("header", True)
         .option("sep", sep)
@@ -41,13 +61,19 @@ def read_csv_inferred(spark: SparkSession, paths: Paths, sep: str = ",", **optio
 
 
 def read_csv_typed(
-    spark: SparkSession, paths: Paths, schema: T.StructType | str, header: bool = True, **options
+    spark: SparkSession,
+    paths: Paths,
+    schema: T.StructType | str,
+    header: bool = True,
+    empty_as_null: bool = False,
+    **options,
 ) -> DataFrame:
     """CSV bound to a declared schema by position.
 
     The declared names replace the file's header names; surplus file columns
     are dropped and cells that do not parse become null (permissive mode).
     """
+    options = _text_options(options, empty_as_null)
     return (
         spark.read.schema(schema)
         .option("header", header)
