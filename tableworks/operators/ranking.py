@@ -4,13 +4,13 @@
 whole table into a single task.  Here the rank of a value is computed as one
 plus the number of rows ordered strictly before it:
 
-1. Count rows per distinct value (a partial aggregate, so repeated values cost
-   one row per partition).
-2. Cut the value range into buckets at approximate quantiles.  Only the
-   ``buckets - 1`` cut points and one total per bucket reach the driver, never
-   the rows.
-3. Within each bucket a window, partitioned by bucket, sums the counts of
-   smaller values; the totals of earlier buckets give the offset.
+1. Cut each ranked column's range into buckets at approximate quantiles (one
+   job for all columns).  Only the ``buckets - 1`` cut points per column reach
+   the driver, never the rows.
+2. Count rows per bucket (one more job for all columns, partial aggregation),
+   giving each bucket's offset: the rows in earlier buckets.
+3. Count rows per distinct value; within each bucket, a window partitioned by
+   bucket sums the counts of smaller values.  Rank = 1 + offset + that sum.
 4. Join the rank of each distinct value back to the rows.
 
 Ties share the smaller rank and nulls rank after every value, as in
@@ -19,55 +19,96 @@ Ties share the smaller rank and nulls rank after every value, as in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def rank_column(
+def _bucket(value: Column, cuts: list[float], descending: bool) -> Column:
+    if not cuts:
+        return F.lit(0)
+    arr = F.array(*[F.lit(c) for c in cuts])
+    if descending:
+        return F.size(F.filter(arr, lambda c: c > value))
+    return F.size(F.filter(arr, lambda c: c < value))
+
+
+def rank_columns(
     df: DataFrame,
-    column: str,
-    name: str,
-    descending: bool = False,
+    specs: Sequence[tuple[str, str, bool]],
     buckets: int | None = None,
 ) -> DataFrame:
-    """Add ``name``: the rank of ``column`` over the whole table (1 = first)."""
+    """Add one rank column per ``(column, name, descending)`` spec (1 = first)."""
+    if not specs:
+        return df
     spark = df.sparkSession
     if buckets is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     buckets = max(1, buckets)
-    value = F.col(f"`{column}`")
-    counts = (
-        df.select(value.alias("__v")).filter(F.col("__v").isNotNull()).groupBy("__v").agg(F.count(F.lit(1)).alias("__n"))
-    )
-    as_double = F.col("__v").cast("double")
-    # Cut points, sorted in the ranking direction.
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = sorted(set(counts.select(as_double.alias("__d")).approxQuantile("__d", probs, 0.001))) if probs else []
-    if descending:
-        cuts = sorted(cuts, reverse=True)
-        bucket = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c > as_double)) if cuts else F.lit(0)
-        order = F.col("__v").desc()
+    doubles = [F.col(f"`{c}`").cast("double") for c, _, _ in specs]
+
+    if probs:
+        numeric = df.select(*[d.alias(f"__q{i}") for i, d in enumerate(doubles)])
+        found = numeric.approxQuantile([f"__q{i}" for i in range(len(specs))], probs, 0.001)
     else:
-        bucket = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c < as_double)) if cuts else F.lit(0)
-        order = F.col("__v").asc()
-    tagged = counts.withColumn("__b", bucket)
-    totals = {r["__b"]: r["__t"] for r in tagged.groupBy("__b").agg(F.sum("__n").alias("__t")).collect()}
-    offsets, running = [], 0
-    for b in range(len(cuts) + 1):
-        offsets.append(running)
-        running += totals.get(b, 0)
-    null_rank = running + 1
-    before = Window.partitionBy("__b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = tagged.select(
-        F.col("__v"),
-        (
-            F.lit(1)
-            + F.get(F.array(*[F.lit(o) for o in offsets]), F.col("__b"))
-            + F.coalesce(F.sum("__n").over(before), F.lit(0))
-        ).cast("int").alias("__r"),
+        found = [[] for _ in specs]
+    cuts = []
+    for (_, _, desc), cut in zip(specs, found):
+        unique = sorted(set(cut), reverse=desc)
+        cuts.append(unique)
+
+    tags = F.array(
+        *[
+            F.struct(F.lit(i).alias("c"), _bucket(d, cuts[i], specs[i][2]).alias("b"), d.isNotNull().alias("ok"))
+            for i, d in enumerate(doubles)
+        ]
     )
-    joined = df.join(ranks, value == F.col("__v"), "left")
-    return joined.withColumn(
-        name, F.when(value.isNull(), F.lit(null_rank).cast("int")).otherwise(F.col("__r"))
-    ).drop("__v", "__r")
+    per_bucket = (
+        df.select(F.explode(tags).alias("t"))
+        .filter(F.col("t.ok"))
+        .groupBy(F.col("t.c").alias("c"), F.col("t.b").alias("b"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .collect()
+    )
+    totals = {(r["c"], r["b"]): r["n"] for r in per_bucket}
+
+    out = df
+    for i, (column, name, desc) in enumerate(specs):
+        offsets, running = [], 0
+        for b in range(len(cuts[i]) + 1):
+            offsets.append(running)
+            running += totals.get((i, b), 0)
+        null_rank = running + 1
+        value = F.col(f"`{column}`")
+        counts = (
+            df.select(value.alias("__v"))
+            .filter(F.col("__v").isNotNull())
+            .groupBy("__v")
+            .agg(F.count(F.lit(1)).alias("__n"))
+            .withColumn("__b", _bucket(F.col("__v").cast("double"), cuts[i], desc))
+        )
+        order = F.col("__v").desc() if desc else F.col("__v").asc()
+        before = Window.partitionBy("__b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        ranks = counts.select(
+            F.col("__v"),
+            (
+                F.lit(1)
+                + F.get(F.array(*[F.lit(o) for o in offsets]), F.col("__b"))
+                + F.coalesce(F.sum("__n").over(before), F.lit(0))
+            ).cast("int").alias("__r"),
+        )
+        out = (
+            out.join(ranks, value == F.col("__v"), "left")
+            .withColumn(name, F.when(value.isNull(), F.lit(null_rank).cast("int")).otherwise(F.col("__r")))
+            .drop("__v", "__r")
+        )
+    return out
 
+
+def rank_column(
+    df: DataFrame, column: str, name: str, descending: bool = False, buckets: int | None = None
+) -> DataFrame:
+    """Add ``name``: the rank of ``column`` over the whole table (1 = first)."""
+    return rank_columns(df, [(column, name, descending)], buckets)

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from tableworks.functions.columns import floor_to_long, prefix, ratio
 from tableworks.operators.aggregate import gap_to_max
-from tableworks.operators.ranking import rank_column
+from tableworks.operators.ranking import rank_columns
 
 # Date pattern of each file layout.
 LAYOUT_DATE_FORMATS = {"2006": "yyyyMMdd", "2015": "MM/dd/yyyy", "2018": "yyyyMMdd"}
@@ -111,8 +111,7 @@ def absentee_ranking(attendance: DataFrame, min_enrolled: float = 10) -> DataFra
         .filter(F.col("avg_enrolled") > F.lit(float(min_enrolled)))
         .withColumn("absent_pct", ratio("avg_absent", "avg_enrolled", 100))
     )
-    ranked = rank_column(schools, "absent_pct", "rank_low")
-    ranked = rank_column(ranked, "absent_pct", "rank_high", descending=True)
+    ranked = rank_columns(schools, [("absent_pct", "rank_low", False), ("absent_pct", "rank_high", True)])
     return ranked.select("schoolId", "avg_enrolled", "avg_absent", "absent_pct", "rank_low", "rank_high")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tableworks.functions.columns import fill_null, parse_decimal_comma, ratio, truncated_rate
 from tableworks.operators.aggregate import best_of_group
-from tableworks.operators.ranking import rank_column
+from tableworks.operators.ranking import rank_columns
 from tableworks.operators.reuse import reuse
 
 ECONOMY_COLUMNS = (
@@ -68,14 +68,15 @@ def state_rankings(cities: DataFrame, reuse_mode: str | None = None) -> DataFram
         truncated_rate("post_offices_ct", "pop_2016", 1_000_000).alias("post_office_1m_inh"),
         truncated_rate("post_offices_ct", "area", 100_000).alias("post_office_100k_km2"),
     )
-    for column, name in (
-        ("pop_2016", "rank_pop"),
-        ("walmart_1m_inh", "rank_walmart"),
-        ("post_office_1m_inh", "rank_post_pop"),
-        ("post_office_100k_km2", "rank_post_area"),
-    ):
-        states = rank_column(states, column, name, descending=True)
-    return states
+    return rank_columns(
+        states,
+        [
+            ("pop_2016", "rank_pop", True),
+            ("walmart_1m_inh", "rank_walmart", True),
+            ("post_office_1m_inh", "rank_post_pop", True),
+            ("post_office_100k_km2", "rank_post_area", True),
+        ],
+    )
 
 
 def _cities(spark: SparkSession, folder: str) -> DataFrame:
