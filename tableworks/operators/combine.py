@@ -78,6 +78,18 @@ def union_by_name(dfs: Sequence[DataFrame], allow_missing: bool = False) -> Data
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=allow_missing), dfs)
 
 
+def pair_with_values(df: DataFrame, name: str, values: Sequence[Column]) -> DataFrame:
+    """Every row paired with every value of a short literal list, as column ``name``.
+
+    This is the cross product with a small probe list, written as a generator
+    over each row: the table is read once, nothing is shuffled or broadcast,
+    and the output grows only by the length of ``values``.
+    """
+    if not values:
+        return df.withColumn(name, F.lit(None)).limit(0)
+    return df.withColumn(name, F.explode(F.array(*values)))
+
+
 def replicate(df: DataFrame, copies: int) -> DataFrame:
     """``copies`` copies of every row from a single scan.
 

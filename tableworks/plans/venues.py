@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tableworks.functions.columns import array_item, concat_fields, parse_timestamp, ratio, split_item
 from tableworks.functions.hours import is_open, register_is_open
-from tableworks.operators.combine import union_by_name
+from tableworks.operators.combine import pair_with_values, union_by_name
 from tableworks.operators.views import run_sql
 
 VENUE_COLUMNS = (
@@ -86,8 +86,7 @@ def harmonize_venues(flat: DataFrame, nested: DataFrame) -> DataFrame:
 
 
 def _with_probes(venues: DataFrame, probes: Sequence[str]) -> DataFrame:
-    times = F.array(*[parse_timestamp(F.lit(p)) for p in probes])
-    return venues.withColumn("date", F.explode(times))
+    return pair_with_values(venues, "date", [parse_timestamp(F.lit(p)) for p in probes])
 
 
 def venue_availability(hours: DataFrame, probes: Sequence[str] = PROBE_TIMES) -> DataFrame:

@@ -113,6 +113,8 @@ def test_joins_and_unions(spark):
     assert CO.union_all([left, left]).count() == 6
     assert CO.union_by_name([left, right.withColumnRenamed("w", "v")]).count() == 6
     assert CO.replicate(left, 61).count() == 183 and CO.replicate(left, 0).count() == 0
+    paired = CO.pair_with_values(left, "probe", [F.lit(1), F.lit(2)])
+    assert paired.count() == 6 and "Join" not in paired._jdf.queryExecution().executedPlan().toString()
 
 
 def test_aggregates(spark):
