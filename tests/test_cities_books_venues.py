@@ -109,3 +109,47 @@ def test_availability_and_share(spark, folder):
     share = {r.date: r for r in V.open_venue_share_job(spark, folder).collect()}
     for d, r in share.items():
         assert r.venues == n and r.open_venues == sum(1 for x in a if x[2] == d and x[3] is True)
+
+
+def _open_by_rules(hours, when: dt.datetime):
+    """Plain-Python statement of the opening-hours rules, for comparison."""
+    if hours is None:
+        return None
+    if hours.lower() == "closed":
+        return False
+    now = when.hour * 3600 + when.minute * 60 + when.second
+    malformed = False
+    for rng in hours.split(" and "):
+        pieces = rng.split("-")
+        bounds = pieces[:2]
+        ok = len(bounds) == 2 and all(
+            len(b) >= 5 and b[0:2].isascii() and b[0:2].isdigit() and b[3:5].isascii() and b[3:5].isdigit() for b in bounds
+        )
+        if not ok:
+            malformed = True
+            continue
+        start = int(bounds[0][0:2]) * 3600 + int(bounds[0][3:5]) * 60
+        end = int(bounds[1][0:2]) * 3600 + int(bounds[1][3:5]) * 60
+        if start <= now <= end:
+            return True
+    return None if malformed else False
+
+
+def test_availability_matches_plain_rules(spark, folder):
+    hours = read_table(spark, folder, "venue_hours")
+    rows = {r.Council_ID: r for r in hours.collect()}
+    for r in V.venue_availability(hours).collect():
+        day = r.date.weekday()
+        text = "Closed" if day == 6 else rows[r.Council_ID][V.WEEKDAY_COLUMNS[day]]
+        assert r.open == _open_by_rules(text, r.date), (text, r.date)
+
+
+def test_preview_cells(spark, folder):
+    books = read_table(spark, folder, "books")
+    got = sorted(rows_of(B.books_preview(books)), key=lambda r: (r[0], str(r)))
+    raw = sorted(rows_of(books), key=lambda r: (r[0], str(r)))[:20]
+
+    def cut(v):
+        return v[:17] + "..." if isinstance(v, str) and len(v) > 20 else v
+
+    assert got == sorted([tuple(cut(v) for v in r) for r in raw], key=lambda r: (r[0], str(r)))
