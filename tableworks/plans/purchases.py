@@ -134,6 +134,21 @@ def approx_customers_per_state(purchases: DataFrame, rsd: float = 0.02) -> DataF
     )
 
 
+def hourly_revenue(purchases: DataFrame) -> DataFrame:
+    """Lines and revenue per UTC hour of ``timestamp`` (epoch seconds), as wall-clock ``hour_start``.
+
+    The batch counterpart of the continuous hourly job: one row per hour with
+    at least one line; ``revenue`` sums non-null revenue (null if none).
+    """
+    from tableworks.functions.columns import epoch_to_wallclock
+
+    ts = F.col("timestamp")
+    hour = epoch_to_wallclock(ts - F.pmod(ts, F.lit(3600))).alias("hour_start")
+    return purchases.groupBy(hour).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("revenue").cast("bigint").alias("revenue")
+    )
+
+
 # Reference SQL (DuckDB) over a table named purchases, for tests.
 ORDER_STATISTICS_DUCKDB = """
 SELECT firstName, lastName, state,
@@ -154,6 +169,12 @@ DISTINCT_PURCHASES_DUCKDB = """
 SELECT DISTINCT firstName, lastName, state, quantity, revenue, "timestamp" FROM purchases
 """
 
+HOURLY_REVENUE_DUCKDB = """
+SELECT CAST(make_timestamp(("timestamp" - ("timestamp" % 3600)) * 1000000) AS TIMESTAMP) AS hour_start,
+       CAST(count(*) AS BIGINT) AS lines, CAST(sum(revenue) AS BIGINT) AS revenue
+FROM purchases GROUP BY 1
+"""
+
 OVER_CAP_SHARE_DUCKDB = """
 SELECT CAST(count(*) FILTER (WHERE quantity > 3) AS BIGINT) AS hits,
        CAST(count(*) AS BIGINT) AS total,
@@ -197,6 +218,11 @@ def over_cap_share_job(spark: SparkSession, folder: str) -> DataFrame:
     return over_cap_share(_lines(spark, folder))
 
 
+def hourly_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and revenue per UTC hour of ``<folder>/purchases.parquet``."""
+    return hourly_revenue(_lines(spark, folder))
+
+
 def approx_customers_per_state_job(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate customers per state."""
     return approx_customers_per_state(_lines(spark, folder))
