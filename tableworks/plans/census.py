@@ -62,7 +62,7 @@ def institutions_by_county(
     campuses: DataFrame,
     crosswalk: DataFrame,
     census: DataFrame,
-    small_rows: int = 5_000_000,
+    small_rows: int = 1_000_000,
 ) -> DataFrame:
     """Institutions with the counties of their ZIP code and those counties' 2017 population.
 
