@@ -4,10 +4,10 @@ The same DataFrame functions as the batch jobs run on the stream, so batch
 and streaming answers agree by construction.  Progress and state live in the
 checkpoint folder given by the caller, which must be shared storage.
 
-Lateness: rows may arrive days behind the newest row seen.  By default no
-row is ever dropped for being late.  Passing ``lateness`` bounds the state of
-the event-time jobs with a watermark; rows later than that would be lost, so
-set it above the lateness the feed can show (``SUGGESTED_LATENESS``).
+Lateness: rows may arrive days behind the newest row seen.  No row is ever
+dropped for being late.  De-duplication can bound its state with a watermark
+(``lateness``), which is only safe above the lateness the feed can show
+(``SUGGESTED_LATENESS``).
 """
 
 from __future__ import annotations
@@ -60,17 +60,15 @@ def customer_results(spark: SparkSession, sink: str) -> DataFrame:
     return latest_rows(spark, sink, CUSTOMER)
 
 
-def hourly_revenue(lines: DataFrame, lateness: str | None = None) -> DataFrame:
+def hourly_revenue(lines: DataFrame) -> DataFrame:
     """Lines and revenue per UTC hour of event time (``timestamp`` in epoch seconds).
 
-    By default no row is ever too late: the state is one row per hour seen,
-    which grows with the time span of the feed, not with its volume.  With
-    ``lateness`` (such as ``"3 days"``) a watermark lets Spark forget hours
-    that far behind the newest event, and rows later than that are dropped.
+    No row is ever too late: every hour stays in the state, which grows with
+    the time span of the feed (24 rows a day), not with its volume.  A
+    watermark would let Spark forget old hours, but an update for a forgotten
+    hour would then carry only the late rows, so none is set.
     """
     timed = lines.withColumn("event_time", F.timestamp_seconds(F.col("timestamp")))
-    if lateness:
-        timed = timed.withWatermark("event_time", lateness)
     counted = timed.groupBy(F.window("event_time", "1 hour").alias("hour")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("revenue").cast("bigint").alias("revenue")
     )
@@ -80,10 +78,10 @@ def hourly_revenue(lines: DataFrame, lateness: str | None = None) -> DataFrame:
 
 
 def start_hourly_revenue(
-    lines: DataFrame, sink: str, checkpoint: str, lateness: str | None = None, trigger: str | None = "availableNow"
+    lines: DataFrame, sink: str, checkpoint: str, trigger: str | None = "availableNow"
 ) -> StreamingQuery:
     """Keep hourly line counts and revenue current in ``sink``."""
-    return upsert_batches(hourly_revenue(lines, lateness), sink, checkpoint, trigger)
+    return upsert_batches(hourly_revenue(lines), sink, checkpoint, trigger)
 
 
 def hourly_results(spark: SparkSession, sink: str) -> DataFrame:
@@ -98,8 +96,9 @@ def first_copies(lines: DataFrame, lateness: str | None = None) -> DataFrame:
     over the state partitions), so a repeat is caught however late it comes.
     With ``lateness``, repeats carry the same timestamp as their first copy,
     so keying the state on event time lets the watermark expire lines older
-    than ``lateness``; a repeat arriving after that is older than the
-    watermark and is dropped too, but so would be a first copy that late.
+    than ``lateness``.  That bounds the state, but a line arriving more than
+    ``lateness`` behind the newest event is no longer guaranteed to be handled
+    exactly once, so set it only above the lateness the feed can show.
     """
     if not lateness:
         return lines.dropDuplicates(list(COLUMNS)).select(*COLUMNS)
