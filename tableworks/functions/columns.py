@@ -20,11 +20,10 @@ def _col(c: ColumnOrName) -> Column:
 
 
 def concat_fields(*parts: ColumnOrName | object) -> Column:
-    """Concatenate columns and literal strings; null if any part is null.
+    """Concatenate parts into one string; null if any part is null.
 
-    Strings that are not column objects are taken as literals, so
-    ``concat_fields("state", "_", "county")`` would read three columns; wrap
-    literal text in ``F.lit`` to be explicit.
+    Plain strings name columns; wrap literal text in ``F.lit``, as in
+    ``concat_fields("lname", F.lit(", "), "fname")``.
     """
     return F.concat(*[p if isinstance(p, Column) else F.col(p) for p in parts])
 

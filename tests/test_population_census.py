@@ -55,6 +55,7 @@ def test_institutions(spark, folder):
 
 
 def test_institution_zip_rules(spark):
+    # Made-up campuses, addresses and counties covering the ZIP rules.
     campuses = spark.createDataFrame(
         [("A", "Institution", "1 Main St, Town, MA 02139-4307"), ("B", "Institution", "2 Side St, Town"),
          ("C", "Other", "3 Road, Town, MA 02139"), ("D", "Institution", "4 Way, Town, NC 27509")],
