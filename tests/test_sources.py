@@ -124,3 +124,35 @@ def test_jdbc_round_trip(spark, table):
     assert sorted(r.id for r in where.collect()) == [3, 4]
     q = J.read_jdbc_query(spark, url, 'SELECT "id" FROM T1 WHERE "x" IS NULL', props)
     assert [r.id for r in q.collect()] == [2]
+
+
+def test_database_side_filter_and_join(spark):
+    from tableworks.plans import catalog
+
+    url = "jdbc:derby:memory:catalog_test;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    # Made-up catalogue rows: matching and non-matching names, sizes, types and nulls.
+    parts = spark.createDataFrame(
+        [(1, "blue BOLT", "B1", "Promo", 5, 1.0), (2, "hot gear", "B2", "SMALL", 2, 2.0),
+         (3, "gearbox", "B3", "LARGE", 9, 3.0), (4, "bolt", "B4", "promo", 1, 4.0),
+         (5, None, "B5", "PROMO", 7, 5.0), (6, "nut", "B6", "SMALL", 7, 6.0)],
+        "p_partkey long, p_name string, p_brand string, p_type string, p_size int, p_retailprice double")
+    J.write_jdbc(parts, url, "PART", props)
+    assert sorted(r.p_partkey for r in catalog.filtered_parts(spark, url, props).collect()) == [1, 2]
+    supplier = spark.createDataFrame([(1, "S1", 0, 10.0), (2, "S2", 1, 20.0), (3, "S3", 9, 30.0)],
+                                     "s_suppkey long, s_name string, s_nationkey int, s_acctbal double")
+    nation = spark.createDataFrame([(0, "N0", 0), (1, "N1", 7)], "n_nationkey int, n_name string, n_regionkey int")
+    region = spark.createDataFrame([(0, "R0")], "r_regionkey int, r_name string")
+    for name, df in (("SUPPLIER", supplier), ("NATION", nation), ("REGION", region)):
+        J.write_jdbc(df, url, name, props)
+    assert [tuple(r) for r in catalog.supplier_regions(spark, url, props).collect()] == [("S1", 10.0, "N0", "R0")]
+
+
+def test_purchases_csv_widens_timestamp(spark, scratch):
+    from tableworks.plans.purchases import read_purchases_csv
+
+    rows = spark.createDataFrame([("A", "B", "CA", 1, 2, 1_600_000_000)],
+                                 "firstName string, lastName string, state string, quantity int, revenue int, timestamp long")
+    rows.write.option("header", True).csv(f"{scratch}/p")
+    got = read_purchases_csv(spark, f"{scratch}/p")
+    assert got.dtypes == rows.dtypes and same(got, rows)
