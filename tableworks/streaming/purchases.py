@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tableworks.functions.columns import epoch_to_wallclock
 from tableworks.plans.purchases import COLUMNS, CUSTOMER, loyalty_points, order_statistics
-from tableworks.streaming.sinks import append_files, latest_rows, upsert_batches
+from tableworks.streaming.sinks import BATCH_COLUMN, append_files, latest_rows, upsert_batches
 
 PURCHASE_SCHEMA = T.StructType(
     [
@@ -89,19 +89,15 @@ def hourly_results(spark: SparkSession, sink: str) -> DataFrame:
     return latest_rows(spark, sink, ["hour_start"])
 
 
-def first_copies(lines: DataFrame, lateness: str | None = None) -> DataFrame:
-    """Each distinct order line once, the first time it arrives.
+def first_copies(lines: DataFrame, lateness: str) -> DataFrame:
+    """Each distinct order line once, the first time it arrives, with state bounded by a watermark.
 
-    By default every distinct line stays in the de-duplication state (spread
-    over the state partitions), so a repeat is caught however late it comes.
-    With ``lateness``, repeats carry the same timestamp as their first copy,
-    so keying the state on event time lets the watermark expire lines older
-    than ``lateness``.  That bounds the state, but a line arriving more than
-    ``lateness`` behind the newest event is no longer guaranteed to be handled
-    exactly once, so set it only above the lateness the feed can show.
+    Repeats carry the same timestamp as their first copy, so keying the
+    de-duplication state on event time lets the watermark expire lines older
+    than ``lateness``.  A line arriving more than ``lateness`` behind the
+    newest event is no longer guaranteed to be handled exactly once, so set it
+    only above the lateness the feed can show.
     """
-    if not lateness:
-        return lines.dropDuplicates(list(COLUMNS)).select(*COLUMNS)
     return (
         lines.withColumn("event_time", F.timestamp_seconds(F.col("timestamp")))
         .withWatermark("event_time", lateness)
@@ -110,8 +106,48 @@ def first_copies(lines: DataFrame, lateness: str | None = None) -> DataFrame:
     )
 
 
+def line_sightings(lines: DataFrame) -> DataFrame:
+    """Per distinct order line, the first and last micro-batch time it was seen.
+
+    A grouped aggregate, so copies of a line are merged inside each task before
+    the shuffle: a line repeated by the million costs one partial row per task.
+    ``current_timestamp()`` is the micro-batch time, kept in the checkpoint, so
+    a replayed batch sees the same value.
+    """
+    stamped = lines.withColumn("seen", F.current_timestamp())
+    return stamped.groupBy(*COLUMNS).agg(F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"))
+
+
 def start_distinct_purchases(
     lines: DataFrame, sink: str, checkpoint: str, lateness: str | None = None, trigger: str | None = "availableNow"
 ) -> StreamingQuery:
-    """Append each distinct order line once to Parquet files at ``sink``."""
-    return append_files(first_copies(lines, lateness), sink, checkpoint, trigger)
+    """Write each distinct order line once to Parquet files under ``sink``.
+
+    By default every distinct line stays in the state, so a repeat is caught
+    however late it comes.  Each micro-batch writes the lines first seen in it
+    (first and last sighting in this batch) to ``sink/batch_id=<n>``, replaced
+    on replay, so no line is written twice.  With ``lateness`` the watermark
+    version (``first_copies``) appends through the file sink instead.
+    """
+    if lateness:
+        return append_files(first_copies(lines, lateness), sink, checkpoint, trigger)
+
+    def write_new(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.filter(F.col("first_seen") == F.col("last_seen")).select(*COLUMNS)
+        fresh.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+
+    writer = (
+        line_sightings(lines).writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(write_new)
+    )
+    if trigger in (None, "availableNow"):
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=trigger)
+    return writer.start()
+
+
+def distinct_results(spark: SparkSession, sink: str) -> DataFrame:
+    """The distinct order lines written so far to a ``start_distinct_purchases`` sink."""
+    return spark.read.schema(PURCHASE_SCHEMA).parquet(sink).select(*COLUMNS)

@@ -70,4 +70,7 @@ def test_late_rows_and_repeats(spark, landing):
     assert same_rows(rows_of(SP.hourly_results(spark, hourly_sink)), rows_of(P.hourly_revenue(_all_rows(spark))))
     dedup_sink, dedup_ck = f"{landing}/d", f"{landing}/dck"
     run_to_end(SP.start_distinct_purchases(SP.purchase_stream(spark, src, 1), dedup_sink, dedup_ck))
-    assert same_rows(rows_of(spark.read.parquet(dedup_sink)), rows_of(P.distinct_purchases(_all_rows(spark))))
+    assert same_rows(rows_of(SP.distinct_results(spark, dedup_sink)), rows_of(P.distinct_purchases(_all_rows(spark))))
+    # Copies merge inside each task before the shuffle (checked on the same plan run as a batch).
+    plan = SP.line_sightings(_all_rows(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min" in plan
