@@ -9,12 +9,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (from file sizes and projections); no job runs."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size) if isinstance(size, int) else int(size.toString())
 
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap even when the
-    table turns out to be large.
+
+def fits_broadcast(df: DataFrame, max_rows: int, max_bytes: int | None = None) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (and, if given, an estimate under ``max_bytes``).
+
+    The row bound is proven by counting at most ``max_rows + 1`` rows, so the
+    check stays cheap even when the table turns out to be large.  The byte
+    estimate is checked first and costs nothing.
     """
+    if max_bytes is not None and estimated_bytes(df) > max_bytes:
+        return False
     return df.limit(max_rows + 1).count() <= max_rows
 
 
@@ -24,16 +33,18 @@ def join_with_small(
     on: Column | str | Sequence[str],
     how: str = "inner",
     max_rows: int = 1_000_000,
+    max_bytes: int | None = 256 * 1024 * 1024,
 ) -> DataFrame:
     """Join to a side expected to be small, broadcasting it only after checking its size.
 
-    When ``right`` holds at most ``max_rows`` rows it is broadcast, so
+    When ``right`` holds at most ``max_rows`` rows (and Catalyst estimates it
+    under ``max_bytes``) it is broadcast, so
     ``left`` is not shuffled at all; otherwise Spark plans an ordinary
     shuffle join, where adaptive execution may still split skewed keys.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti", "cross"):
         return left.join(right, on, how)
-    side = F.broadcast(right) if fits_broadcast(right, max_rows) else right
+    side = F.broadcast(right) if fits_broadcast(right, max_rows, max_bytes) else right
     return left.join(side, on, how)
 
 

@@ -31,8 +31,10 @@ def test_state_rankings(spark, folder):
 def test_reuse_modes_agree(spark, sf001):
     cities = read_table(spark, sf001, "cities")
     base = rows_of(CI.state_rankings(cities))
+    totals = rows_of(CI.state_economy(cities))
     for mode in ("cache", "checkpoint", "lazy"):
         assert same_rows(rows_of(CI.state_rankings(cities, mode)), base)
+        assert same_rows(rows_of(CI.state_economy(cities, mode)), totals)
 
 
 def test_city_number_rules(spark):
