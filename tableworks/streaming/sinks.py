@@ -1,6 +1,8 @@
 """Exactly-once sinks for continuous jobs.
 
-Two patterns, both safe to stop and restart from the checkpoint:
+Two patterns, both safe to stop and restart from the checkpoint (the
+de-duplication job in ``streaming.purchases`` uses the per-batch folders of
+the second one for the lines first seen in each batch):
 
 * ``append_files`` - rows that never change once emitted (parsed records,
   first copies of rows) go to Parquet files through Spark's file sink, whose
