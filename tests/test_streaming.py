@@ -74,3 +74,28 @@ def test_late_rows_and_repeats(spark, landing):
     # Copies merge inside each task before the shuffle (checked on the same plan run as a batch).
     plan = SP.line_sightings(_all_rows(spark))._jdf.queryExecution().executedPlan().toString()
     assert "partial_min" in plan
+
+
+def test_attendance_layout_files(spark, landing):
+    from tableworks.plans.attendance import load_attendance
+    from tableworks.streaming import attendance as SA
+
+    raw_schema = "schoolId string, date string, schoolYear string, enrolled int, present int, absent int, released int, layout string"
+    # Made-up attendance rows: each layout's date pattern, an impossible day, an empty date, a repeat.
+    rows = [
+        ("01M015", "20061005", "20062007", 200, 190, 10, 0, "2006"),
+        ("01M015", "20130230", "20122013", 210, 200, 10, 0, "2006"),
+        ("02K100", "09/15/2016", "20162017", 300, 280, 20, 1, "2015"),
+        ("02K100", "", "20162017", None, None, None, None, "2015"),
+        ("03X200", "20181204", None, 50, 45, 5, 0, "2018"),
+        ("03X200", "20181204", None, 50, 45, 5, 0, "2018"),
+    ]
+    raw = spark.createDataFrame(rows, raw_schema)
+    folders = {layout: f"{landing}/{layout}" for layout in ("2006", "2015", "2018")}
+    for layout, folder in folders.items():
+        cols = [c for c in ("schoolId", "date", "schoolYear", "enrolled", "present", "absent", "released")
+                if not (layout == "2018" and c == "schoolYear")]
+        raw.filter(raw.layout == layout).select(*cols).coalesce(1).write.option("header", True).csv(folder)
+    sink, ck = f"{landing}/out", f"{landing}/ck"
+    run_to_end(SA.start_attendance_load(SA.layout_csv_stream(spark, folders), sink, ck))
+    assert same_rows(rows_of(SA.loaded_attendance(spark, sink)), rows_of(load_attendance(raw)))
