@@ -6,8 +6,7 @@ plus the number of rows ordered strictly before it:
 
 1. Cut each ranked column's range into buckets at approximate quantiles (one
    job for all columns).  Only the ``buckets - 1`` cut points per column reach
-   the driver, never the rows.  The number of buckets follows Catalyst's size
-   estimate (about 128 MB each), so a small table needs no cut points.
+   the driver, never the rows.
 2. Count rows per bucket (one more job for all columns, partial aggregation),
    giving each bucket's offset: the rows in earlier buckets.
 3. Count rows per distinct value; within each bucket, a window partitioned by
@@ -25,10 +24,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableworks.operators.combine import estimated_bytes
-
-BYTES_PER_BUCKET = 128 * 1024 * 1024
-
 
 def _bucket(value: Column, cuts: list[float], descending: bool) -> Column:
     if not cuts:
@@ -49,10 +44,9 @@ def rank_columns(
         return df
     spark = df.sparkSession
     if buckets is None:
-        # About one bucket per 128 MB of input by Catalyst's estimate, at most one
-        # per shuffle partition; a small input needs no cut points at all.
-        most = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        buckets = min(most, -(-estimated_bytes(df) // BYTES_PER_BUCKET))
+        # One bucket per shuffle partition.  Even a table estimated to be small
+        # is cut, because an estimate is no bound.
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     buckets = max(1, buckets)
     probs = [i / buckets for i in range(1, buckets)]
     doubles = [F.col(f"`{c}`").cast("double") for c, _, _ in specs]
