@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 from tableworks.functions.columns import floor_to_long, prefix, ratio
 from tableworks.operators.aggregate import gap_to_max
 from tableworks.operators.ranking import rank_columns
+from tableworks.operators.reuse import partition_profile
+from tableworks.sources.files import read_csv_globs, read_table
 
 # Date pattern of each file layout.
 LAYOUT_DATE_FORMATS = {"2006": "yyyyMMdd", "2015": "MM/dd/yyyy", "2018": "yyyyMMdd"}
@@ -141,8 +143,6 @@ def attendance_from_files(spark, layout_globs: dict[str, list[str] | str]) -> Da
     four characters (or fixed for layouts without one) and the generations are
     united by name.
     """
-    from tableworks.sources.files import read_csv_globs
-
     parts = []
     for layout, globs in layout_globs.items():
         df = read_csv_globs(spark, globs, layout_files_schema(layout), date_format=LAYOUT_DATE_FORMATS[layout])
@@ -199,8 +199,6 @@ FROM k
 
 
 def _typed(spark, folder: str) -> DataFrame:
-    from tableworks.sources.files import read_table
-
     return load_attendance(read_table(spark, folder, "attendance"))
 
 
@@ -231,7 +229,6 @@ def approx_enrollment_quantiles_job(spark, folder: str) -> DataFrame:
 
 def attendance_partition_profile_job(spark, folder: str) -> DataFrame:
     """Rows per partition of the attendance table as read."""
-    from tableworks.operators.reuse import partition_profile
     from tableworks.sources.files import read_table
 
     return partition_profile(read_table(spark, folder, "attendance"))

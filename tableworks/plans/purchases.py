@@ -15,9 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableworks.functions.columns import epoch_to_wallclock
 from tableworks.operators.aggregate import capped_sum, distinct_rows, hit_ratio
 from tableworks.operators.extend import capped_sum_arrow, register_aggregate
 from tableworks.operators.views import run_sql
+from tableworks.sources.files import read_csv_inferred, read_table
 
 CUSTOMER = ("firstName", "lastName", "state")
 COLUMNS = ("firstName", "lastName", "state", "quantity", "revenue", "timestamp")
@@ -140,8 +142,6 @@ def hourly_revenue(purchases: DataFrame) -> DataFrame:
     The batch counterpart of the continuous hourly job: one row per hour with
     at least one line; ``revenue`` sums non-null revenue (null if none).
     """
-    from tableworks.functions.columns import epoch_to_wallclock
-
     ts = F.col("timestamp")
     hour = epoch_to_wallclock(ts - F.pmod(ts, F.lit(3600))).alias("hour_start")
     return purchases.groupBy(hour).agg(
@@ -188,8 +188,6 @@ FROM purchases
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    from tableworks.sources.files import read_table
-
     return read_table(spark, folder, "purchases")
 
 
@@ -234,7 +232,5 @@ def read_purchases_csv(spark: SparkSession, paths) -> DataFrame:
     Inference gives ``int`` for epoch seconds that still fit in 32 bits, so
     ``timestamp`` is widened to 64 bits, as the table declares it.
     """
-    from tableworks.sources.files import read_csv_inferred
-
     df = read_csv_inferred(spark, paths)
     return df.withColumn("timestamp", F.col("timestamp").cast("bigint"))

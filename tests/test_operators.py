@@ -181,3 +181,13 @@ def test_reuse_modes(spark):
         assert same_rows(rows_of(RE.reuse(df, mode).groupBy("k").count()), base)
     prof = RE.partition_profile(df.repartition(4)).collect()
     assert sum(r.rows for r in prof) == 100
+
+
+def test_command_line_runs_a_job(spark, sf001):
+    import tempfile
+
+    from tableworks.cli import BATCH_JOBS, main
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/rankings"
+    assert main(["state_rankings", sf001, out]) == 0
+    assert spark.read.parquet(out).count() == BATCH_JOBS["state_rankings"](spark, sf001).count()
