@@ -69,7 +69,7 @@ def layout_csv_stream(
 
 
 def start_attendance_load(raw: DataFrame, sink: str, checkpoint: str, trigger: str | None = "availableNow") -> StreamingQuery:
-    """Append typed attendance rows to Parquet files at ``sink``, exactly once."""
+    """Append typed attendance rows to Parquet files at ``sink``, exactly once (no state is kept)."""
     return append_files(load_attendance(raw), sink, checkpoint, trigger)
 
 

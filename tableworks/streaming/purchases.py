@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tableworks.functions.columns import epoch_to_wallclock
 from tableworks.plans.purchases import COLUMNS, CUSTOMER, loyalty_points, order_statistics
-from tableworks.streaming.sinks import BATCH_COLUMN, append_files, latest_rows, upsert_batches
+from tableworks.streaming.sinks import BATCH_COLUMN, append_files, latest_rows, start_query, upsert_batches
 
 PURCHASE_SCHEMA = T.StructType(
     [
@@ -45,14 +45,18 @@ def purchase_stream(
     return reader.load(landing)
 
 
-def start_order_statistics(lines: DataFrame, sink: str, checkpoint: str, trigger: str | None = "availableNow") -> StreamingQuery:
+def start_order_statistics(
+    lines: DataFrame, sink: str, checkpoint: str, trigger: str | None = "availableNow", state_partitions: int | None = None
+) -> StreamingQuery:
     """Keep per-customer order statistics current in ``sink``."""
-    return upsert_batches(order_statistics(lines), sink, checkpoint, trigger)
+    return upsert_batches(order_statistics(lines), sink, checkpoint, trigger, state_partitions=state_partitions)
 
 
-def start_loyalty_points(lines: DataFrame, sink: str, checkpoint: str, trigger: str | None = "availableNow") -> StreamingQuery:
+def start_loyalty_points(
+    lines: DataFrame, sink: str, checkpoint: str, trigger: str | None = "availableNow", state_partitions: int | None = None
+) -> StreamingQuery:
     """Keep per-customer loyalty points current in ``sink``."""
-    return upsert_batches(loyalty_points(lines), sink, checkpoint, trigger)
+    return upsert_batches(loyalty_points(lines), sink, checkpoint, trigger, state_partitions=state_partitions)
 
 
 def customer_results(spark: SparkSession, sink: str) -> DataFrame:
@@ -78,10 +82,10 @@ def hourly_revenue(lines: DataFrame) -> DataFrame:
 
 
 def start_hourly_revenue(
-    lines: DataFrame, sink: str, checkpoint: str, trigger: str | None = "availableNow"
+    lines: DataFrame, sink: str, checkpoint: str, trigger: str | None = "availableNow", state_partitions: int | None = None
 ) -> StreamingQuery:
     """Keep hourly line counts and revenue current in ``sink``."""
-    return upsert_batches(hourly_revenue(lines), sink, checkpoint, trigger)
+    return upsert_batches(hourly_revenue(lines), sink, checkpoint, trigger, state_partitions=state_partitions)
 
 
 def hourly_results(spark: SparkSession, sink: str) -> DataFrame:
@@ -119,7 +123,12 @@ def line_sightings(lines: DataFrame) -> DataFrame:
 
 
 def start_distinct_purchases(
-    lines: DataFrame, sink: str, checkpoint: str, lateness: str | None = None, trigger: str | None = "availableNow"
+    lines: DataFrame,
+    sink: str,
+    checkpoint: str,
+    lateness: str | None = None,
+    trigger: str | None = "availableNow",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Write each distinct order line once to Parquet files under ``sink``.
 
@@ -130,7 +139,7 @@ def start_distinct_purchases(
     version (``first_copies``) appends through the file sink instead.
     """
     if lateness:
-        return append_files(first_copies(lines, lateness), sink, checkpoint, trigger)
+        return append_files(first_copies(lines, lateness), sink, checkpoint, trigger, state_partitions=state_partitions)
 
     def write_new(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.filter(F.col("first_seen") == F.col("last_seen")).select(*COLUMNS)
@@ -145,7 +154,7 @@ def start_distinct_purchases(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=trigger)
-    return writer.start()
+    return start_query(lines.sparkSession, writer, state_partitions)
 
 
 def distinct_results(spark: SparkSession, sink: str) -> DataFrame:

@@ -33,18 +33,47 @@ def _trigger(writer, trigger: str | None):
     return writer.trigger(processingTime=trigger)
 
 
+def start_query(spark: SparkSession, writer, state_partitions: int | None = None, path: str | None = None) -> StreamingQuery:
+    """Start ``writer``; a new checkpoint gets ``state_partitions`` state-store partitions.
+
+    A streaming query copies the session's settings when it starts and a
+    checkpoint keeps its partition count for every restart, so the setting is
+    applied only around ``start`` and the session is left as it was.  Size it
+    to the state (distinct keys), not to the session's batch-job default.
+    """
+    if state_partitions is None:
+        return writer.start(path) if path else writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(int(state_partitions)))
+    try:
+        return writer.start(path) if path else writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def append_files(
-    stream: DataFrame, sink: str, checkpoint: str, trigger: str | None = "availableNow", name: str | None = None
+    stream: DataFrame,
+    sink: str,
+    checkpoint: str,
+    trigger: str | None = "availableNow",
+    name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append the stream's rows to Parquet files at ``sink``, exactly once."""
     writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     if name:
         writer = writer.queryName(name)
-    return _trigger(writer, trigger).start(sink)
+    return start_query(stream.sparkSession, _trigger(writer, trigger), state_partitions, sink)
 
 
 def upsert_batches(
-    aggregate: DataFrame, sink: str, checkpoint: str, trigger: str | None = "availableNow", name: str | None = None
+    aggregate: DataFrame,
+    sink: str,
+    checkpoint: str,
+    trigger: str | None = "availableNow",
+    name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Run a streaming aggregate in update mode; each batch's changed rows land in ``sink/batch_id=<n>``."""
 
@@ -58,7 +87,7 @@ def upsert_batches(
     )
     if name:
         writer = writer.queryName(name)
-    return _trigger(writer, trigger).start()
+    return start_query(aggregate.sparkSession, _trigger(writer, trigger), state_partitions)
 
 
 def latest_rows(spark: SparkSession, sink: str, keys: Sequence[str], schema=None) -> DataFrame:
