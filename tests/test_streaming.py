@@ -41,7 +41,9 @@ def test_restart_keeps_every_row_once(spark, landing):
     src, sink, ck = f"{landing}/in", f"{landing}/out", f"{landing}/ck"
     for rows in BATCHES[:2]:
         _land(spark, src, rows)
-    run_to_end(SP.start_order_statistics(SP.purchase_stream(spark, src, 1), sink, ck))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    run_to_end(SP.start_order_statistics(SP.purchase_stream(spark, src, 1), sink, ck, state_partitions=3))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
     for rows in BATCHES[2:]:
         _land(spark, src, rows)
     run_to_end(SP.start_order_statistics(SP.purchase_stream(spark, src, 1), sink, ck))
