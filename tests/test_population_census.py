@@ -33,6 +33,16 @@ def test_countries_only(spark, folder):
     assert present == sorted(present, reverse=True) and y[: len(present)] == present
 
 
+def test_threshold_is_strict(spark):
+    pop = spark.createDataFrame(
+        [("a", 1.0, 0.0, 0.0), ("b", 0.5, 0.0, 0.0), ("c", 2.0, 0.0, 0.0), (None, 0.2, 0.0, 0.0), ("e", None, 0.0, 0.0)],
+        "geo string, yr1980 double, yr1981 double, yr2010 double",
+    )
+    below = [r.geo for r in P.smallest_populations(pop, 1, above=False).collect()]
+    above = [r.geo for r in P.smallest_populations(pop, 1, above=True).collect()]
+    assert below == [None, "b"] and above == ["c"]
+
+
 def test_evolution_edges(spark):
     pop = spark.createDataFrame(
         [("a", 1.0, 1.0), ("b", 1.0, 1.999999), ("c", 1.0, 2.0), (None, 0.0, 5.0), ("e", None, 1.0)],
