@@ -9,22 +9,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` (from file sizes and projections); no job runs."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) if isinstance(size, int) else int(size.toString())
-
-
 def fits_broadcast(df: DataFrame, max_rows: int, max_bytes: int | None = None) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (and, if given, an estimate under ``max_bytes``).
+    """True when ``df`` has at most ``max_rows`` rows and, if given, at most ``max_bytes`` of data.
 
-    The row bound is proven by counting at most ``max_rows + 1`` rows, so the
-    check stays cheap even when the table turns out to be large.  The byte
-    estimate is checked first and costs nothing.
+    One small job looks at no more than ``max_rows + 1`` rows, so the check
+    stays cheap even when the table turns out to be large.  Bytes are measured
+    as the rows' JSON text, which is at least their size in memory for the
+    flat reference tables this is meant for.
     """
-    if max_bytes is not None and estimated_bytes(df) > max_bytes:
-        return False
-    return df.limit(max_rows + 1).count() <= max_rows
+    probe = df.limit(max_rows + 1)
+    if max_bytes is None:
+        return probe.count() <= max_rows
+    row = probe.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))), F.lit(0)).alias("bytes"),
+    ).first()
+    return row["rows"] <= max_rows and row["bytes"] <= max_bytes
 
 
 def join_with_small(
@@ -37,8 +37,8 @@ def join_with_small(
 ) -> DataFrame:
     """Join to a side expected to be small, broadcasting it only after checking its size.
 
-    When ``right`` holds at most ``max_rows`` rows (and Catalyst estimates it
-    under ``max_bytes``) it is broadcast, so
+    When ``right`` holds at most ``max_rows`` rows and ``max_bytes`` of data
+    it is broadcast, so
     ``left`` is not shuffled at all; otherwise Spark plans an ordinary
     shuffle join, where adaptive execution may still split skewed keys.
     """

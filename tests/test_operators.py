@@ -104,7 +104,7 @@ def test_joins_and_unions(spark):
     right = spark.createDataFrame([(1, "x"), (1, "y"), (2, "z")], "k int, w string")
     small = CO.join_with_small(left, right, "k", "left", max_rows=10)
     large = CO.join_with_small(left, right, "k", "left", max_rows=1)
-    assert CO.estimated_bytes(right) > 0 and not CO.fits_broadcast(right, 10, max_bytes=1)
+    assert CO.fits_broadcast(right, 10, max_bytes=10_000) and not CO.fits_broadcast(right, 10, max_bytes=1)
     assert same_rows(rows_of(small), rows_of(large)) and small.count() == 4
     assert "BroadcastExchange" in small._jdf.queryExecution().executedPlan().toString()
     assert CO.join_inner(left, right.withColumnRenamed("k", "k2"), "k", "k2").count() == 3
