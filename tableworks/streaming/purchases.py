@@ -59,9 +59,9 @@ def start_loyalty_points(
     return upsert_batches(loyalty_points(lines), sink, checkpoint, trigger, state_partitions=state_partitions)
 
 
-def customer_results(spark: SparkSession, sink: str) -> DataFrame:
-    """Current per-customer rows of an order-statistics or loyalty sink."""
-    return latest_rows(spark, sink, CUSTOMER)
+def customer_results(spark: SparkSession, sink: str, snapshot: str | None = None) -> DataFrame:
+    """Current per-customer rows of an order-statistics or loyalty sink (optionally past a snapshot)."""
+    return latest_rows(spark, sink, CUSTOMER, snapshot=snapshot)
 
 
 def hourly_revenue(lines: DataFrame) -> DataFrame:

@@ -90,15 +90,46 @@ def upsert_batches(
     return start_query(aggregate.sparkSession, _trigger(writer, trigger), state_partitions)
 
 
-def latest_rows(spark: SparkSession, sink: str, keys: Sequence[str], schema=None) -> DataFrame:
-    """The current row of every key in an ``upsert_batches`` sink (from its highest batch)."""
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    rows = reader.parquet(sink)
+def _newest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = [c for c in rows.columns if c not in keys and c != BATCH_COLUMN]
     newest = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(c) for c in values]), F.col(BATCH_COLUMN)).alias("__row")
+        F.max_by(F.struct(*[F.col(c) for c in values], F.col(BATCH_COLUMN)), F.col(BATCH_COLUMN)).alias("__row")
     )
-    return newest.select(*keys, *[F.col("__row").getField(c).alias(c) for c in values])
+    return newest.select(*keys, *[F.col("__row").getField(c).alias(c) for c in [*values, BATCH_COLUMN]])
+
+
+def latest_rows(
+    spark: SparkSession, sink: str, keys: Sequence[str], schema=None, snapshot: str | None = None
+) -> DataFrame:
+    """The current row of every key in an ``upsert_batches`` sink (from its highest batch).
+
+    With ``snapshot`` (written by ``snapshot_latest``), only batches newer
+    than the snapshot are read from the sink and combined with it, so the read
+    cost follows the data since the snapshot, not the whole history.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    rows = reader.parquet(sink)
+    if snapshot:
+        snap = spark.read.parquet(snapshot)
+        covered = snap.agg(F.max(BATCH_COLUMN)).scalar()
+        rows = rows.filter(F.col(BATCH_COLUMN) > covered).unionByName(snap.select(*rows.columns))
+    return _newest_per_key(rows, keys).drop(BATCH_COLUMN)
+
+
+def snapshot_latest(spark: SparkSession, sink: str, keys: Sequence[str], target: str, snapshot: str | None = None) -> None:
+    """Write the current row of every key to a new folder ``target``.
+
+    Each row keeps the batch it came from, so later reads combine the snapshot
+    with newer batches only (``latest_rows(..., snapshot=target)``).  A
+    previous snapshot can be folded in the same way.  Old batch folders are
+    left in place; retiring them is a storage policy of the deployment.
+    """
+    reader_rows = spark.read.parquet(sink)
+    if snapshot:
+        snap = spark.read.parquet(snapshot)
+        covered = snap.agg(F.max(BATCH_COLUMN)).scalar()
+        reader_rows = reader_rows.filter(F.col(BATCH_COLUMN) > covered).unionByName(snap.select(*reader_rows.columns))
+    _newest_per_key(reader_rows, keys).write.mode("errorifexists").parquet(target)
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -10,7 +10,7 @@ from conftest import rows_of, same_rows
 
 from tableworks.plans import purchases as P
 from tableworks.streaming import purchases as SP
-from tableworks.streaming.sinks import run_to_end
+from tableworks.streaming.sinks import run_to_end, snapshot_latest
 
 SCHEMA = "firstName string, lastName string, state string, quantity int, revenue int, timestamp bigint"
 
@@ -44,10 +44,14 @@ def test_restart_keeps_every_row_once(spark, landing):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     run_to_end(SP.start_order_statistics(SP.purchase_stream(spark, src, 1), sink, ck, state_partitions=3))
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    snapshot = f"{landing}/snapshot"
+    snapshot_latest(spark, sink, list(P.CUSTOMER), snapshot)
     for rows in BATCHES[2:]:
         _land(spark, src, rows)
     run_to_end(SP.start_order_statistics(SP.purchase_stream(spark, src, 1), sink, ck))
-    assert same_rows(rows_of(SP.customer_results(spark, sink)), rows_of(P.order_statistics(_all_rows(spark))))
+    expected = rows_of(P.order_statistics(_all_rows(spark)))
+    assert same_rows(rows_of(SP.customer_results(spark, sink)), expected)
+    assert same_rows(rows_of(SP.customer_results(spark, sink, snapshot=snapshot)), expected)
 
 
 def test_stop_in_the_middle(spark, landing):
