@@ -9,8 +9,9 @@ plus the number of rows ordered strictly before it:
    the driver, never the rows.
 2. Count rows per bucket (one more job for all columns, partial aggregation),
    giving each bucket's offset: the rows in earlier buckets.
-3. Count rows per distinct value; within each bucket, a window partitioned by
-   bucket sums the counts of smaller values.  Rank = 1 + offset + that sum.
+3. Count rows per distinct value (one aggregate for all columns); within each
+   bucket, a window partitioned by column and bucket sums the counts of
+   smaller values.  Rank = 1 + offset + that sum.
 4. Join the rank of each distinct value back to the rows.
 
 Ties share the smaller rank and nulls rank after every value, as in
@@ -76,34 +77,49 @@ def rank_columns(
     )
     totals = {(r["c"], r["b"]): r["n"] for r in per_bucket}
 
-    out = df
-    for i, (column, name, desc) in enumerate(specs):
-        offsets, running = [], 0
+    # One aggregate and one window serve every spec: each row contributes one
+    # element per spec, carrying that spec's value in its own typed field.
+    fields = [f"__v{i}" for i in range(len(specs))]
+    types = [df.select(F.col(f"`{c}`")).schema.fields[0].dataType for c, _, _ in specs]
+    elements = []
+    for i, (column, _, desc) in enumerate(specs):
+        values = [
+            (F.col(f"`{column}`") if j == i else F.lit(None).cast(types[j])).alias(fields[j])
+            for j in range(len(specs))
+        ]
+        elements.append(F.struct(F.lit(i).alias("__c"), _bucket(doubles[i], cuts[i], desc).alias("__b"), *values))
+    present = F.col(fields[0]).isNotNull()
+    for f in fields[1:]:
+        present = present | F.col(f).isNotNull()
+    counts = (
+        df.select(F.explode(F.array(*elements)).alias("__t"))
+        .select("__t.*")
+        .filter(present)
+        .groupBy("__c", "__b", *fields)
+        .agg(F.count(F.lit(1)).alias("__n"))
+    )
+    offsets, null_ranks = [], []
+    for i in range(len(specs)):
+        per_bucket, running = [], 0
         for b in range(len(cuts[i]) + 1):
-            offsets.append(running)
+            per_bucket.append(running)
             running += totals.get((i, b), 0)
-        null_rank = running + 1
+        offsets.append(per_bucket)
+        null_ranks.append(running + 1)
+    order = [F.col(f).desc() if specs[j][2] else F.col(f).asc() for j, f in enumerate(fields)]
+    before = Window.partitionBy("__c", "__b").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.get(F.get(F.array(*[F.array(*[F.lit(o) for o in per]) for per in offsets]), F.col("__c")), F.col("__b"))
+    ranks = counts.select(
+        "__c", *fields, (F.lit(1) + offset + F.coalesce(F.sum("__n").over(before), F.lit(0))).cast("int").alias("__r")
+    )
+
+    out = df
+    for i, (column, name, _) in enumerate(specs):
         value = F.col(f"`{column}`")
-        counts = (
-            df.select(value.alias("__v"))
-            .filter(F.col("__v").isNotNull())
-            .groupBy("__v")
-            .agg(F.count(F.lit(1)).alias("__n"))
-            .withColumn("__b", _bucket(F.col("__v").cast("double"), cuts[i], desc))
-        )
-        order = F.col("__v").desc() if desc else F.col("__v").asc()
-        before = Window.partitionBy("__b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        ranks = counts.select(
-            F.col("__v"),
-            (
-                F.lit(1)
-                + F.get(F.array(*[F.lit(o) for o in offsets]), F.col("__b"))
-                + F.coalesce(F.sum("__n").over(before), F.lit(0))
-            ).cast("int").alias("__r"),
-        )
+        mine = ranks.filter(F.col("__c") == i).select(F.col(fields[i]).alias("__v"), "__r")
         out = (
-            out.join(ranks, value == F.col("__v"), "left")
-            .withColumn(name, F.when(value.isNull(), F.lit(null_rank).cast("int")).otherwise(F.col("__r")))
+            out.join(mine, value == F.col("__v"), "left")
+            .withColumn(name, F.when(value.isNull(), F.lit(null_ranks[i]).cast("int")).otherwise(F.col("__r")))
             .drop("__v", "__r")
         )
     return out

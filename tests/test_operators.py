@@ -191,3 +191,16 @@ def test_command_line_runs_a_job(spark, sf001):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/rankings"
     assert main(["state_rankings", sf001, out]) == 0
     assert spark.read.parquet(out).count() == BATCH_JOBS["state_rankings"](spark, sf001).count()
+
+
+def test_rank_several_columns_of_mixed_types(spark):
+    rows = [(i, (i * 7) % 11 if i % 5 else None, float((i * 3) % 4) if i % 6 else None) for i in range(60)]
+    df = spark.createDataFrame(rows, "id int, a long, b double")
+    got = RK.rank_columns(df, [("a", "a_up", False), ("b", "b_down", True), ("a", "a_down", True)], buckets=5)
+    brute = df.select(
+        "id", "a", "b",
+        F.rank().over(Window.orderBy(F.col("a").asc_nulls_last())).alias("a_up"),
+        F.rank().over(Window.orderBy(F.col("b").desc_nulls_last())).alias("b_down"),
+        F.rank().over(Window.orderBy(F.col("a").desc_nulls_last())).alias("a_down"),
+    )
+    assert same_rows(rows_of(got.select("id", "a", "b", "a_up", "b_down", "a_down")), rows_of(brute))
