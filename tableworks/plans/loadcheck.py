@@ -34,3 +34,9 @@ def table_row_counts(spark: SparkSession, folder: str, tables: Sequence[str] = R
 def table_row_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the raw tables in ``folder``."""
     return table_row_counts(spark, folder)
+
+
+# Reference SQL (DuckDB) over the raw tables, for tests.
+TABLE_ROW_COUNTS_DUCKDB = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM {t}" for t in RAW_TABLES
+)

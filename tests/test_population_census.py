@@ -6,6 +6,7 @@ import pytest
 from conftest import duck, rows_of, same_rows
 
 from tableworks.plans import census as C
+from tableworks.plans import loadcheck as LC
 from tableworks.plans import population as P
 from tableworks.sources.files import read_table
 
@@ -77,3 +78,7 @@ def test_institution_zip_rules(spark):
     got = sorted(rows_of(C.institutions_by_county(campuses, crosswalk, census)), key=str)
     assert got == sorted([("A", 2139, "Middlesex County, Massachusetts", 1600000),
                           ("D", 27509, "Durham County, North Carolina", 300000), ("D", 27509, None, None)], key=str)
+
+
+def test_table_row_counts(spark, folder):
+    assert same_rows(rows_of(LC.table_row_counts_job(spark, folder)), duck(folder, LC.TABLE_ROW_COUNTS_DUCKDB))
