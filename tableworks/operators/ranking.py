@@ -2,17 +2,19 @@
 
 ``rank() OVER (ORDER BY x)`` without a partition key makes Spark gather the
 whole table into a single task.  Here the rank of a value is computed as one
-plus the number of rows ordered strictly before it:
-
-1. Cut each ranked column's range into buckets at approximate quantiles (one
-   job for all columns).  Only the ``buckets - 1`` cut points per column reach
-   the driver, never the rows.
-2. Count rows per bucket (one more job for all columns, partial aggregation),
-   giving each bucket's offset: the rows in earlier buckets.
-3. Count rows per distinct value (one aggregate for all columns); within each
-   bucket, a window partitioned by column and bucket sums the counts of
-   smaller values.  Rank = 1 + offset + that sum.
-4. Join the rank of each distinct value back to the rows.
+plus the number of rows ordered strictly before it, in one lazy plan:
+
+1. Cut each ranked column's range into buckets at approximate quantiles.  The
+   cut points are a scalar subquery (a mergeable quantile sketch), computed
+   once when the plan runs; no row reaches the driver.
+2. Count rows per distinct value and bucket (one aggregate for all columns,
+   combined inside each task before the shuffle).
+3. Total the counts per bucket: a table of at most ``columns x buckets`` rows,
+   small by construction, whose running sums give each bucket's offset.  It
+   is broadcast.
+4. Within each bucket, a window partitioned by column and bucket sums the
+   counts of smaller values.  Rank = 1 + offset + that sum.
+5. Join the rank of each distinct value back to the rows.
 
 Ties share the smaller rank and nulls rank after every value, as in
 ``rank()`` with ``NULLS LAST``.
@@ -25,14 +27,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Accuracy of the quantile sketch that places the bucket cuts (balance only).
+CUT_ACCURACY = 1000
 
-def _bucket(value: Column, cuts: list[float], descending: bool) -> Column:
-    if not cuts:
+
+def _bucket(value: Column, cuts: Column | None, descending: bool) -> Column:
+    """Number of distinct cut points before ``value`` in the ranking direction.
+
+    Built from array functions rather than a lambda, because the cut points
+    come from a scalar subquery, which Spark does not allow inside lambdas.
+    """
+    if cuts is None:
         return F.lit(0)
-    arr = F.array(*[F.lit(c) for c in cuts])
+    merged = F.sort_array(F.array_union(cuts, F.array(value)))
+    below = F.array_position(merged, value) - F.lit(1)
     if descending:
-        return F.size(F.filter(arr, lambda c: c > value))
-    return F.size(F.filter(arr, lambda c: c < value))
+        return (F.size(merged) - F.lit(1) - below).cast("int")
+    return below.cast("int")
 
 
 def rank_columns(
@@ -51,34 +62,12 @@ def rank_columns(
     buckets = max(1, buckets)
     probs = [i / buckets for i in range(1, buckets)]
     doubles = [F.col(f"`{c}`").cast("double") for c, _, _ in specs]
+    cuts = [
+        df.agg(F.percentile_approx(d, probs, CUT_ACCURACY)).scalar() if probs else None for d in doubles
+    ]
 
-    if probs:
-        numeric = df.select(*[d.alias(f"__q{i}") for i, d in enumerate(doubles)])
-        found = numeric.approxQuantile([f"__q{i}" for i in range(len(specs))], probs, 0.001)
-    else:
-        found = [[] for _ in specs]
-    cuts = []
-    for (_, _, desc), cut in zip(specs, found):
-        unique = sorted(set(cut), reverse=desc)
-        cuts.append(unique)
-
-    tags = F.array(
-        *[
-            F.struct(F.lit(i).alias("c"), _bucket(d, cuts[i], specs[i][2]).alias("b"), d.isNotNull().alias("ok"))
-            for i, d in enumerate(doubles)
-        ]
-    )
-    per_bucket = (
-        df.select(F.explode(tags).alias("t"))
-        .filter(F.col("t.ok"))
-        .groupBy(F.col("t.c").alias("c"), F.col("t.b").alias("b"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .collect()
-    )
-    totals = {(r["c"], r["b"]): r["n"] for r in per_bucket}
-
-    # One aggregate and one window serve every spec: each row contributes one
-    # element per spec, carrying that spec's value in its own typed field.
+    # Each row contributes one element per spec, carrying that spec's value in
+    # its own typed field, so one aggregate and one window serve every spec.
     fields = [f"__v{i}" for i in range(len(specs))]
     types = [df.select(F.col(f"`{c}`")).schema.fields[0].dataType for c, _, _ in specs]
     elements = []
@@ -98,28 +87,30 @@ def rank_columns(
         .groupBy("__c", "__b", *fields)
         .agg(F.count(F.lit(1)).alias("__n"))
     )
-    offsets, null_ranks = [], []
-    for i in range(len(specs)):
-        per_bucket, running = [], 0
-        for b in range(len(cuts[i]) + 1):
-            per_bucket.append(running)
-            running += totals.get((i, b), 0)
-        offsets.append(per_bucket)
-        null_ranks.append(running + 1)
+
+    # At most len(specs) x buckets rows: safe to broadcast whatever the data size.
+    earlier = Window.partitionBy("__c").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        counts.groupBy("__c", "__b")
+        .agg(F.sum("__n").alias("__t"))
+        .select("__c", "__b", F.coalesce(F.sum("__t").over(earlier), F.lit(0)).alias("__o"))
+    )
     order = [F.col(f).desc() if specs[j][2] else F.col(f).asc() for j, f in enumerate(fields)]
     before = Window.partitionBy("__c", "__b").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    offset = F.get(F.get(F.array(*[F.array(*[F.lit(o) for o in per]) for per in offsets]), F.col("__c")), F.col("__b"))
-    ranks = counts.select(
-        "__c", *fields, (F.lit(1) + offset + F.coalesce(F.sum("__n").over(before), F.lit(0))).cast("int").alias("__r")
+    ranks = counts.join(F.broadcast(offsets), ["__c", "__b"]).select(
+        "__c",
+        *fields,
+        (F.lit(1) + F.col("__o") + F.coalesce(F.sum("__n").over(before), F.lit(0))).cast("int").alias("__r"),
     )
 
     out = df
     for i, (column, name, _) in enumerate(specs):
         value = F.col(f"`{column}`")
+        null_rank = (df.agg(F.count(value)).scalar() + F.lit(1)).cast("int")
         mine = ranks.filter(F.col("__c") == i).select(F.col(fields[i]).alias("__v"), "__r")
         out = (
             out.join(mine, value == F.col("__v"), "left")
-            .withColumn(name, F.when(value.isNull(), F.lit(null_ranks[i]).cast("int")).otherwise(F.col("__r")))
+            .withColumn(name, F.when(value.isNull(), null_rank).otherwise(F.col("__r")))
             .drop("__v", "__r")
         )
     return out
