@@ -41,6 +41,7 @@ BATCH_JOBS: dict[str, Job] = {
     "county_growth_top": census.county_growth_top_job,
     "county_growth_bottom": census.county_growth_bottom_job,
     "institutions_by_county": census.institutions_by_county_job,
+    "institutions_per_county": census.institutions_per_county_job,
     "state_economy": cities.state_economy_job,
     "state_rankings": cities.state_rankings_job,
     "typed_book_catalog": books.typed_book_catalog_job,

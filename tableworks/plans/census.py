@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableworks.functions.columns import last_token, split_code, split_item
+from tableworks.functions.columns import last_token, ratio, split_code, split_item
 from tableworks.operators.combine import join_with_small
 from tableworks.operators.shape import top_k
 from tableworks.sources.files import read_table
@@ -87,6 +87,18 @@ def institutions_by_county(
     return full.select("location", "zip", "county", "pop2017").distinct()
 
 
+def institutions_per_county(campuses: DataFrame, crosswalk: DataFrame, census: DataFrame) -> DataFrame:
+    """Per census county: distinct institutions whose ZIP lies in it, and institutions per 100,000 people.
+
+    Built on ``institutions_by_county``; campuses whose county is missing from
+    the census are left out.  The distinct count runs as two partial
+    aggregates, so a county holding most campuses is still combined per task.
+    """
+    listed = institutions_by_county(campuses, crosswalk, census).filter(F.col("county").isNotNull())
+    counted = listed.groupBy("county", "pop2017").agg(F.count_distinct("location").alias("institutions"))
+    return counted.withColumn("per_100k", ratio("institutions", "pop2017", 100_000))
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
@@ -106,6 +118,13 @@ def county_growth_bottom_job(spark: SparkSession, folder: str) -> DataFrame:
     return county_growth_extremes(_table(spark, folder, "census"), 5, largest=False)
 
 
+def institutions_per_county_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Institutions per county and per 100,000 people."""
+    return institutions_per_county(
+        _table(spark, folder, "campuses"), _table(spark, folder, "zip_county"), _table(spark, folder, "census")
+    )
+
+
 def institutions_by_county_job(spark: SparkSession, folder: str) -> DataFrame:
     """Institutions by county with 2017 population."""
     return institutions_by_county(
@@ -138,3 +157,11 @@ SELECT DISTINCT i.location, z.zip, c.geo_display_label AS county, c.respop72017
 FROM inst i JOIN zip_county z ON i.zip = z.zip
 LEFT JOIN census c ON c.geo_id2 = z.county
 """
+
+INSTITUTIONS_PER_COUNTY_DUCKDB = f"""
+SELECT county, pop2017, CAST(count(DISTINCT location) AS BIGINT) AS institutions,
+       CASE WHEN pop2017 IS NULL OR pop2017 = 0 THEN NULL
+            ELSE CAST(count(DISTINCT location) AS DOUBLE) / pop2017 * 100000 END AS per_100k
+FROM ({INSTITUTIONS_BY_COUNTY_DUCKDB}) WHERE county IS NOT NULL
+GROUP BY county, pop2017
+"""

@@ -65,6 +65,11 @@ def test_institutions(spark, folder):
     assert same_rows(rows_of(C.institutions_by_county_job(spark, folder)), duck(folder, C.INSTITUTIONS_BY_COUNTY_DUCKDB))
 
 
+def test_institutions_per_county(spark, folder):
+    got = rows_of(C.institutions_per_county_job(spark, folder))
+    assert same_rows(got, duck(folder, C.INSTITUTIONS_PER_COUNTY_DUCKDB))
+
+
 def test_institution_zip_rules(spark):
     # Made-up campuses, addresses and counties covering the ZIP rules.
     campuses = spark.createDataFrame(
