@@ -26,6 +26,7 @@ BATCH_JOBS: dict[str, Job] = {
     "over_cap_share": purchases.over_cap_share_job,
     "approx_customers_per_state": purchases.approx_customers_per_state_job,
     "hourly_revenue": purchases.hourly_revenue_job,
+    "state_sales": purchases.state_sales_job,
     "load_attendance": attendance.load_attendance_job,
     "school_year_statistics": attendance.school_year_statistics_job,
     "enrollment_trend": attendance.enrollment_trend_job,

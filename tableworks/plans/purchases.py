@@ -136,6 +136,24 @@ def approx_customers_per_state(purchases: DataFrame, rsd: float = 0.02) -> DataF
     )
 
 
+def state_sales(purchases: DataFrame) -> DataFrame:
+    """Per state (a null state is its own row): lines, total quantity and revenue, and exact customers.
+
+    ``customers`` counts distinct ``(firstName, lastName)`` pairs with both
+    names present; Spark runs the distinct count as two partial aggregates,
+    so a state holding most lines is still combined inside each task.  It is
+    the exact counterpart of ``approx_customers_per_state``.
+    """
+    first, last = F.col("firstName"), F.col("lastName")
+    person = F.when(first.isNotNull() & last.isNotNull(), F.struct(first, last))
+    return purchases.groupBy("state").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("quantity").cast("bigint").alias("total_quantity"),
+        F.sum("revenue").cast("bigint").alias("total_revenue"),
+        F.count_distinct(person).alias("customers"),
+    )
+
+
 def hourly_revenue(purchases: DataFrame) -> DataFrame:
     """Lines and revenue per UTC hour of ``timestamp`` (epoch seconds), as wall-clock ``hour_start``.
 
@@ -169,6 +187,14 @@ DISTINCT_PURCHASES_DUCKDB = """
 SELECT DISTINCT firstName, lastName, state, quantity, revenue, "timestamp" FROM purchases
 """
 
+STATE_SALES_DUCKDB = """
+SELECT state, CAST(count(*) AS BIGINT) AS lines,
+       CAST(sum(quantity) AS BIGINT) AS total_quantity, CAST(sum(revenue) AS BIGINT) AS total_revenue,
+       CAST(count(DISTINCT CASE WHEN firstName IS NOT NULL AND lastName IS NOT NULL
+                                THEN (firstName, lastName) END) AS BIGINT) AS customers
+FROM purchases GROUP BY state
+"""
+
 HOURLY_REVENUE_DUCKDB = """
 SELECT CAST(make_timestamp(("timestamp" - ("timestamp" % 3600)) * 1000000) AS TIMESTAMP) AS hour_start,
        CAST(count(*) AS BIGINT) AS lines, CAST(sum(revenue) AS BIGINT) AS revenue
@@ -216,6 +242,11 @@ def over_cap_share_job(spark: SparkSession, folder: str) -> DataFrame:
     return over_cap_share(_lines(spark, folder))
 
 
+def state_sales_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-state lines, quantity, revenue and exact customers of ``<folder>/purchases.parquet``."""
+    return state_sales(_lines(spark, folder))
+
+
 def hourly_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
     """Lines and revenue per UTC hour of ``<folder>/purchases.parquet``."""
     return hourly_revenue(_lines(spark, folder))

@@ -83,3 +83,10 @@ def test_approx_customers_within_bounds(spark, sf001):
     assert set(got) >= set(exact)
     for state, n in exact.items():
         assert abs(got[state] - n) <= 0.1 * n
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_state_sales(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    got = P.state_sales(read_table(spark, path, "purchases"))
+    assert same_rows(rows_of(got), duck(path, P.STATE_SALES_DUCKDB))
