@@ -30,6 +30,7 @@ BATCH_JOBS: dict[str, Job] = {
     "load_attendance": attendance.load_attendance_job,
     "school_year_statistics": attendance.school_year_statistics_job,
     "enrollment_trend": attendance.enrollment_trend_job,
+    "attendance_rate": attendance.attendance_rate_job,
     "absentee_ranking": attendance.absentee_ranking_job,
     "approx_enrollment_quantiles": attendance.approx_enrollment_quantiles_job,
     "attendance_partition_profile": attendance.attendance_partition_profile_job,

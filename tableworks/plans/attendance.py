@@ -82,6 +82,21 @@ def school_year_statistics(attendance: DataFrame) -> DataFrame:
     )
 
 
+def attendance_rate(attendance: DataFrame) -> DataFrame:
+    """Per school and year: days recorded, total enrolled and present, and the share present.
+
+    ``rate`` is total present over total enrolled (days with both counts
+    present), null when nobody was enrolled; rows with a null count still count
+    as recorded days.
+    """
+    both = F.col("enrolled").isNotNull() & F.col("present").isNotNull()
+    return attendance.groupBy("schoolId", "schoolYear").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.sum(F.when(both, F.col("enrolled"))).cast("bigint").alias("enrolled"),
+        F.sum(F.when(both, F.col("present"))).cast("bigint").alias("present"),
+    ).withColumn("rate", ratio("present", "enrolled"))
+
+
 def enrollment_trend(attendance: DataFrame) -> DataFrame:
     """Per school year: students as the floor of the sum of school means, gap to the peak year.
 
@@ -174,6 +189,16 @@ SELECT schoolId, schoolYear, avg(enrolled) AS avg_enrolled, avg(present) AS avg_
 FROM ({LOAD_ATTENDANCE_DUCKDB}) GROUP BY schoolId, schoolYear
 """
 
+ATTENDANCE_RATE_DUCKDB = f"""
+SELECT schoolId, schoolYear, CAST(count(*) AS BIGINT) AS days,
+       CAST(sum(CASE WHEN enrolled IS NOT NULL AND present IS NOT NULL THEN enrolled END) AS BIGINT) AS enrolled,
+       CAST(sum(CASE WHEN enrolled IS NOT NULL AND present IS NOT NULL THEN present END) AS BIGINT) AS present,
+       CASE WHEN sum(CASE WHEN enrolled IS NOT NULL AND present IS NOT NULL THEN enrolled END) = 0 THEN NULL
+            ELSE CAST(sum(CASE WHEN enrolled IS NOT NULL AND present IS NOT NULL THEN present END) AS DOUBLE)
+                 / sum(CASE WHEN enrolled IS NOT NULL AND present IS NOT NULL THEN enrolled END) END AS rate
+FROM ({LOAD_ATTENDANCE_DUCKDB}) GROUP BY schoolId, schoolYear
+"""
+
 ENROLLMENT_TREND_DUCKDB = f"""
 WITH m AS (SELECT schoolId, schoolYear, avg(enrolled) AS m FROM ({LOAD_ATTENDANCE_DUCKDB})
            GROUP BY schoolId, schoolYear),
@@ -212,6 +237,11 @@ def school_year_statistics_job(spark, folder: str) -> DataFrame:
     return school_year_statistics(_typed(spark, folder))
 
 
+def attendance_rate_job(spark, folder: str) -> DataFrame:
+    """Share of enrolled students present, per school and year."""
+    return attendance_rate(_typed(spark, folder))
+
+
 def enrollment_trend_job(spark, folder: str) -> DataFrame:
     """Students per school year and the gap to the peak year."""
     return enrollment_trend(_typed(spark, folder))
