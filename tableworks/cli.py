@@ -54,6 +54,7 @@ BATCH_JOBS: dict[str, Job] = {
     "venue_availability": venues.venue_availability_job,
     "is_open_by_name": venues.is_open_by_name_job,
     "open_venue_share": venues.open_venue_share_job,
+    "weekly_open_minutes": venues.weekly_open_minutes_job,
     "table_row_counts": loadcheck.table_row_counts_job,
 }
 

@@ -79,6 +79,30 @@ def is_open(
     return hours_open(F.get(week, F.weekday(t)), t)
 
 
+def open_minutes(hours: ColumnOrName) -> Column:
+    """Minutes one day's hours text is open: the sum of its ranges' lengths.
+
+    ``closed`` (any letter case) is 0; a range that would wrap past midnight
+    counts 0; null text, or any malformed range, gives null.
+    """
+    h = _col(hours)
+    ranges = F.split(h, " and ")
+    malformed = F.exists(ranges, lambda r: ~_well_formed(r))
+
+    def length(r: Column) -> Column:
+        pieces = F.split(r, "-")
+        span = _bound_seconds(F.get(pieces, 1)) - _bound_seconds(F.get(pieces, 0))
+        return F.greatest(span, F.lit(0))
+
+    seconds = F.aggregate(ranges, F.lit(0), lambda total, r: total + length(r))
+    return (
+        F.when(h.isNull(), F.lit(None).cast("int"))
+        .when(F.lower(h) == "closed", F.lit(0))
+        .when(malformed, F.lit(None).cast("int"))
+        .otherwise((seconds / F.lit(60)).cast("int"))
+    )
+
+
 # The same test as a SQL function body over parameters mon..sun and ts.
 IS_OPEN_FUNCTION_SQL = """
 CREATE OR REPLACE TEMPORARY FUNCTION {name}(

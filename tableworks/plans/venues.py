@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableworks.functions.columns import array_item, concat_fields, parse_timestamp, ratio, split_item
-from tableworks.functions.hours import is_open, register_is_open
+from tableworks.functions.hours import is_open, open_minutes, register_is_open
 from tableworks.operators.combine import pair_with_values, union_by_name
 from tableworks.operators.views import run_sql
 from tableworks.sources.files import read_table
@@ -134,6 +134,18 @@ def open_venue_share(hours: DataFrame, probes: Sequence[str] = PROBE_TIMES) -> D
     ).withColumn("share", ratio("open_venues", "venues"))
 
 
+def weekly_open_minutes(hours: DataFrame) -> DataFrame:
+    """Per venue: open minutes over the six days with hours, and how many days could not be read.
+
+    ``weekly_minutes`` sums the days whose hours are readable (Sunday has no
+    column and counts as closed); ``unknown_days`` counts null or malformed days.
+    """
+    days = [open_minutes(c) for c in WEEKDAY_COLUMNS]
+    known = F.aggregate(F.array(*days), F.lit(0), lambda total, m: total + F.coalesce(m, F.lit(0)))
+    unknown = F.aggregate(F.array(*days), F.lit(0), lambda total, m: total + F.when(m.isNull(), 1).otherwise(0))
+    return hours.select("Council_ID", "Name", known.alias("weekly_minutes"), unknown.alias("unknown_days"))
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
@@ -153,6 +165,11 @@ def is_open_by_name_job(spark: SparkSession, folder: str) -> DataFrame:
     return is_open_by_name(spark, _table(spark, folder, "venue_hours"))
 
 
+def weekly_open_minutes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly open minutes of every venue."""
+    return weekly_open_minutes(_table(spark, folder, "venue_hours"))
+
+
 def open_venue_share_job(spark: SparkSession, folder: str) -> DataFrame:
     """Share of venues open at each probe time."""
     return open_venue_share(_table(spark, folder, "venue_hours"))

@@ -155,3 +155,32 @@ def test_preview_cells(spark, folder):
         return v[:17] + "..." if isinstance(v, str) and len(v) > 20 else v
 
     assert got == sorted([tuple(cut(v) for v in r) for r in raw], key=lambda r: (r[0], str(r)))
+
+
+def _minutes_by_rules(hours):
+    """Plain-Python statement of the open-minutes rules, for comparison."""
+    if hours is None:
+        return None
+    if hours.lower() == "closed":
+        return 0
+    total = 0
+    for rng in hours.split(" and "):
+        bounds = rng.split("-")[:2]
+        ok = len(bounds) == 2 and all(
+            len(b) >= 5 and b[0:2].isascii() and b[0:2].isdigit() and b[3:5].isascii() and b[3:5].isdigit() for b in bounds
+        )
+        if not ok:
+            return None
+        start = int(bounds[0][0:2]) * 3600 + int(bounds[0][3:5]) * 60
+        end = int(bounds[1][0:2]) * 3600 + int(bounds[1][3:5]) * 60
+        total += max(end - start, 0)
+    return total // 60
+
+
+def test_weekly_open_minutes(spark, folder):
+    hours = read_table(spark, folder, "venue_hours")
+    raw = {r.Council_ID: r for r in hours.collect()}
+    for r in V.weekly_open_minutes(hours).collect():
+        days = [_minutes_by_rules(raw[r.Council_ID][c]) for c in V.WEEKDAY_COLUMNS]
+        assert r.weekly_minutes == sum(d for d in days if d is not None)
+        assert r.unknown_days == sum(1 for d in days if d is None)
