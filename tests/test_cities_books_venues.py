@@ -184,3 +184,13 @@ def test_weekly_open_minutes(spark, folder):
         days = [_minutes_by_rules(raw[r.Council_ID][c]) for c in V.WEEKDAY_COLUMNS]
         assert r.weekly_minutes == sum(d for d in days if d is not None)
         assert r.unknown_days == sum(1 for d in days if d is None)
+
+
+def test_open_minutes_edges(spark):
+    from tableworks.functions.hours import open_minutes
+
+    cases = [("09:45-13:00 and 14:00-17:00", 375), ("CLOSED", 0), ("22:00-02:00", 0), ("00:00-24:00", 1440),
+             ("09.45-17.00 - lunch 13.00-14.00", 435), ("9:45-17:00", None), (None, None), ("", None)]
+    df = spark.createDataFrame([(i, h) for i, (h, _) in enumerate(cases)], "i int, h string")
+    got = [r.m for r in df.select("i", open_minutes("h").alias("m")).orderBy("i").collect()]
+    assert got == [m for _, m in cases]
