@@ -21,7 +21,8 @@ NATIVE_JOBS = [
     attendance.enrollment_trend_job, attendance.absentee_ranking_job, cities.state_economy_job,
     cities.state_rankings_job, census.institutions_by_county_job, books.typed_book_catalog_job,
     books.book_sample_job, venues.venue_availability_job, venues.is_open_by_name_job,
-    venues.harmonize_venues_job, population.countries_only_job,
+    venues.harmonize_venues_job, population.countries_only_job, purchases.state_sales_job,
+    attendance.attendance_rate_job, venues.weekly_open_minutes_job, census.institutions_per_county_job,
 ]
 
 
