@@ -3,14 +3,15 @@
 Jobs that cut lineage or keep streaming progress must write to storage that
 every executor can reach.  The cluster names that place in
 ``spark.checkpoint.dir``; this module reads it from the session and never
-invents a machine-local folder.
+invents a machine-local folder.  A session that names none uses a folder in its
+warehouse, which all executors share as well.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
@@ -21,15 +22,26 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or None
 
 
+def ensure_checkpoint_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder; where the session names none, one in its warehouse, set from now on."""
+    root = checkpoint_root(spark)
+    if not root:
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
 def shared_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused folder under the session's shared checkpoint folder.
+    """A new, unused folder under the session's shared checkpoint folder."""
+    return f"{ensure_checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
-    Raises ValueError when the session names no checkpoint folder, because a
-    local temporary folder would not be visible to other executors.
+
+def durable(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared checkpoint folder.
+
+    Later steps read the files, so they neither repeat the work nor depend on
+    the executors that did it.
     """
-    root = checkpoint_root(spark)
-    if not root:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; point it at storage shared by all executors"
-        )
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    ensure_checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
