@@ -21,14 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tableworks.llm.words import EXACT, powers, segment_hashes, text_slices
+from tableworks.llm.words import EXACT, segment_hashes, text_slices
 from tableworks.session import durable
 from tableworks.sources.files import read_table
 
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 1
 GROUP_PIECES = 500_000
-KNOWN_CHUNKS = 1_000_000
+KNOWN_CHUNKS = 3_000_000
+_SLOT_BITS = 23
 
 
 class ChunkTokenizer:
@@ -41,13 +42,16 @@ class ChunkTokenizer:
     """
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core already
         self.tokenizer = Tokenizer.from_file(path)
         self.forget()
 
     def forget(self) -> None:
-        self.hashes = np.empty(0, dtype=np.uint64)
-        self.at = np.empty(0, dtype=np.int64)
-        self.sizes = np.empty(0, dtype=np.int64)
+        """Start with no known chunks; chunk 0 stands for unknown ones."""
+        self.slots = np.zeros(1 << _SLOT_BITS, dtype=np.int32)
+        self.hashes = np.zeros(1, dtype=np.uint64)
+        self.at = np.zeros(1, dtype=np.int64)
+        self.sizes = np.zeros(1, dtype=np.int32)
         self.ids = np.empty(0, dtype=np.uint32)
 
     @staticmethod
@@ -66,16 +70,23 @@ class ChunkTokenizer:
         kept = np.zeros(len(starts), dtype=bool)
         kept[np.searchsorted(starts, whole, side="right") - 1] = True
         turn = turn[~kept[np.searchsorted(starts, turn, side="right") - 1]]
-        return np.union1d(starts, turn)
-
-    def learn(self, chunks: list[str], hashes: np.ndarray) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
-        sizes = np.array([len(x) for x in found], dtype=np.int64)
-        place = np.searchsorted(self.hashes, hashes)
-        self.at = np.insert(self.at, place, len(self.ids) + np.cumsum(sizes) - sizes)
-        self.sizes = np.insert(self.sizes, place, sizes)
-        self.hashes = np.insert(self.hashes, place, hashes)
-        self.ids = np.concatenate([self.ids, np.array([i for x in found for i in x], dtype=np.uint32)])
+        begins[turn] = True
+        return np.flatnonzero(begins)
+
+    def learn(self, chunks: list[str], hashes: np.ndarray) -> np.ndarray:
+        """Tokenize new chunks and return their numbers."""
+        numbers = np.arange(len(self.hashes), len(self.hashes) + len(chunks), dtype=np.int32)
+        ids, sizes = [], []
+        for k in range(0, len(chunks), 4096):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(chunks[k : k + 4096], add_special_tokens=False)]
+            sizes += map(len, found)
+            ids.append(np.array([i for x in found for i in x], dtype=np.uint32))
+        self.at = np.append(self.at, len(self.ids) + np.cumsum(sizes, dtype=np.int64) - sizes)
+        self.sizes = np.append(self.sizes, np.array(sizes, dtype=np.int32))
+        self.hashes = np.append(self.hashes, hashes)
+        self.ids = np.concatenate([self.ids, *ids])
+        self.slots[hashes >> np.uint64(64 - _SLOT_BITS)] = numbers
+        return numbers
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Ids of each text in order."""
@@ -83,18 +94,18 @@ class ChunkTokenizer:
             values = EXACT[data]
             starts = self.chunk_starts(data, text_at, values != 0)
             hashes = segment_hashes(values, starts)
-            distinct, example, which = np.unique(hashes, return_index=True, return_inverse=True)
             if len(self.hashes) > KNOWN_CHUNKS:
                 self.forget()
-            place = np.minimum(np.searchsorted(self.hashes, distinct), max(0, len(self.hashes) - 1))
-            new = self.hashes[place] != distinct if len(self.hashes) else np.ones(len(distinct), dtype=bool)
-            if new.any():
-                ends = np.append(starts[1:], len(data))[example[new]]
+            place = self.slots[hashes >> np.uint64(64 - _SLOT_BITS)]
+            new = np.flatnonzero((self.hashes[place] != hashes) | (place == 0))
+            if len(new):
+                distinct, example, which = np.unique(hashes[new], return_index=True, return_inverse=True)
+                example = new[example]
+                ends = np.append(starts[1:], len(data))[example]
                 raw = data.tobytes()
-                # A chunk runs to the next one's start, so it may end in blanks or the blank head of the next text.
-                self.learn([raw[a:b].decode().rstrip(" \t\n\v\f\r") for a, b in zip(starts[example[new]].tolist(), ends.tolist())], distinct[new])
-                place = np.searchsorted(self.hashes, distinct)
-            place = place[which]
+                # A chunk runs to the next one's start, so it may end in blanks.
+                chunks = [raw[a:b].decode().rstrip(" \t\n\v\f\r") for a, b in zip(starts[example].tolist(), ends.tolist())]
+                place[new] = self.learn(chunks, distinct)[which]
             sizes = self.sizes[place]
             ends = np.cumsum(sizes)
             total = int(ends[-1]) if len(ends) else 0
