@@ -8,8 +8,9 @@ set.  So that the join stays small where many documents are alike:
    to frequent.  Any fixed order gives right results; this one keeps passages
    that many documents share out of the prefixes.
 2. Documents with identical prefixes and size collapse into one group.
-3. Groups are linked to the first group that has the same prefix member,
-   which gives clusters without listing pairs.
+3. Groups are sorted by prefix member, and each is linked to the first group
+   with the same member, which gives clusters without listing pairs.  A member
+   that very many groups have simply spans several partitions.
 4. Clusters expand to their distinct sets.  A cluster is cut into blocks, and
    each pair of blocks compares all its sets exactly; what it returns is no
    list of pairs but the fewest links that hold together what belongs
@@ -26,7 +27,8 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import zstandard
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableworks.llm.components import components
@@ -65,8 +67,9 @@ def _count_members(n: int):
         for batch in batches:
             for words in words_of(batch.column(0), SPACED):
                 np.add.at(total, (words.windows(n)[1] >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), np.uint32(1))
-        parts = total.reshape(COUNTER_PARTS, -1)
-        yield pa.RecordBatch.from_arrays([pa.array(range(COUNTER_PARTS), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())], names=["part", "counts"])
+        # One task's counts are small numbers, which pack well.
+        parts = [zstandard.compress(p.tobytes(), 1) for p in total.reshape(COUNTER_PARTS, -1)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(COUNTER_PARTS), pa.int32()), pa.array(parts, pa.binary())], names=["part", "counts"])
 
     return count
 
@@ -75,7 +78,7 @@ def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-            own = np.frombuffer(counts.as_buffer(), dtype=np.uint32).astype(np.uint64)
+            own = np.frombuffer(zstandard.decompress(counts.as_buffer()), dtype=np.uint32).astype(np.uint64)
             sums[part] = sums[part] + own if part in sums else own
     yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())], names=["part", "counts"])
 
@@ -164,6 +167,39 @@ def _compare(percent: int):
     return compare
 
 
+def _link_to_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each node of a partition sorted by (member, node) to the first with its member.
+
+    The first node of the partition's first and last member comes out as well,
+    with that member, because other partitions may have the same.
+    """
+    edges, member, hub = [], None, None
+    for batch in batches:
+        members, nodes = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        if not len(nodes):
+            continue
+        new = np.ones(len(nodes), dtype=bool)
+        new[1:] = members[1:] != members[:-1]
+        hubs = nodes[np.maximum.accumulate(np.where(new, np.arange(len(nodes)), 0))]
+        if member == members[0]:
+            hubs[: np.argmax(new[1:]) + 1 if new[1:].any() else len(new)] = hub
+        member, hub = members[-1], hubs[-1]
+        edges = [*edges[:1], (member, hub)] if edges else [(members[0], hubs[0]), (member, hub)]
+        away = nodes != hubs
+        yield pa.RecordBatch.from_arrays([pa.nulls(int(away.sum()), pa.int64()), pa.array(nodes[away]), pa.array(hubs[away])], names=["member", "a", "b"])
+    if edges:
+        members, hubs = (np.array(x, dtype=np.int64) for x in zip(*edges))
+        yield pa.RecordBatch.from_arrays([pa.array(members), pa.array(hubs), pa.array(hubs)], names=["member", "a", "b"])
+
+
+def prefix_links(members: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) that join all nodes with a common member, from rows (``member``, ``node``)."""
+    ordered = members.repartitionByRange("member", "node").sortWithinPartitions("member", "node")
+    found = durable(ordered.mapInArrow(_link_to_first, "member long, a long, b long"))
+    across = found.filter("member is not null").withColumn("b", F.min("b").over(Window.partitionBy("member")))
+    return found.filter("member is null").union(across).select("a", "b")
+
+
 def near_copies(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = WORDS, percent: int = PERCENT
 ) -> DataFrame:
@@ -185,13 +221,14 @@ def near_copies(
 
     some = signed.filter("size > 0")
     groups = some.groupBy("group_id").agg(F.first("prefix").alias("prefix"))
-    members = groups.select("group_id", F.explode("prefix").alias("member"))
-    hubs = members.groupBy("member").agg(F.min("group_id").alias("hub"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-    clusters = components(members.join(hubs, "member").select(F.col("group_id").alias("a"), F.col("hub").alias("b")))
+    # Two groups with the same number would only be compared in vain.
+    number = F.xxhash64("group_id").alias("number")
+    clusters = components(prefix_links(groups.select(F.explode("prefix").alias("member"), number.alias("node"))))
 
     # One text stands for each distinct set of a cluster that has several.
     sets = some.groupBy("group_id", "set_id").agg(F.min(F.struct("text_sha256", "size")).alias("t")).select("group_id", "set_id", "t.*")
-    sets = sets.join(clusters, sets["group_id"] == clusters["node"], "left").select(F.coalesce("component", "group_id").alias("cluster"), "set_id", "text_sha256", "size")
+    sets = sets.withColumn("number", number).join(clusters, F.col("number") == F.col("node"), "left")
+    sets = sets.select(F.coalesce("component", "number").alias("cluster"), "set_id", "text_sha256", "size")
     totals = sets.groupBy("cluster").agg(F.count(F.lit(1)).alias("sets"), F.sum("size").alias("members")).filter("sets > 1")
     n_blocks = F.greatest(F.ceil(F.col("sets") / BLOCK_SETS), F.ceil(F.col("members") / BLOCK_MEMBERS))
     sets = sets.join(totals.select("cluster", n_blocks.cast("int").alias("blocks")), "cluster").drop("size")
