@@ -38,10 +38,13 @@ def shared_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def durable(df: DataFrame) -> DataFrame:
-    """``df`` computed once and written to the shared checkpoint folder.
+    """``df`` computed once and written as a table under the shared checkpoint folder.
 
-    Later steps read the files, so they neither repeat the work nor depend on
-    the executors that did it.
+    Later steps read its files, so they neither repeat the work nor depend on
+    the executors that did it.  Columnar files take far less room than a
+    checkpoint of rows.  Like checkpoints, they stay until that folder is
+    cleaned, because results may still be read from them.
     """
-    ensure_checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = shared_folder(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
