@@ -8,9 +8,10 @@ set.  So that the join stays small where many documents are alike:
    to frequent.  Any fixed order gives right results; this one keeps passages
    that many documents share out of the prefixes.
 2. Documents with identical prefixes and size collapse into one group.
-3. Groups are sorted by prefix member, and each is linked to the first group
-   with the same member, which gives clusters without listing pairs.  A member
-   that very many groups have simply spans several partitions.
+3. Pairs of groups with a common prefix member are filtered by size and by
+   short bitmaps, whose difference is never more than that of the sets, so no
+   similar pair is lost.  Only the fewest links that hold the remaining pairs
+   together come out, which gives small clusters.
 4. Clusters expand to their distinct sets.  A cluster is cut into blocks, and
    each pair of blocks compares all its sets exactly; what it returns is no
    list of pairs but the fewest links that hold together what belongs
@@ -28,7 +29,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableworks.llm.components import components
@@ -93,14 +94,37 @@ def member_counts(texts: DataFrame, n: int) -> np.ndarray:
     return np.minimum(255, np.log1p(counts) / np.log(1.1)).astype(np.uint8)
 
 
+def parity_bitmap(members: np.ndarray) -> bytes:
+    """For each value of the last hash bits, whether an odd number of members has it; about two bits a member."""
+    bits = 1 << max(6, (2 * len(members) - 1).bit_length())
+    odd = np.bincount((members & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def may_be_similar(a: tuple[int, int, int], b: tuple[int, int, int], percent: int) -> bool:
+    """Whether two sets, given as (size, bits, bitmap), can be similar; true if either has no bitmap."""
+    (size, bits, one), (other_size, other_bits, other) = a, b
+    if min(size, other_size) * 100 < max(size, other_size) * percent:
+        return False
+    if not bits or not other_bits:
+        return True
+    while bits > other_bits:  # halves of a longer bitmap add up to the shorter one
+        bits //= 2
+        one = (one >> bits) ^ (one & ((1 << bits) - 1))
+    while other_bits > bits:
+        other_bits //= 2
+        other = (other >> other_bits) ^ (other & ((1 << other_bits) - 1))
+    return (one ^ other).bit_count() * (100 + percent) <= (size + other_size) * (100 - percent)
+
+
 def _signatures(counts, n: int, percent: int):
     """Column function: size, digest, prefix and digest of the prefix of each text's set."""
-    kind = pa.struct([("size", pa.int64()), ("set_id", pa.binary()), ("group_id", pa.binary()), ("prefix", pa.list_(pa.int64()))])
+    kind = pa.struct([("size", pa.int64()), ("set_id", pa.binary()), ("group_id", pa.binary()), ("bitmap", pa.binary()), ("prefix", pa.list_(pa.int64()))])
 
     def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         rank = counts.value
         for texts in batches:
-            sizes, sets, groups, prefixes = [], [], [], []
+            sizes, sets, groups, bitmaps, prefixes = [], [], [], [], []
             for members in word_sets(texts, n):
                 size = len(members)
                 order = np.argsort(rank[(members >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)], kind="stable")
@@ -108,12 +132,13 @@ def _signatures(counts, n: int, percent: int):
                 sizes.append(size)
                 sets.append(hashlib.blake2b(members.tobytes(), digest_size=16).digest())
                 groups.append(hashlib.blake2b(prefix.tobytes(), digest_size=16, salt=size.to_bytes(8, "little")).digest())
+                bitmaps.append(parity_bitmap(members))
                 prefixes.append(prefix.view(np.int64))
             ends = np.append(0, np.cumsum([len(p) for p in prefixes], dtype=np.int64))
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int64), *prefixes])))
-            yield pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()), pa.array(groups, pa.binary()), lists], fields=list(kind))
+            yield pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()), pa.array(groups, pa.binary()), pa.array(bitmaps, pa.binary()), lists], fields=list(kind))
 
-    return F.arrow_udf(sign, "size long, set_id binary, group_id binary, prefix array<long>").asNondeterministic()
+    return F.arrow_udf(sign, "size long, set_id binary, group_id binary, bitmap binary, prefix array<long>").asNondeterministic()
 
 
 def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -167,37 +192,73 @@ def _compare(percent: int):
     return compare
 
 
-def _link_to_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link each node of a partition sorted by (member, node) to the first with its member.
+def _shared_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of a partition sorted by member whose member may occur more than once.
 
-    The first node of the partition's first and last member comes out as well,
-    with that member, because other partitions may have the same.
+    The last row of a batch waits for the next one.  Rows at the ends of the
+    partition all come out, because other partitions may have their member.
     """
-    edges, member, hub = [], None, None
+    held, start = None, True
     for batch in batches:
         members, nodes = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        if held:
+            members, nodes = np.append(held[0], members), np.append(held[1], nodes)
         if not len(nodes):
             continue
-        new = np.ones(len(nodes), dtype=bool)
-        new[1:] = members[1:] != members[:-1]
-        hubs = nodes[np.maximum.accumulate(np.where(new, np.arange(len(nodes)), 0))]
-        if member == members[0]:
-            hubs[: np.argmax(new[1:]) + 1 if new[1:].any() else len(new)] = hub
-        member, hub = members[-1], hubs[-1]
-        edges = [*edges[:1], (member, hub)] if edges else [(members[0], hubs[0]), (member, hub)]
-        away = nodes != hubs
-        yield pa.RecordBatch.from_arrays([pa.nulls(int(away.sum()), pa.int64()), pa.array(nodes[away]), pa.array(hubs[away])], names=["member", "a", "b"])
-    if edges:
-        members, hubs = (np.array(x, dtype=np.int64) for x in zip(*edges))
-        yield pa.RecordBatch.from_arrays([pa.array(members), pa.array(hubs), pa.array(hubs)], names=["member", "a", "b"])
-
-
-def prefix_links(members: DataFrame) -> DataFrame:
-    """Links (``a``, ``b``) that join all nodes with a common member, from rows (``member``, ``node``)."""
-    ordered = members.repartitionByRange("member", "node").sortWithinPartitions("member", "node")
-    found = durable(ordered.mapInArrow(_link_to_first, "member long, a long, b long"))
-    across = found.filter("member is not null").withColumn("b", F.min("b").over(Window.partitionBy("member")))
-    return found.filter("member is null").union(across).select("a", "b")
+        same = members[1:] == members[:-1]
+        shared = np.append(same, False) | np.insert(same, 0, start or (held is not None and held[2]))
+        held, start = (members[-1:], nodes[-1:], bool(len(same) and same[-1])), start and len(same) == 0
+        yield pa.RecordBatch.from_arrays([pa.array(members[:-1][shared[:-1]]), pa.array(nodes[:-1][shared[:-1]])], names=["member", "node"])
+    if held:
+        yield pa.RecordBatch.from_arrays([pa.array(held[0]), pa.array(held[1])], names=["member", "node"])
+
+
+def _filter_pairs(percent: int):
+    """Function from sorted rows (member, i, j, node, size, bitmap) to links between nodes that may be similar."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows():
+            for batch in batches:
+                yield from zip(*(c.to_pylist() for c in batch.columns))
+
+        a, b = [], []
+        for _, block in groupby(rows(), key=lambda r: r[:3]):
+            clusters: list[list[tuple[int, tuple[int, int, int]]]] = []
+            for *_, node, size, bitmap in block:
+                own = (size, 8 * len(bitmap or b""), int.from_bytes(bitmap or b"", "little"))
+                near = [c for c in clusters if any(may_be_similar(own, other, percent) for _, other in c)]
+                for c in near:
+                    a.append(node)
+                    b.append(c[0][0])
+                clusters = [c for c in clusters if c not in near] if len(near) > 1 else clusters
+                if len(near) == 1:
+                    near[0].append((node, own))
+                else:
+                    clusters.append([(node, own), *(x for c in near for x in c)])
+            if len(a) > 10_000:
+                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+                a, b = [], []
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+    return link
+
+
+def in_blocks(rows: DataFrame, key: str, own: Column, blocks: Column) -> DataFrame:
+    """Every row once for each pair of blocks (``i``, ``j``) of its key that its own block is in."""
+    both = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    placed = both.withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")}).drop("own", "other")
+    return placed.repartition(key, "i", "j").sortWithinPartitions(key, "i", "j")
+
+
+def prefix_links(groups: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) between groups (``node``, ``size``, ``bitmap``, ``prefix``) that share a prefix member and may be similar."""
+    postings = groups.select(F.explode("prefix").alias("member"), "node")
+    ordered = postings.repartitionByRange("member", "node").sortWithinPartitions("member", "node")
+    shared = durable(ordered.mapInArrow(_shared_members, "member long, node long"))
+    lists = shared.groupBy("member").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("blocks"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    rows = shared.join(lists, "member").join(groups.select("node", "size", "bitmap"), "node")
+    placed = in_blocks(rows, "member", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"), F.col("blocks"))
+    return placed.select("member", "i", "j", "node", "size", "bitmap").mapInArrow(_filter_pairs(percent), "a long, b long")
 
 
 def near_copies(
@@ -220,10 +281,12 @@ def near_copies(
     signed = durable(signed.select("doc_id", "text_sha256", "s.*"))
 
     some = signed.filter("size > 0")
-    groups = some.groupBy("group_id").agg(F.first("prefix").alias("prefix"))
+    # A bitmap speaks for its group only if all of the group's sets are equal.
+    bitmap = F.when(F.min("set_id") == F.max("set_id"), F.first("bitmap")).alias("bitmap")
+    groups = some.groupBy("group_id").agg(F.first("prefix").alias("prefix"), F.first("size").alias("size"), bitmap)
     # Two groups with the same number would only be compared in vain.
     number = F.xxhash64("group_id").alias("number")
-    clusters = components(prefix_links(groups.select(F.explode("prefix").alias("member"), number.alias("node"))))
+    clusters = components(prefix_links(durable(groups.withColumn("node", number).drop("group_id")), percent))
 
     # One text stands for each distinct set of a cluster that has several.
     sets = some.groupBy("group_id", "set_id").agg(F.min(F.struct("text_sha256", "size")).alias("t")).select("group_id", "set_id", "t.*")
@@ -251,12 +314,9 @@ def _verified(rows: DataFrame, sets: DataFrame, words: int, percent: int) -> Dat
         return pa.array([s.tobytes() for s in word_sets(texts, words)], type=pa.binary())
 
     texts = rows.select(F.sha2("text", 256).alias("text_sha256"), "text").join(sets, "text_sha256").dropDuplicates(["text_sha256", "set_id"])
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    built = texts.select("cluster", "set_id", own.alias("own"), "blocks", F.arrow_udf(build, "binary")("text").alias("members"))
-    paired = built.withColumn("other", other).select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_id", "members")
-    key = ["cluster", "i", "j"]
-    return paired.repartition(*key).sortWithinPartitions(*key).mapInArrow(_compare(percent), "a binary, b binary")
+    built = texts.select("cluster", "set_id", "blocks", F.arrow_udf(build, "binary")("text").alias("members"))
+    placed = in_blocks(built, "cluster", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"), F.col("blocks"))
+    return placed.select("cluster", "i", "j", "set_id", "members").mapInArrow(_compare(percent), "a binary, b binary")
 
 
 def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = WORDS, percent: int = PERCENT) -> DataFrame:
