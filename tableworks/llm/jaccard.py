@@ -95,8 +95,8 @@ def member_counts(texts: DataFrame, n: int) -> np.ndarray:
 
 
 def parity_bitmap(members: np.ndarray) -> bytes:
-    """For each value of the last hash bits, whether an odd number of members has it; about two bits a member."""
-    bits = 1 << max(6, (2 * len(members) - 1).bit_length())
+    """For each value of the last hash bits, whether an odd number of members has it; one to two bits a member."""
+    bits = 1 << max(6, (len(members) - 1).bit_length())
     odd = np.bincount((members & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
