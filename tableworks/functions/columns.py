@@ -136,7 +136,7 @@ def date_from_parts(year: ColumnOrName, month: ColumnOrName, day: ColumnOrName)
 
 
 # A short date: month and day of one or two digits, then a year of any width.
-_SHORT_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]+)$"
+_SHORT_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]+)\z"
 
 
 def parse_short_date(c: ColumnOrName, century_start: int = 1950) -> Column:

@@ -80,7 +80,7 @@ def is_open(
 
 
 def open_minutes(hours: ColumnOrName) -> Column:
-    """Minutes one day's hours text is open: the sum of its ranges' lengths.
+    """Minutes one day's hours text is open: the length that its ranges cover.
 
     ``closed`` (any letter case) is 0; a range that would wrap past midnight
     counts 0; null text, or any malformed range, gives null.
@@ -89,12 +89,17 @@ def open_minutes(hours: ColumnOrName) -> Column:
     ranges = F.split(h, " and ")
     malformed = F.exists(ranges, lambda r: ~_well_formed(r))
 
-    def length(r: Column) -> Column:
+    def bounds(r: Column) -> Column:
         pieces = F.split(r, "-")
-        span = _bound_seconds(F.get(pieces, 1)) - _bound_seconds(F.get(pieces, 0))
-        return F.greatest(span, F.lit(0))
+        return F.struct(_bound_seconds(F.get(pieces, 0)).alias("start"), _bound_seconds(F.get(pieces, 1)).alias("stop"))
 
-    seconds = F.aggregate(ranges, F.lit(0), lambda total, r: total + length(r))
+    def add(done: Column, r: Column) -> Column:
+        """Count only what lies after all earlier ranges."""
+        more = F.greatest(r["stop"] - F.greatest(r["start"], done["until"]), F.lit(0))
+        return F.struct((done["total"] + more).alias("total"), F.greatest(done["until"], r["stop"]).alias("until"))
+
+    nothing = F.struct(F.lit(0).alias("total"), F.lit(0).alias("until"))
+    seconds = F.aggregate(F.array_sort(F.transform(ranges, bounds)), nothing, add, lambda done: done["total"])
     return (
         F.when(h.isNull(), F.lit(None).cast("int"))
         .when(F.lower(h) == "closed", F.lit(0))

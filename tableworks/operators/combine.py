@@ -9,45 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def fits_broadcast(df: DataFrame, max_rows: int, max_bytes: int | None = None) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows and, if given, at most ``max_bytes`` of data.
-
-    One small job looks at no more than ``max_rows + 1`` rows, so the check
-    stays cheap even when the table turns out to be large.  Bytes are measured
-    as the rows' JSON text, which is at least their size in memory for the
-    flat reference tables this is meant for.
-    """
-    probe = df.limit(max_rows + 1)
-    if max_bytes is None:
-        return probe.count() <= max_rows
-    row = probe.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))), F.lit(0)).alias("bytes"),
-    ).first()
-    return row["rows"] <= max_rows and row["bytes"] <= max_bytes
-
-
-def join_with_small(
-    left: DataFrame,
-    right: DataFrame,
-    on: Column | str | Sequence[str],
-    how: str = "inner",
-    max_rows: int = 1_000_000,
-    max_bytes: int | None = 256 * 1024 * 1024,
-) -> DataFrame:
-    """Join to a side expected to be small, broadcasting it only after checking its size.
-
-    When ``right`` holds at most ``max_rows`` rows and ``max_bytes`` of data
-    it is broadcast, so
-    ``left`` is not shuffled at all; otherwise Spark plans an ordinary
-    shuffle join, where adaptive execution may still split skewed keys.
-    """
-    if how not in ("inner", "left", "left_outer", "left_semi", "left_anti", "cross"):
-        return left.join(right, on, how)
-    side = F.broadcast(right) if fits_broadcast(right, max_rows, max_bytes) else right
-    return left.join(side, on, how)
-
-
 def join_inner(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Inner equi-join on differently named keys; one row per match."""
     return left.join(right, left[left_key] == right[right_key], "inner")

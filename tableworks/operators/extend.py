@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 
 def register_scalar(spark: SparkSession, name: str, fn, return_type: T.DataType | str | None = None):
@@ -71,28 +71,16 @@ def map_records(
 
     ``fn`` receives a row as a dict and returns a dict (or tuple in schema
     order); returning None drops the row.  Rows travel to Python in Arrow
-    batches per partition (``mapInPandas``), so the work is spread over all
+    batches per partition (``mapInArrow``), with exact values and nulls, so the work is spread over all
     tasks; only the per-row call itself is Python.
     """
     out_schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
     names = out_schema.fieldNames()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = to_arrow_schema(out_schema)
         for batch in batches:
-            rows = []
-            for rec in batch.to_dict("records"):
-                clean = {k: (None if _is_missing(v) else v) for k, v in rec.items()}
-                out = fn(clean)
-                if out is None:
-                    continue
-                rows.append(out if isinstance(out, dict) else dict(zip(names, out)))
-            yield pd.DataFrame(rows, columns=names)
-
-    return df.mapInPandas(run, out_schema)
-
-
-def _is_missing(v) -> bool:
-    try:
-        return v is None or bool(pd.isna(v))
-    except (TypeError, ValueError):
-        return False
+            results = [out for out in map(fn, batch.to_pylist()) if out is not None]
+            yield pa.RecordBatch.from_pylist([out if isinstance(out, dict) else dict(zip(names, out)) for out in results], schema=kind)
+
+    return df.mapInArrow(run, out_schema)

@@ -14,6 +14,10 @@ plus the number of rows ordered strictly before it:
    smaller values.  Rank = 1 + offset + that sum.
 4. Join the rank of each distinct value back to the rows.
 
+The rows are written to shared storage once, before anything else.  All steps
+read the same values from there, so a value that depends on the order of
+summing cannot differ between them, and its source is computed only once.
+
 Ties share the smaller rank and nulls rank after every value, as in
 ``rank()`` with ``NULLS LAST``.
 """
@@ -25,6 +29,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tableworks.session import durable
+
+# Ranges that a ranked column is cut into; each row is compared with every cut.
+BUCKETS = 256
+
 
 def _bucket(value: Column, cuts: list[float], descending: bool) -> Column:
     if not cuts:
@@ -38,16 +47,12 @@ def _bucket(value: Column, cuts: list[float], descending: bool) -> Column:
 def rank_columns(
     df: DataFrame,
     specs: Sequence[tuple[str, str, bool]],
-    buckets: int | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Add one rank column per ``(column, name, descending)`` spec (1 = first)."""
     if not specs:
         return df
-    spark = df.sparkSession
-    if buckets is None:
-        # One bucket per shuffle partition.  Even a table estimated to be small
-        # is cut, because an estimate is no bound.
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    df = durable(df)
     buckets = max(1, buckets)
     probs = [i / buckets for i in range(1, buckets)]
     doubles = [F.col(f"`{c}`").cast("double") for c, _, _ in specs]
@@ -126,7 +131,7 @@ def rank_columns(
 
 
 def rank_column(
-    df: DataFrame, column: str, name: str, descending: bool = False, buckets: int | None = None
+    df: DataFrame, column: str, name: str, descending: bool = False, buckets: int = BUCKETS
 ) -> DataFrame:
     """Add ``name``: the rank of ``column`` over the whole table (1 = first)."""
     return rank_columns(df, [(column, name, descending)], buckets)

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from tableworks.functions.columns import floor_to_long, prefix, ratio
 from tableworks.operators.aggregate import gap_to_max
 from tableworks.operators.ranking import rank_columns
+from tableworks.operators.shape import peak_row
 from tableworks.operators.reuse import partition_profile
 from tableworks.sources.files import read_csv_globs, read_table
 
@@ -71,6 +72,10 @@ def load_attendance(raw: DataFrame) -> DataFrame:
     )
 
 
+# Means are summed as decimals, whose sum does not depend on the order of the rows.
+EXACT = "decimal(38,12)"
+
+
 def school_year_statistics(attendance: DataFrame) -> DataFrame:
     """Per school and year: mean enrolled, present and absent; max enrolled; min absent."""
     return attendance.groupBy("schoolId", "schoolYear").agg(
@@ -105,12 +110,18 @@ def enrollment_trend(attendance: DataFrame) -> DataFrame:
     to the peak.  The peak is a scalar subquery, so no row leaves its partition.
     """
     school_means = attendance.groupBy("schoolId", "schoolYear").agg(F.avg("enrolled").alias("m"))
-    yearly = school_means.groupBy("schoolYear").agg(floor_to_long(F.sum("m")).alias("enrolled"))
+    yearly = school_means.groupBy("schoolYear").agg(floor_to_long(F.sum(F.col("m").cast(EXACT))).alias("enrolled"))
     return gap_to_max(yearly, "enrolled", name="delta", peak_name="is_peak").select(
         "schoolYear", "enrolled", F.col("delta").cast("bigint"), "is_peak"
     )
 
 
+def peak_school_year(attendance: DataFrame) -> DataFrame:
+    """The school year with the most students; the earliest of equal ones, no row if nobody was ever counted."""
+    years = enrollment_trend(attendance).select("schoolYear", "enrolled").filter("enrolled is not null")
+    return peak_row(years, "enrolled", [F.col("schoolYear").asc_nulls_last()])
+
+
 def absentee_ranking(attendance: DataFrame, min_enrolled: float = 10) -> DataFrame:
     """Per school: absence as a percentage of typical enrolment, ranked both ways.
 
@@ -124,7 +135,7 @@ def absentee_ranking(attendance: DataFrame, min_enrolled: float = 10) -> DataFra
     )
     schools = (
         yearly.groupBy("schoolId")
-        .agg(F.avg("year_max").alias("avg_enrolled"), F.avg("year_absent").alias("avg_absent"))
+        .agg(F.avg("year_max").alias("avg_enrolled"), (F.sum(F.col("year_absent").cast(EXACT)).cast("double") / F.count("year_absent")).alias("avg_absent"))
         .filter(F.col("avg_enrolled") > F.lit(float(min_enrolled)))
         .withColumn("absent_pct", ratio("avg_absent", "avg_enrolled", 100))
     )
@@ -247,6 +258,11 @@ def enrollment_trend_job(spark, folder: str) -> DataFrame:
     return enrollment_trend(_typed(spark, folder))
 
 
+def peak_school_year_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The school year with the most students."""
+    return peak_school_year(load_attendance_job(spark, folder))
+
+
 def absentee_ranking_job(spark, folder: str) -> DataFrame:
     """Absence percentage per school, ranked both ways."""
     return absentee_ranking(_typed(spark, folder))
@@ -262,3 +278,8 @@ def attendance_partition_profile_job(spark, folder: str) -> DataFrame:
     from tableworks.sources.files import read_table
 
     return partition_profile(read_table(spark, folder, "attendance"))
+
+PEAK_SCHOOL_YEAR_DUCKDB = f"""
+SELECT schoolYear, enrolled FROM ({ENROLLMENT_TREND_DUCKDB})
+WHERE enrolled IS NOT NULL ORDER BY enrolled DESC, schoolYear ASC NULLS LAST LIMIT 1
+"""

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableworks.functions.columns import last_token, ratio, split_code, split_item
-from tableworks.operators.combine import join_with_small
 from tableworks.operators.shape import top_k
 from tableworks.sources.files import read_table
 
@@ -59,31 +58,26 @@ def zip_of_address(address) -> F.Column:
     return F.split_part(word, F.lit("-"), F.lit(1)).try_cast("int")
 
 
-def institutions_by_county(
-    campuses: DataFrame,
-    crosswalk: DataFrame,
-    census: DataFrame,
-    small_rows: int = 1_000_000,
-) -> DataFrame:
+def institutions_by_county(campuses: DataFrame, crosswalk: DataFrame, census: DataFrame) -> DataFrame:
     """Institutions with the counties of their ZIP code and those counties' 2017 population.
 
     Campuses with ``LocationType = 'Institution'`` pair with every crosswalk row
     of their ZIP (inner), then look up the census county (left, so a county
     missing from the census gives nulls).  The result lists distinct
     ``(location, zip, county, pop2017)`` rows.  The crosswalk and the census
-    are reference tables; each is broadcast only after its size is checked.
+    are reference tables; Spark broadcasts them when their real sizes allow.
     """
     inst = campuses.filter(F.col("LocationType") == "Institution").select(
         F.col("LocationName").alias("location"), zip_of_address(F.col("Address")).alias("zip")
     )
     zips = crosswalk.select(F.col("zip"), F.col("county").alias("county_code"))
-    paired = join_with_small(inst.filter(F.col("zip").isNotNull()), zips, "zip", "inner", small_rows)
+    paired = inst.filter(F.col("zip").isNotNull()).join(zips, "zip")
     counties = census.select(
         F.col("geo_id2").alias("county_code"),
         F.col("geo_display_label").alias("county"),
         F.col("respop72017").alias("pop2017"),
     )
-    full = join_with_small(paired, counties, "county_code", "left", small_rows)
+    full = paired.join(counties, "county_code", "left")
     return full.select("location", "zip", "county", "pop2017").distinct()
 
 

@@ -48,6 +48,7 @@ def read_csv(
         spark.read.option("header", True)
         .option("sep", sep)
         .option("inferSchema", False)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .options(**options)
@@ -79,6 +80,7 @@ def read_csv_typed(
         .option("header", header)
         .option("enforceSchema", True)
         .option("mode", "PERMISSIVE")
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .options(**options)
@@ -199,7 +201,7 @@ def read_xml(
     spark: SparkSession, paths: Paths, row_tag: str = "row", schema: T.StructType | str | None = None
 ) -> DataFrame:
     """XML: one table row per element named ``row_tag``; a missing child reads as null."""
-    reader = spark.read.format("xml").option("rowTag", row_tag)
+    reader = spark.read.format("xml").option("rowTag", row_tag).option("ignoreSurroundingSpaces", False)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(_paths(paths))

@@ -52,6 +52,7 @@ def layout_csv_stream(
         reader = (
             spark.readStream.schema(T.StructType(fields))
             .option("header", True)
+            .option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .options(**DISTINCT_EMPTY)

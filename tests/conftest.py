@@ -10,18 +10,12 @@ import sys
 import tempfile
 from pathlib import Path
 
-import duckdb
 import pytest
 
 ROOT = Path(__file__).resolve().parents[1]
 if str(ROOT) not in sys.path:
     sys.path.insert(0, str(ROOT))
 
-TABLES = (
-    "purchases attendance cities books authors venue_hours venues_flat venues_nested "
-    "campuses census zip_county population part supplier nation region"
-).split()
-
 
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
@@ -57,34 +51,3 @@ def sf001() -> str:
 def odd() -> str:
     """Small copy of the tables with nulls, repeated rows and repeated keys."""
     return str(data_root() / "odd")
-
-
-def duck(folder: str, sql: str):
-    """Run reference SQL in DuckDB over the Parquet tables of ``folder``; rows as tuples."""
-    con = duckdb.connect()
-    for t in TABLES:
-        p = Path(folder) / f"{t}.parquet"
-        if p.exists():
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
-    return con.execute(sql).fetchall()
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return round(v, 6)
-    return v
-
-
-def rows_of(df) -> list[tuple]:
-    return [tuple(r) for r in df.collect()]
-
-
-def _sort_key(r: tuple) -> tuple:
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in r)
-
-
-def same_rows(a: list[tuple], b: list[tuple]) -> bool:
-    key = _sort_key
-    na = sorted([tuple(_norm(v) for v in r) for r in a], key=key)
-    nb = sorted([tuple(_norm(v) for v in r) for r in b], key=key)
-    return na == nb

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import duck, rows_of, same_rows
+from tablerows import duck, rows_of, same_rows
 
 from tableworks.functions.columns import parse_decimal_comma, truncated_rate
 from tableworks.functions.hours import register_is_open
@@ -163,7 +163,7 @@ def _minutes_by_rules(hours):
         return None
     if hours.lower() == "closed":
         return 0
-    total = 0
+    covered = set()
     for rng in hours.split(" and "):
         bounds = rng.split("-")[:2]
         ok = len(bounds) == 2 and all(
@@ -173,8 +173,8 @@ def _minutes_by_rules(hours):
             return None
         start = int(bounds[0][0:2]) * 3600 + int(bounds[0][3:5]) * 60
         end = int(bounds[1][0:2]) * 3600 + int(bounds[1][3:5]) * 60
-        total += max(end - start, 0)
-    return total // 60
+        covered.update(range(start // 60, end // 60))
+    return len(covered)
 
 
 def test_weekly_open_minutes(spark, folder):
@@ -189,7 +189,7 @@ def test_weekly_open_minutes(spark, folder):
 def test_open_minutes_edges(spark):
     from tableworks.functions.hours import open_minutes
 
-    cases = [("09:45-13:00 and 14:00-17:00", 375), ("CLOSED", 0), ("22:00-02:00", 0), ("00:00-24:00", 1440),
+    cases = [("09:45-13:00 and 14:00-17:00", 375), ("09:00-12:00 and 11:00-13:00", 240), ("10:00-16:00 and 11:00-12:00", 360), ("CLOSED", 0), ("22:00-02:00", 0), ("00:00-24:00", 1440),
              ("09.45-17.00 - lunch 13.00-14.00", 435), ("9:45-17:00", None), (None, None), ("", None)]
     df = spark.createDataFrame([(i, h) for i, (h, _) in enumerate(cases)], "i int, h string")
     got = [r.m for r in df.select("i", open_minutes("h").alias("m")).orderBy("i").collect()]

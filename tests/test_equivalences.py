@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import rows_of, same_rows
+from tablerows import rows_of, same_rows
 from pyspark.sql import functions as F
 
 from tableworks.plans import attendance, cities, purchases, venues

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import rows_of, same_rows
+from tablerows import rows_of, same_rows
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -102,11 +102,6 @@ def test_sampling_is_stable(spark):
 def test_joins_and_unions(spark):
     left = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k int, v string")
     right = spark.createDataFrame([(1, "x"), (1, "y"), (2, "z")], "k int, w string")
-    small = CO.join_with_small(left, right, "k", "left", max_rows=10)
-    large = CO.join_with_small(left, right, "k", "left", max_rows=1)
-    assert CO.fits_broadcast(right, 10, max_bytes=10_000) and not CO.fits_broadcast(right, 10, max_bytes=1)
-    assert same_rows(rows_of(small), rows_of(large)) and small.count() == 4
-    assert "BroadcastExchange" in small._jdf.queryExecution().executedPlan().toString()
     assert CO.join_inner(left, right.withColumnRenamed("k", "k2"), "k", "k2").count() == 3
     assert CO.join_left(left, right.withColumnRenamed("k", "k2"), "k", "k2").count() == 4
     resolved = CO.join_resolved(left, right, lambda l, r: l["k"] == r["k"], "inner", drop_right=["k"])
@@ -204,3 +199,18 @@ def test_rank_several_columns_of_mixed_types(spark):
         F.rank().over(Window.orderBy(F.col("a").desc_nulls_last())).alias("a_down"),
     )
     assert same_rows(rows_of(got.select("id", "a", "b", "a_up", "b_down", "a_down")), rows_of(brute))
+
+
+def test_ranks_of_values_that_differ_between_evaluations(spark):
+    """A value that changes in its last bit each time it is computed still gets one rank per row."""
+    noisy = F.col("id") / 7 * (1 + F.rand() * 1e-15)
+    df = spark.range(400).repartition(5).withColumn("v", noisy)
+    got = RK.rank_columns(df, [("v", "up", False), ("v", "down", True)]).collect()
+    assert sorted(r.up for r in got) == list(range(1, 401)) and all(r.up + r.down == 401 for r in got)
+
+
+def test_records_keep_large_integers_and_nulls(spark):
+    from tableworks.operators.extend import map_records
+
+    df = spark.createDataFrame([(9007199254740993,), (None,)], "n long")
+    assert [r.n for r in map_records(df, lambda r: {"n": r["n"]}, "n long").collect()] == [9007199254740993, None]

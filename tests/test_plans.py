@@ -72,18 +72,3 @@ def test_named_aggregate_runs_on_partition_sub_groups(spark, sf001):
     plan = executed(purchases.loyalty_points_by_name_job(spark, sf001))
     python_nodes = [line for line in plan.splitlines() if "ArrowAggregatePython" in line or "AggregateInPandas" in line]
     assert python_nodes and all("input_part" in line for line in python_nodes)
-
-
-def test_large_side_is_not_broadcast(spark):
-    from pyspark.sql import functions as F
-
-    from tableworks.operators.combine import join_with_small
-
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        left = spark.range(1000).withColumn("k", F.col("id") % 10)
-        right = spark.range(50).withColumnRenamed("id", "k")
-        assert "BroadcastExchange" in executed(join_with_small(left, right, "k", max_rows=100))
-        assert "BroadcastExchange" not in executed(join_with_small(left, right, "k", max_rows=10))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

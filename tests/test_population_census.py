@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import duck, rows_of, same_rows
+from tablerows import duck, rows_of, same_rows
 
 from tableworks.plans import census as C
 from tableworks.plans import loadcheck as LC

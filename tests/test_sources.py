@@ -45,7 +45,7 @@ def test_parquet_orc_avro(spark, table, scratch):
 
 def test_csv_text_and_inferred(spark, table, scratch):
     out = f"{scratch}/c"
-    table.write.option("header", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(out)
+    table.write.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(out)
     text = S.read_csv(spark, out)
     assert all(t == "string" for _, t in text.dtypes)
     assert sorted(r.name for r in text.collect() if r.name is not None) == ["", "Ann", "Bé "]
@@ -55,7 +55,7 @@ def test_csv_text_and_inferred(spark, table, scratch):
 
 def test_csv_positional_schema(spark, table, scratch):
     out = f"{scratch}/c"
-    table.write.option("header", True).csv(out)
+    table.write.option("header", True).option("escape", '"').csv(out)
     got = S.read_csv_typed(spark, out, "key long, who string")
     assert got.columns == ["key", "who"] and got.count() == 4
 
@@ -72,7 +72,7 @@ def test_csv_dialect(spark, table, scratch):
 
 def test_csv_null_token(spark, scratch):
     out = f"{scratch}/n"
-    spark.createDataFrame([(1, "1,5"), (None, None)], "a int, b string").write.option("header", True).option(
+    spark.createDataFrame([(1, "1,5"), (None, None)], "a int, b string").write.option("header", True).option("escape", '"').option(
         "sep", ";").option("nullValue", "null").csv(out)
     got = S.read_csv_nulls(spark, out)
     assert got.dtypes == [("a", "int"), ("b", "string")] and sorted(map(tuple, got.collect()), key=str) == [(1, "1,5"), (None, None)]
@@ -90,8 +90,8 @@ def test_cp1252(spark, scratch):
 
 
 def test_globs(spark, table, scratch):
-    table.filter("id <= 2").write.option("header", True).csv(f"{scratch}/g/2006")
-    table.filter("id > 2").write.option("header", True).csv(f"{scratch}/g/2015")
+    table.filter("id <= 2").write.option("header", True).option("escape", '"').csv(f"{scratch}/g/2006")
+    table.filter("id > 2").write.option("header", True).option("escape", '"').csv(f"{scratch}/g/2015")
     got = S.read_csv_globs(spark, [f"{scratch}/g/2006/*.csv", f"{scratch}/g/2015/*.csv"], SCHEMA, date_format="yyyy-MM-dd")
     assert got.count() == 4
 
@@ -153,6 +153,18 @@ def test_purchases_csv_widens_timestamp(spark, scratch):
 
     rows = spark.createDataFrame([("A", "B", "CA", 1, 2, 1_600_000_000)],
                                  "firstName string, lastName string, state string, quantity int, revenue int, timestamp long")
-    rows.write.option("header", True).csv(f"{scratch}/p")
+    rows.write.option("header", True).option("escape", '"').csv(f"{scratch}/p")
     got = read_purchases_csv(spark, f"{scratch}/p")
     assert got.dtypes == rows.dtypes and same(got, rows)
+
+
+def test_quotes_inside_quoted_fields(spark, tmp_path):
+    """A field in quotes may hold separators, and quotes written twice."""
+    (tmp_path / "q.csv").write_text('i,n,m\n1,"say ""hi"", ok",7\n')
+    for df in (S.read_csv(spark, str(tmp_path)), S.read_csv_inferred(spark, str(tmp_path)), S.read_csv_typed(spark, str(tmp_path), "i string, n string, m string")):
+        assert [tuple(map(str, r)) for r in df.collect()] == [("1", 'say "hi", ok', "7")]
+
+
+def test_xml_keeps_blanks(spark, tmp_path):
+    (tmp_path / "a.xml").write_text("<rows><row><t> lead </t></row></rows>")
+    assert S.read_xml(spark, str(tmp_path), schema="t string").first().t == " lead "

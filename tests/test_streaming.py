@@ -6,7 +6,7 @@ import tempfile
 import time
 
 import pytest
-from conftest import rows_of, same_rows
+from tablerows import rows_of, same_rows
 
 from tableworks.plans import purchases as P
 from tableworks.streaming import purchases as SP

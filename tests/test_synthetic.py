@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import rows_of, same_rows
+from tablerows import rows_of, same_rows
 
 from tableworks.plans.ratings import top_rated_breakdown
 from tableworks.sources.synthetic import LANGUAGES, from_values, generate_books
