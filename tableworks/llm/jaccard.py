@@ -234,7 +234,7 @@ def _filter_pairs(percent: int):
                 if len(near) == 1:
                     near[0].append((node, own))
                 else:
-                    clusters.append([(node, own), *(x for c in near for x in c)])
+                    clusters.append(sorted([(node, own), *(x for c in near for x in c)]))
             if len(a) > 10_000:
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
                 a, b = [], []
@@ -243,11 +243,11 @@ def _filter_pairs(percent: int):
     return link
 
 
-def in_blocks(rows: DataFrame, key: str, own: Column, blocks: Column) -> DataFrame:
-    """Every row once for each pair of blocks (``i``, ``j``) of its key that its own block is in."""
+def in_blocks(rows: DataFrame, key: str, item: str, own: Column, blocks: Column) -> DataFrame:
+    """Every row once for each pair of blocks (``i``, ``j``) of its key that its own block is in, sorted by ``item`` so that all blocks name the same first one."""
     both = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     placed = both.withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")}).drop("own", "other")
-    return placed.repartition(key, "i", "j").sortWithinPartitions(key, "i", "j")
+    return placed.repartition(key, "i", "j").sortWithinPartitions(key, "i", "j", item)
 
 
 def prefix_links(groups: DataFrame, percent: int) -> DataFrame:
@@ -257,7 +257,7 @@ def prefix_links(groups: DataFrame, percent: int) -> DataFrame:
     shared = durable(ordered.mapInArrow(_shared_members, "member long, node long"))
     lists = shared.groupBy("member").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("blocks"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
     rows = shared.join(lists, "member").join(groups.select("node", "size", "bitmap"), "node")
-    placed = in_blocks(rows, "member", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"), F.col("blocks"))
+    placed = in_blocks(rows, "member", "node", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"), F.col("blocks"))
     return placed.select("member", "i", "j", "node", "size", "bitmap").mapInArrow(_filter_pairs(percent), "a long, b long")
 
 
@@ -315,7 +315,7 @@ def _verified(rows: DataFrame, sets: DataFrame, words: int, percent: int) -> Dat
 
     texts = rows.select(F.sha2("text", 256).alias("text_sha256"), "text").join(sets, "text_sha256").dropDuplicates(["text_sha256", "set_id"])
     built = texts.select("cluster", "set_id", "blocks", F.arrow_udf(build, "binary")("text").alias("members"))
-    placed = in_blocks(built, "cluster", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"), F.col("blocks"))
+    placed = in_blocks(built, "cluster", "set_id", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"), F.col("blocks"))
     return placed.select("cluster", "i", "j", "set_id", "members").mapInArrow(_compare(percent), "a binary, b binary")
 
 
