@@ -8,7 +8,7 @@ or ``2018``), which fixes how the date is written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -143,6 +143,26 @@ def absentee_ranking(attendance: DataFrame, min_enrolled: float = 10) -> DataFra
     return ranked.select("schoolId", "avg_enrolled", "avg_absent", "absent_pct", "rank_low", "rank_high")
 
 
+def absence_watch(attendance: DataFrame) -> DataFrame:
+    """Per school and day, the share absent over the last 28 calendar days and over the 28 before.
+
+    Rows without a date or without either count are left out.  A share is null
+    where nobody was enrolled in its days.  A school has one row a day before
+    the windows, however many rows it reports.
+    """
+    days = (
+        attendance.filter("date is not null and enrolled is not null and absent is not null")
+        .groupBy("schoolId", "date")
+        .agg(F.sum("enrolled").alias("enrolled"), F.sum("absent").alias("absent"))
+    )
+
+    def share(first: int, last: int):
+        window = Window.partitionBy("schoolId").orderBy(F.unix_date("date")).rangeBetween(first, last)
+        return F.try_divide(F.sum("absent").over(window), F.sum("enrolled").over(window))
+
+    return days.select("schoolId", "date", share(-27, 0).alias("absence_rate"), share(-55, -28).alias("previous_rate"))
+
+
 def enrollment_quantiles(attendance: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per school year, approximate median and 90th percentile of daily enrolment.
 
@@ -275,10 +295,26 @@ def approx_enrollment_quantiles_job(spark, folder: str) -> DataFrame:
 
 def attendance_partition_profile_job(spark, folder: str) -> DataFrame:
     """Rows per partition of the attendance table as read."""
-    from tableworks.sources.files import read_table
-
     return partition_profile(read_table(spark, folder, "attendance"))
 
+
+def absence_watch_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Recent and earlier absence per school and day."""
+    return absence_watch(load_attendance_job(spark, folder))
+
+
+ABSENCE_WATCH_DUCKDB = f"""
+WITH d AS (
+  SELECT schoolId, date, sum(enrolled) AS e, sum(absent) AS a FROM ({LOAD_ATTENDANCE_DUCKDB})
+  WHERE date IS NOT NULL AND enrolled IS NOT NULL AND absent IS NOT NULL GROUP BY ALL)
+SELECT schoolId, date, sum(a) OVER recent / nullif(sum(e) OVER recent, 0) AS absence_rate,
+       sum(a) OVER earlier / nullif(sum(e) OVER earlier, 0) AS previous_rate
+FROM d
+WINDOW recent AS (PARTITION BY schoolId ORDER BY date RANGE BETWEEN INTERVAL 27 DAYS PRECEDING AND CURRENT ROW),
+       earlier AS (PARTITION BY schoolId ORDER BY date
+                   RANGE BETWEEN INTERVAL 55 DAYS PRECEDING AND INTERVAL 28 DAYS PRECEDING)
+"""
+
 PEAK_SCHOOL_YEAR_DUCKDB = f"""
 SELECT schoolYear, enrolled FROM ({ENROLLMENT_TREND_DUCKDB})
 WHERE enrolled IS NOT NULL ORDER BY enrolled DESC, schoolYear ASC NULLS LAST LIMIT 1

@@ -8,7 +8,7 @@ aggregate with map-side combine.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableworks.functions.columns import fill_null, parse_decimal_comma, ratio, truncated_rate
@@ -55,14 +55,44 @@ def state_economy(cities: DataFrame, reuse_mode: str | None = None) -> DataFrame
     return reuse(out, reuse_mode)
 
 
-def state_rankings(cities: DataFrame, reuse_mode: str | None = None) -> DataFrame:
+def state_rankings_by_year(city_years: DataFrame) -> DataFrame:
+    """Rank the states of each year as ``state_rankings`` does, from city rows that carry a ``YEAR``.
+
+    Only totals, one row per state and year, reach the windows.
+    """
+    totals = city_years.groupBy("YEAR", "STATE").agg(
+        F.sum("POP_GDP").cast("bigint").alias("population"),
+        F.sum(fill_null("WAL_MART", 0)).cast("bigint").alias("stores"),
+        F.sum("POST_OFFICES").cast("bigint").alias("offices"),
+        F.sum(parse_decimal_comma("AREA")).alias("area"),
+    )
+    states = totals.select(
+        "YEAR",
+        "STATE",
+        "population",
+        truncated_rate("stores", "population", 1_000_000).alias("walmart_1m_inh"),
+        truncated_rate("offices", "population", 1_000_000).alias("post_office_1m_inh"),
+        truncated_rate("offices", "area", 100_000).alias("post_office_100k_km2"),
+    )
+    ranks = {
+        "rank_pop": "population",
+        "rank_walmart": "walmart_1m_inh",
+        "rank_post_pop": "post_office_1m_inh",
+        "rank_post_area": "post_office_100k_km2",
+    }
+    return states.withColumns(
+        {name: F.rank().over(Window.partitionBy("YEAR").orderBy(F.desc_nulls_last(value))) for name, value in ranks.items()}
+    )
+
+
+def state_rankings(states: DataFrame) -> DataFrame:
     """Rank states by population and by three service rates, all descending.
 
-    Rates are truncated to two decimals: Walmart stores and post offices per
-    million people, post offices per 100,000 km².  Rank 1 is the largest;
-    ties share a rank; nulls rank last.
+    ``states`` comes from ``state_economy``.  Rates are truncated to two
+    decimals: Walmart stores and post offices per million people, post offices
+    per 100,000 km².  Rank 1 is the largest; ties share a rank; nulls rank last.
     """
-    states = state_economy(cities, reuse_mode).select(
+    states = states.select(
         "STATE",
         "pop_2016",
         truncated_rate("wal_mart_ct", "pop_2016", 1_000_000).alias("walmart_1m_inh"),
@@ -91,10 +121,34 @@ def state_economy_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def state_rankings_job(spark: SparkSession, folder: str) -> DataFrame:
     """State rankings of ``<folder>/cities.parquet``."""
-    return state_rankings(_cities(spark, folder))
+    return state_rankings(state_economy(_cities(spark, folder)))
+
+
+def state_rankings_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
+    """State rankings within each year of ``<folder>/city_years.parquet``."""
+    return state_rankings_by_year(read_table(spark, folder, "city_years"))
+
 
+# Reference SQL (DuckDB) over the tables cities and city_years, for tests.
+STATE_RANKINGS_BY_YEAR_DUCKDB = """
+WITH t AS (
+  SELECT YEAR, STATE, CAST(sum(POP_GDP) AS BIGINT) AS population, sum(coalesce(WAL_MART, 0)) AS stores,
+         sum(POST_OFFICES) AS offices, sum(TRY_CAST(replace(AREA, ',', '.') AS DOUBLE)) AS area
+  FROM city_years GROUP BY ALL),
+r AS (
+  SELECT YEAR, STATE, population,
+         trunc(stores / nullif(population, 0) * 100000000) / 100 AS walmart_1m_inh,
+         trunc(offices / nullif(population, 0) * 100000000) / 100 AS post_office_1m_inh,
+         trunc(offices / nullif(area, 0) * 10000000) / 100 AS post_office_100k_km2
+  FROM t)
+SELECT *,
+  CAST(rank() OVER (PARTITION BY YEAR ORDER BY population DESC NULLS LAST) AS INTEGER) AS rank_pop,
+  CAST(rank() OVER (PARTITION BY YEAR ORDER BY walmart_1m_inh DESC NULLS LAST) AS INTEGER) AS rank_walmart,
+  CAST(rank() OVER (PARTITION BY YEAR ORDER BY post_office_1m_inh DESC NULLS LAST) AS INTEGER) AS rank_post_pop,
+  CAST(rank() OVER (PARTITION BY YEAR ORDER BY post_office_100k_km2 DESC NULLS LAST) AS INTEGER) AS rank_post_area
+FROM r
+"""
 
-# Reference SQL (DuckDB) over a table named cities, for tests.
 STATE_ECONOMY_DUCKDB = """
 SELECT STATE,
        arg_min(CITY, (CASE WHEN CAPITAL IS NULL THEN 1 ELSE 0 END, -CAPITAL, CITY)) AS capital,

@@ -7,7 +7,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = (
-    "purchases attendance cities books authors venue_hours venues_flat venues_nested "
+    "purchases attendance cities city_years books authors venue_hours venues_flat venues_nested "
     "rated_books campuses census zip_county population part supplier nation region"
 ).split()
 

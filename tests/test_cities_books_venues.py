@@ -30,10 +30,10 @@ def test_state_rankings(spark, folder):
 
 def test_reuse_modes_agree(spark, sf001):
     cities = read_table(spark, sf001, "cities")
-    base = rows_of(CI.state_rankings(cities))
+    base = rows_of(CI.state_rankings(CI.state_economy(cities)))
     totals = rows_of(CI.state_economy(cities))
     for mode in ("cache", "checkpoint", "lazy"):
-        assert same_rows(rows_of(CI.state_rankings(cities, mode)), base)
+        assert same_rows(rows_of(CI.state_rankings(CI.state_economy(cities, mode))), base)
         assert same_rows(rows_of(CI.state_economy(cities, mode)), totals)
 
 
@@ -194,3 +194,10 @@ def test_open_minutes_edges(spark):
     df = spark.createDataFrame([(i, h) for i, (h, _) in enumerate(cases)], "i int, h string")
     got = [r.m for r in df.select("i", open_minutes("h").alias("m")).orderBy("i").collect()]
     assert got == [m for _, m in cases]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_state_rankings_by_year(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    got = CI.state_rankings_by_year(read_table(spark, path, "city_years"))
+    assert same_rows(rows_of(got), duck(path, CI.STATE_RANKINGS_BY_YEAR_DUCKDB))
