@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COLUMN = "batch_id"
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _trigger(writer, trigger: str | None):
@@ -36,20 +37,24 @@ def _trigger(writer, trigger: str | None):
 def start_query(spark: SparkSession, writer, state_partitions: int | None = None, path: str | None = None) -> StreamingQuery:
     """Start ``writer``; a new checkpoint gets ``state_partitions`` state-store partitions.
 
-    A streaming query copies the session's settings when it starts and a
-    checkpoint keeps its partition count for every restart, so the setting is
-    applied only around ``start`` and the session is left as it was.  Size it
-    to the state (distinct keys), not to the session's batch-job default.
+    State lives in RocksDB, on the executors' disks, so it may outgrow their
+    memory.  A streaming query copies the session's settings when it starts and
+    a checkpoint keeps its store and partition count for every restart, so both
+    are set only around ``start`` and the session is left as it was.  Size the
+    partitions to the state (distinct keys), not to the session's batch-job
+    default.
     """
-    if state_partitions is None:
-        return writer.start(path) if path else writer.start()
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(int(state_partitions)))
+    settings = {"spark.sql.streaming.stateStore.providerClass": STATE_STORE}
+    if state_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(int(state_partitions))
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         return writer.start(path) if path else writer.start()
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def append_files(
