@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableworks.plans import attendance, books, census, cities, loadcheck, population, purchases, venues
+from tableworks.plans import attendance, books, census, cities, customers, loadcheck, population, purchases, venues
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -31,6 +31,9 @@ BATCH_JOBS: dict[str, Job] = {
     "school_year_statistics": attendance.school_year_statistics_job,
     "enrollment_trend": attendance.enrollment_trend_job,
     "attendance_rate": attendance.attendance_rate_job,
+    "absence_watch": attendance.absence_watch_job,
+    "customer_retention": customers.customer_retention_job,
+    "unified_customers": customers.unified_customers_job,
     "absentee_ranking": attendance.absentee_ranking_job,
     "approx_enrollment_quantiles": attendance.approx_enrollment_quantiles_job,
     "attendance_partition_profile": attendance.attendance_partition_profile_job,
@@ -46,6 +49,7 @@ BATCH_JOBS: dict[str, Job] = {
     "institutions_per_county": census.institutions_per_county_job,
     "state_economy": cities.state_economy_job,
     "state_rankings": cities.state_rankings_job,
+    "state_rankings_by_year": cities.state_rankings_by_year_job,
     "typed_book_catalog": books.typed_book_catalog_job,
     "book_sample": books.book_sample_job,
     "books_preview": books.books_preview_job,

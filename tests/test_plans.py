@@ -55,7 +55,7 @@ def test_scan_pruned_and_filtered(spark, sf001):
 def test_python_only_where_named(spark, sf001):
     assert "Python" in executed(purchases.loyalty_points_by_name_job(spark, sf001)) or "Pandas" in executed(
         purchases.loyalty_points_by_name_job(spark, sf001))
-    assert "MapInPandas" in executed(books.map_records_job(spark, sf001))
+    assert "MapInArrow" in executed(books.map_records_job(spark, sf001))
 
 
 def test_probe_times_do_not_join(spark, sf001):
