@@ -171,12 +171,6 @@ def seconds_of_day(ts: ColumnOrName) -> Column:
     return F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
 
 
-def week_clock(ts: ColumnOrName) -> Column:
-    """Day of week (Monday is 0) and whole seconds since midnight."""
-    t = _col(ts)
-    return F.struct(F.weekday(t).alias("weekday"), seconds_of_day(t).alias("seconds"))
-
-
 def shorten(c: ColumnOrName, width: int = 20) -> Column:
     """Cut text longer than ``width`` characters to ``width - 3`` characters and ``...``."""
     col = _col(c)

@@ -1,4 +1,4 @@
-"""Joins and unions."""
+"""Unions, and rows paired with short lists or repeated."""
 
 from __future__ import annotations
 
@@ -9,37 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def join_inner(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
-    """Inner equi-join on differently named keys; one row per match."""
-    return left.join(right, left[left_key] == right[right_key], "inner")
-
-
-def join_left(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
-    """Left outer equi-join on differently named keys."""
-    return left.join(right, left[left_key] == right[right_key], "left")
-
-
-def join_resolved(
-    left: DataFrame,
-    right: DataFrame,
-    cond,
-    how: str,
-    drop_left: Sequence[str] = (),
-    drop_right: Sequence[str] = (),
-) -> DataFrame:
-    """Join and keep one copy of same-named columns.
-
-    Both sides are aliased ``l`` and ``r``; ``cond`` is a function of the two
-    aliased frames.  Columns in ``drop_left`` / ``drop_right`` are removed from
-    that side.
-    """
-    lt, rt = left.alias("l"), right.alias("r")
-    joined = lt.join(rt, cond(lt, rt), how)
-    keep = [F.col(f"l.`{c}`") for c in left.columns if c not in drop_left]
-    keep += [F.col(f"r.`{c}`") for c in right.columns if c not in drop_right]
-    return joined.select(*keep)
-
-
 def union_all(dfs: Sequence[DataFrame]) -> DataFrame:
     """Positional union that keeps duplicates."""
     return reduce(lambda a, b: a.union(b), dfs)

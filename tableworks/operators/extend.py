@@ -1,4 +1,4 @@
-"""User code: named functions, named aggregates and per-row mappers.
+"""User code: named aggregates and per-row mappers.
 
 These are the slow path.  Prefer the native helpers in
 ``tableworks.functions``; reach for these only when logic has no built-in
@@ -18,26 +18,6 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 
-def register_scalar(spark: SparkSession, name: str, fn, return_type: T.DataType | str | None = None):
-    """Register ``fn`` under ``name`` for SQL text and ``F.call_function``.
-
-    ``fn`` may already be a user-defined function (for example a
-    ``pandas_udf`` or ``arrow_udf``); a plain Python function is wrapped as a
-    vectorised Arrow UDF over pandas Series.
-    """
-    if return_type is not None and not hasattr(fn, "evalType"):
-        fn = F.pandas_udf(fn, returnType=return_type)
-    return spark.udf.register(name, fn)
-
-
-def register_sql_function(spark: SparkSession, ddl: str) -> None:
-    """Register a SQL-bodied function (``CREATE TEMPORARY FUNCTION ... RETURN ...``).
-
-    SQL functions are inlined into the plan, so they stay native and fast.
-    """
-    spark.sql(ddl)
-
-
 def capped_sum_arrow(cap: int = 3):
     """A vectorised aggregate: the sum of ``least(value, cap)`` per row, 0 when no value is present."""
 

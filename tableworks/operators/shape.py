@@ -1,8 +1,8 @@
-"""Projections, filters, sorts and top-k."""
+"""Filters, samples, top-k and previews."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,40 +16,6 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def derive_columns(df: DataFrame, exprs: Mapping[str, Column | str | object]) -> DataFrame:
-    """Add or replace columns: a Column, SQL text (``"expr:..."``) or a literal value."""
-    cols = {}
-    for name, e in exprs.items():
-        if isinstance(e, Column):
-            cols[name] = e
-        elif isinstance(e, str) and e.startswith("expr:"):
-            cols[name] = F.expr(e[len("expr:"):])
-        else:
-            cols[name] = F.lit(e)
-    return df.withColumns(cols)
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Bulk rename; names may hold dots and spaces."""
-    return df.withColumnsRenamed(dict(mapping))
-
-
-def drop_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Drop columns; unknown or repeated names are ignored."""
-    return df.drop(*dict.fromkeys(names))
-
-
-def flatten_fields(df: DataFrame, struct: str, mapping: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
-    """Lift struct fields to top-level columns (``{field: new_name}``) and drop the struct."""
-    lifted = [F.col(quote(struct)).getField(f).alias(n) for f, n in mapping.items()]
-    return df.select(*[F.col(quote(k)) for k in keep], *lifted)
-
-
-def filter_rows(df: DataFrame, condition: Column | str) -> DataFrame:
-    """Keep rows where the SQL text or Column predicate is true."""
-    return df.filter(condition)
-
-
 def exclude_values(df: DataFrame, column: str, values: Iterable[object]) -> DataFrame:
     """Remove rows whose key is null or exactly one of ``values``; the source is unchanged."""
     c = F.col(quote(column))
@@ -68,25 +34,6 @@ def sample_rows(df: DataFrame, fraction: float, seed: int, key: str | None = Non
     return df.filter(unit_hash(F.col(quote(key)), seed) < F.lit(float(fraction)))
 
 
-def conform_schema(
-    df: DataFrame, schema: T.StructType, converters: Mapping[str, Column] | None = None
-) -> DataFrame:
-    """Type loose rows in one projection: a converter column or a ``try_cast`` per field."""
-    converters = converters or {}
-    cols = []
-    for field in schema.fields:
-        if field.name in converters:
-            cols.append(converters[field.name].cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.col(quote(field.name)).try_cast(field.dataType).alias(field.name))
-    return df.select(*cols)
-
-
-def sort_rows(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Total sort; Spark range-partitions the rows, so no single task sorts everything."""
-    return df.orderBy(*order)
-
-
 def top_k(df: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows in ``order``.
 

@@ -25,16 +25,6 @@ RAW_ATTENDANCE_SCHEMA = T.StructType(
 )
 
 
-def attendance_stream(
-    spark: SparkSession, landing: str, files_per_trigger: int | None = None, fmt: str = "parquet"
-) -> DataFrame:
-    """Raw attendance rows read continuously from files landing in ``landing``."""
-    reader = spark.readStream.schema(RAW_ATTENDANCE_SCHEMA).format(fmt)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.load(landing)
-
-
 def layout_csv_stream(
     spark: SparkSession, layout_folders: dict[str, str], files_per_trigger: int | None = None
 ) -> DataFrame:

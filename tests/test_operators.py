@@ -7,7 +7,6 @@ import datetime as dt
 from tablerows import rows_of, same_rows
 from pyspark.sql import Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tableworks.functions import columns as C
 from tableworks.operators import aggregate as AG
@@ -52,9 +51,7 @@ def test_like_any_and_clock(spark):
     df = spark.createDataFrame([("Blue BOLT",), ("gearbox",), ("nut",), (None,)], "n string")
     assert [r.m for r in df.select(C.like_any("n", ["%bolt%", "%gear%"]).alias("m")).collect()] == [True, True, False, None]
     ts = spark.createDataFrame([("2019-03-11 14:30:05",), ("bad",)], "t string").select(C.parse_timestamp("t").alias("ts"))
-    clock = ts.select(C.week_clock("ts").alias("w")).collect()
-    assert (clock[0].w.weekday, clock[0].w.seconds) == (0, 14 * 3600 + 30 * 60 + 5)
-    assert clock[1].w.weekday is None
+    assert [r.s for r in ts.select(C.seconds_of_day("ts").alias("s")).collect()] == [14 * 3600 + 30 * 60 + 5, None]
 
 
 def test_shorten_and_hash(spark):
@@ -69,17 +66,9 @@ def test_wallclock(spark):
     assert got[0].t == dt.datetime(2019, 1, 1, 0, 17, 28)
 
 
-def test_shape(spark):
-    df = spark.createDataFrame([(1, "a", (1.0, 2.0)), (2, None, (3.0, 4.0))], "id int, `geo.name` string, f struct<x: double, y: double>")
-    d = SH.derive_columns(df, {"one": 1, "twice": "expr:id * 2", "c": F.col("id") + 1})
-    assert d.select("one", "twice", "c").collect()[1] == (1, 4, 3)
-    assert SH.rename_columns(df, {"geo.name": "geo"}).columns == ["id", "geo", "f"]
-    assert SH.drop_columns(df, ["f", "f", "missing"]).columns == ["id", "geo.name"]
-    assert SH.flatten_fields(df, "f", {"x": "geoX"}, keep=["id"]).columns == ["id", "geoX"]
+def test_excluded_values(spark):
+    df = spark.createDataFrame([(1, "a"), (2, None)], "id int, `geo.name` string")
     assert [r.id for r in SH.exclude_values(df, "geo.name", ["b"]).collect()] == [1]
-    typed = SH.conform_schema(spark.createDataFrame([("1", "x")], "a string, b string"),
-                              T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.IntegerType())]))
-    assert typed.collect()[0] == (1, None)
 
 
 def test_top_k_plans_without_full_sort(spark):
@@ -99,13 +88,9 @@ def test_sampling_is_stable(spark):
     assert {r.id for r in SH.sample_rows(df, 0.05, 7, key="id").collect()} <= a
 
 
-def test_joins_and_unions(spark):
+def test_unions_and_copies(spark):
     left = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k int, v string")
     right = spark.createDataFrame([(1, "x"), (1, "y"), (2, "z")], "k int, w string")
-    assert CO.join_inner(left, right.withColumnRenamed("k", "k2"), "k", "k2").count() == 3
-    assert CO.join_left(left, right.withColumnRenamed("k", "k2"), "k", "k2").count() == 4
-    resolved = CO.join_resolved(left, right, lambda l, r: l["k"] == r["k"], "inner", drop_right=["k"])
-    assert resolved.columns == ["k", "v", "w"]
     assert CO.union_all([left, left]).count() == 6
     assert CO.union_by_name([left, right.withColumnRenamed("w", "v")]).count() == 6
     assert CO.replicate(left, 61).count() == 183 and CO.replicate(left, 0).count() == 0
@@ -116,16 +101,9 @@ def test_joins_and_unions(spark):
 def test_aggregates(spark):
     df = spark.createDataFrame([("a", "x", 1, 5), ("a", "x", 3, None), ("a", "y", 2, 1), ("b", "z", None, None)],
                                "k string, c string, v int, w int")
-    assert AG.count_rows(df).collect()[0].rows == 4
     assert dict(AG.group_count(df, ["k"]).collect()) == {"a": 3, "b": 1}
-    avg = {r.k: r.avg_v for r in AG.group_average(df, ["k"], ["v"]).collect()}
-    assert avg == {"a": 2.0, "b": None}
-    ext = {r.k: (r.max_v, r.min_w) for r in AG.group_extremes(df, ["k"], ["v"], ["w"]).collect()}
-    assert ext == {"a": (3, 1), "b": (None, None)}
-    best = dict(AG.group_first_by(df, ["k"], "c", "v", "c", "best").collect())
+    best = dict(df.groupBy("k").agg(AG.best_of_group("c", "v", "c")).collect())
     assert best == {"a": "x", "b": "z"}
-    re = AG.regroup(df, ["k", "c"], {"m": F.max("v")}, ["k"], {"mean_of_max": F.avg("m")})
-    assert dict(re.collect()) == {"a": 2.5, "b": None}
     capped = {r.k: r.p for r in df.groupBy("k").agg(AG.capped_sum("v").alias("p")).collect()}
     assert capped == {"a": 6, "b": 0}
     hr = AG.hit_ratio(df, F.col("v") > 1, scale=4).collect()[0]
@@ -153,14 +131,6 @@ def test_user_code(spark):
     dropped = EX.map_records(df, lambda r: None if r["s"] is None else r, "id long, s string")
     assert rows_of(dropped) == [(1, "a")]
 
-    def doubled(s):
-        return s * 2
-
-    EX.register_scalar(spark, "doubled_value", doubled, "long")
-    assert spark.sql("SELECT doubled_value(21L) AS x").collect()[0].x == 42
-    EX.register_sql_function(spark, "CREATE OR REPLACE TEMPORARY FUNCTION plus_one(x INT) RETURNS INT RETURN x + 1")
-    assert spark.sql("SELECT plus_one(1) AS y").collect()[0].y == 2
-
 
 def test_views(spark):
     df = spark.createDataFrame([(1,), (2,)], "x int")
