@@ -1,4 +1,4 @@
-"""Personal numbers, dates and addresses replaced by pseudonyms of the same format.
+"""Personal numbers, dates, addresses and credentials replaced by pseudonyms of the same format.
 
 Every value found is checked (card numbers by their check digit, dates by the
 calendar, network addresses by their range) and then moved by a keyed
@@ -25,7 +25,12 @@ ADDRESS = r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
 PHONE = r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}(?![0-9])"
 DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])"
 CARD = r"[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
-ANY = rf"(?<![\p{{L}}0-9._%+-])(?:{EMAIL}|{ADDRESS}|{PHONE}|{DATE}|{CARD})"
+# Social security numbers, without those that are never given out.
+SECURITY = r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])"
+# A quoted value that is assigned to a name such as api_key or token, with its first quote.
+CREDENTIAL = r"""(?=["'])(?<=(?i:token|secret|password|passwd|api.?key|access.?key|private.?key)["']?\s{0,3}[=:]\s{0,3})["'][^\s"']{8,500}(?=["'])"""
+ANY = rf"(?<![\p{{L}}0-9._%+-])(?:{CREDENTIAL}|{EMAIL}|{ADDRESS}|{PHONE}|{DATE}|{SECURITY}|{CARD})"
+SEARCHED = r"""[0-9@]|[=:]\s{0,3}["']"""
 
 # Dates move within their own span of 100 years, which has 75 * 487 days.
 _CENTURY = (75, 487)
@@ -57,8 +62,8 @@ def permute_number(value: Column, low: int, high: int, key: str) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step, lambda half: half["x"] + half["y"] * low)
 
 
-def permute_characters(value: Column, key: str) -> Column:
-    """Move each digit to a digit and each letter a-z or A-Z to one of its case; all other characters stay."""
+def permute_characters(value: Column, key: str, letters: int = 26) -> Column:
+    """Move each digit to a digit and each of the first ``letters`` letters to one of its case; all other characters stay."""
     middle = F.floor(F.length(value) / 2).cast("int")
     start = F.struct(F.substr(value, F.lit(1), middle).alias("a"), F.substr(value, middle + 1).alias("b"))
 
@@ -66,7 +71,8 @@ def permute_characters(value: Column, key: str) -> Column:
         def move(c: Column, i: Column) -> Column:
             by = _number(digest, (i % 16) * 4 + 1, 4)
             within = lambda first, n: F.char(F.lit(ord(first)) + (F.ascii(c) - ord(first) + by) % n)
-            return F.when(c.between("0", "9"), within("0", 10)).when(c.between("a", "z"), within("a", 26)).when(c.between("A", "Z"), within("A", 26)).otherwise(c)
+            lower, upper = c.between("a", chr(96 + letters)), c.between("A", chr(64 + letters))
+            return F.when(c.between("0", "9"), within("0", 10)).when(lower, within("a", letters)).when(upper, within("A", letters)).otherwise(c)
 
         return F.array_join(F.transform(F.split(text, ""), move), "")
 
@@ -103,21 +109,45 @@ def _address(value: Column, key: str) -> Column:
     return F.when(F.forall(parts, lambda p: p < 256), moved)
 
 
+def _security(value: Column, key: str) -> Column:
+    area, group, serial = (F.split_part(value, F.lit("-"), F.lit(k)).cast("long") for k in (1, 2, 3))
+    # 898 areas, 99 groups and 9999 serial numbers, each counted from 0.
+    number = ((area - 1 - (area > 666).cast("long")) * 99 + group - 1) * 9999 + serial - 1
+
+    def written(n: Column) -> Column:
+        place = F.floor(n / (99 * 9999))
+        return F.format_string("%03d-%02d-%04d", place + 1 + (place >= 665).cast("long"), F.floor(n / 9999) % 99 + 1, n % 9999 + 1)
+
+    return F.transform(F.array(permute_number(number, 898 * 99, 9999, key)), written)[0]
+
+
+def _credential(value: Column, key: str) -> Column:
+    own = F.substr(value, F.lit(2))
+    moved = F.when(own.rlike("^[0-9A-Fa-f]+$"), permute_characters(own, key, letters=6)).otherwise(permute_characters(own, key))
+    return F.concat(F.left(value, F.lit(1)), moved)
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """Pseudonym of one value as ``ANY`` finds it; null if the value isn't valid in its format."""
     local, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
     prefix = F.regexp_extract(value, r"^\+[0-9]{1,3}(?![0-9])|^\+[0-9]", 0)
     return (
-        F.when(value.contains("@"), F.concat(permute_characters(local, key), F.lit("@"), domain))
+        F.when(value.rlike("""^["']"""), _credential(value, key))
+        .when(value.contains("@"), F.concat(permute_characters(local, key), F.lit("@"), domain))
         .when(value.startswith("+"), F.concat(prefix, permute_characters(F.substr(value, F.length(prefix) + 1), key)))
         .when(value.rlike(rf"^{ADDRESS}$"), _address(value, key))
         .when(value.rlike(rf"^{DATE}$"), _date(value, key))
+        .when(value.rlike(rf"^{SECURITY}$"), _security(value, key))
         .otherwise(_card(value, key))
     )
 
 
 def with_pseudonyms(docs: DataFrame, key: str, text_column: str = "text", count_column: str | None = None) -> DataFrame:
-    """``docs`` with pseudonyms in place of the valid e-mail and network addresses, phone and card numbers and dates of its texts.
+    """``docs`` with pseudonyms in place of the personal values of its texts.
+
+    These are valid e-mail and network addresses, phone, card and social
+    security numbers, dates, and quoted credentials that are assigned to a
+    name such as ``token``.  A credential in hexadecimal digits stays so.
 
     What isn't valid stays as it is, as do null texts.  ``count_column`` names a
     column that gets the number of values replaced.  An e-mail address keeps
@@ -126,8 +156,8 @@ def with_pseudonyms(docs: DataFrame, key: str, text_column: str = "text", count_
     """
     text = F.col(f"`{text_column}`")
     found, new = "__found", "__new"
-    # Texts without a digit or @ aren't searched.
-    values = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).otherwise(F.when(text.isNotNull(), F.array().cast("array<string>")))
+    # Texts without a digit, @ or quoted assignment hold no such value.
+    values = F.when(text.rlike(SEARCHED), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).otherwise(F.when(text.isNotNull(), F.array().cast("array<string>")))
     marked = docs.withColumn(found, values).withColumn(new, F.transform(found, lambda v: pseudonym(v, key)))
     # split gives the text between the values, one part more than there are values.
     filled = F.zip_with(F.zip_with(found, new, lambda old, own: F.coalesce(own, old)), F.split(text, ANY, -1), lambda value, between: F.concat(between, F.coalesce(value, F.lit(""))))

@@ -33,6 +33,24 @@ def test_formats(spark):
     assert texts(spark, values[0], key="other")[0][0] != new[0]
 
 
+def test_security_numbers(spark):
+    values = ["001-01-0001", "665-99-9999", "667-01-0001", "899-99-9999", "123-45-6789"]
+    found = [t for t, _ in texts(spark, *values)]
+    assert len(set(found)) == 5 and not set(found) & set(values)
+    assert all(re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", t) for t in found)
+    invalid = ["000-12-3456", "666-12-3456", "912-12-3456", "123-00-3456", "123-45-0000", "123-45-6789-1"]
+    assert texts(spark, *invalid) == [(v, 0) for v in invalid]
+
+
+def test_credentials(spark):
+    found = texts(spark, 'token = "0f3bc9a81d7e4402"', "API_KEY: '0f3bc9a81d7e4402' and more", 'password="p@ss+Word"', 'secret="4111111111111112"', 'title = "0f3bc9a81d7e4402"', 'token = "short"')
+    assert [n for _, n in found] == [1, 1, 1, 1, 0, 0]
+    new = re.fullmatch(r'token = "([0-9a-f]{16})"', found[0][0])[1]
+    assert new != "0f3bc9a81d7e4402" and found[1][0] == f"API_KEY: '{new}' and more"
+    assert re.fullmatch(r'password="[a-z]@[a-z]{2}\+[A-Z][a-z]{3}"', found[2][0]) and "p@ss" not in found[2][0]
+    assert re.fullmatch(r'secret="[0-9]{16}"', found[3][0]) and "4111111111111112" not in found[3][0]
+
+
 def test_invalid_values_and_odd_rows_stay(spark):
     values = ["4111111111111112", "300.1.1.1", "2021-02-30", "v1.2.3.4.5", "", None, "no digits", "12", "x" * 200_000 + " 7", "a@b"]
     assert texts(spark, *values) == [(v, 0 if v is not None else n) for v, (_, n) in zip(values, texts(spark, *values))]
