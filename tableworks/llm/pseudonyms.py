@@ -32,9 +32,9 @@ CREDENTIAL = r"""(?=["'])(?<=(?i:token|secret|password|passwd|api.?key|access.?k
 ANY = rf"(?<![\p{{L}}0-9._%+-])(?:{CREDENTIAL}|{EMAIL}|{ADDRESS}|{PHONE}|{DATE}|{SECURITY}|{CARD})"
 SEARCHED = r"""[0-9@]|[=:]\s{0,3}["']"""
 
-# Dates move within their own span of 100 years, which has 75 * 487 days.
-_CENTURY = (75, 487)
-_CENTURY_START = "1925-01-01"
+# Dates move within their own span of 400 years, which always has 189 * 773 days.
+_SPAN = (189, 773)
+_FIRST_DAY = "0000-01-01"
 
 
 def _digest(key: str, round_: Column, half: Column) -> Column:
@@ -94,12 +94,11 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    low, high = _CENTURY
-    start = F.to_date(F.lit(_CENTURY_START))
-    day = F.datediff(F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).cast("date"), start)
-    moved = F.date_add(start, (day - F.pmod(day, F.lit(low * high)) + permute_number(F.pmod(day, F.lit(low * high)), low, high, key)).cast("int"))
-    # Outside these years, a span of 100 years may have a day less.
-    return F.when(value.between("1925-01-01", "2024-12-31"), F.date_format(moved, "yyyy-MM-dd"))
+    low, high = _SPAN
+    start = F.lit(_FIRST_DAY).cast("date")
+    day = F.datediff(value.try_cast("date"), start)
+    within = F.pmod(day, F.lit(low * high))
+    return F.date_add(start, (day - within + permute_number(within, low, high, key)).cast("int")).cast("string")
 
 
 def _address(value: Column, key: str) -> Column:

@@ -33,6 +33,15 @@ def test_formats(spark):
     assert texts(spark, values[0], key="other")[0][0] != new[0]
 
 
+def test_dates_of_all_years(spark):
+    values = ["0000-01-01", "0001-01-01", "1899-12-31", "1924-12-31", "1925-01-01", "2024-12-31", "2025-01-01", "2400-02-29", "9999-12-31"]
+    found = texts(spark, *values)
+    assert all(n == 1 and t != v and int(t[:4]) // 400 == int(v[:4]) // 400 for v, (t, n) in zip(values, found))
+    span = spark.range(146097).selectExpr("id as doc_id", "cast(date_add(date'2000-01-01', cast(id as int)) as string) as text")
+    moved = with_pseudonyms(span, "k").agg(F.countDistinct("text"), F.min("text"), F.max("text")).first()
+    assert moved == (146097, "2000-01-01", "2399-12-31")
+
+
 def test_security_numbers(spark):
     values = ["001-01-0001", "665-99-9999", "667-01-0001", "899-99-9999", "123-45-6789"]
     found = [t for t, _ in texts(spark, *values)]
