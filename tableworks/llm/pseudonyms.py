@@ -1,7 +1,7 @@
 """Personal numbers, dates, addresses and credentials replaced by pseudonyms of the same format.
 
-Every value found is checked (card numbers by their check digit, dates by the
-calendar, network addresses by their range) and then moved by a keyed
+Every value found is checked (card and bank account numbers by their check
+digits, dates by the calendar, network addresses by their range) and then moved by a keyed
 permutation of all values of its format.  The permutation is a Feistel
 network: each round changes one half of the value by a keyed digest of the
 other.  Equal values therefore get equal pseudonyms in all documents,
@@ -27,10 +27,27 @@ DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])"
 CARD = r"[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
 # Social security numbers, without those that are never given out.
 SECURITY = r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])"
-# A quoted value that is assigned to a name such as api_key or token, with its first quote.
-CREDENTIAL = r"""(?=["'])(?<=(?i:token|secret|password|passwd|api.?key|access.?key|private.?key)["']?\s{0,3}[=:]\s{0,3})["'][^\s"']{8,500}(?=["'])"""
-ANY = rf"(?<![\p{{L}}0-9._%+-])(?:{CREDENTIAL}|{EMAIL}|{ADDRESS}|{PHONE}|{DATE}|{SECURITY}|{CARD})"
-SEARCHED = r"""[0-9@]|[=:]\s{0,3}["']"""
+# International bank account numbers: how many characters follow the check digits in each country.
+ACCOUNT_LENGTHS = {
+    11: "NO", 12: "BE", 14: "DK FI FK FO GL NL SD", 15: "MK SI", 16: "AT BA EE KZ LT LU MN XK", 17: "CH HR LI LV", 18: "BG BH CR DE GB GE IE ME RS VA",
+    19: "AE GI IL IQ OM SO TL", 20: "AD CZ ES MD PK RO SA SE SK TN VG", 21: "LY PT ST", 22: "IS TR", 23: "BI DJ FR GR IT MC MR SM",
+    24: "AL AZ BY CY DO GT HN HU LB NI PL SV", 25: "BR EG PS QA UA", 26: "JO KW MU YE", 27: "MT SC", 28: "LC", 29: "RU",
+}
+ACCOUNT = rf"(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(f'(?:{c.replace(" ", "|")})[0-9]{{2}}(?:[ -]?[A-Z0-9]){{{n}}}' for n, c in ACCOUNT_LENGTHS.items())})(?![A-Za-z0-9])"
+# Phone numbers without a country code: three, three and four digits, or a leading 0 and 8 to 14 more digits that
+# are no date, no postal code and no book number.
+TEN_DIGITS = r"(?:1[ .-])?(?:\([1-9][0-9]{2}\)[ .-]?|[1-9][0-9]{2}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
+TRUNK = r"(?<!(?i:isbn)(?:-10)?:?\s?)(?![0-9]{2}(?<dot>[.-])[0-9]{2}\k<dot>[0-9]{4}|[0-9]{5}-[0-9]{4}(?![0-9]))\(?00?[1-9](?:[ ./()-]{0,3}[0-9]){7,13}(?![0-9])"
+# A name such as api_key or token to which a value is assigned.
+NAME = r"""(?i:token|secret|password|passwd|(?:api|access|private|secret).?key)\\?["']?\s*+(?:=>|:=|[=:])\s*+"""
+# The value runs up to its closing quote.  Without quotes, words and names in code look the same, so it needs a digit
+# or sign, or has to end a line right after the equals sign.
+QUOTED = r"""(?<quote>\\?["'])(?!\S{0,7}?(?<!\\)\k<quote>)\S{8,}?(?=(?<!\\)\k<quote>)"""
+_BARE = r"""[^\s"'`,;&<>(){}\[\]\\]"""
+BARE = rf"(?!\$[A-Za-z_])(?:(?={_BARE}*[0-9!@#$%^*~])|(?<==)(?={_BARE}*\s*?(?:\n|$))){_BARE}{{8,}}+(?![(\[])"
+CREDENTIAL = rf"{NAME}(?:{QUOTED}|{BARE})"
+ANY = rf"(?:{CREDENTIAL}|(?<![\p{{L}}0-9._%+-])(?:{EMAIL}|{ADDRESS}|{PHONE}|{DATE}|{SECURITY}|{ACCOUNT}|{TEN_DIGITS}|{TRUNK}|{CARD}))"
+SEARCHED = rf"[0-9@]|{NAME}"
 
 # Dates move within their own span of 400 years, which always has 189 * 773 days.
 _SPAN = (189, 773)
@@ -93,6 +110,32 @@ def _card(value: Column, key: str) -> Column:
     return F.when(check(body) == F.right(value, F.lit(1)), F.transform(F.array(permute_characters(body, key)), lambda b: F.concat(b, check(b)))[0])
 
 
+def _account(value: Column, key: str) -> Column:
+    def check(country: Column, body: Column) -> Column:
+        # Letters count as two digits from 10 up, and the country code goes last.
+        signs = F.filter(F.split(F.concat(body, country, F.lit("00")), ""), lambda c: c.rlike("[A-Z0-9]"))
+        add = lambda rest, c: F.when(c.rlike("[0-9]"), rest * 10 + F.ascii(c) - 48).otherwise(rest * 100 + F.ascii(c) - 55) % 97
+        return F.lpad((98 - F.aggregate(signs, F.lit(0), add)).cast("string"), 2, "0")
+
+    country, body = F.left(value, F.lit(2)), F.substr(value, F.lit(5))
+    moved = F.transform(F.array(permute_characters(body, key)), lambda b: F.concat(country, check(country, b), b))[0]
+    return F.when(check(country, body) == F.substr(value, F.lit(3), F.lit(2)), moved)
+
+
+def _ten_digits(value: Column, key: str) -> Column:
+    head, tail = F.substr(value, F.lit(1), F.length(value) - 8), F.right(value, F.lit(8))
+    area = F.regexp_extract(head, "([0-9]{3})[^0-9]*$", 1).cast("long")
+    # 900 areas, as none begins with 0.
+    number = (area - 100) * 10_000_000 + F.left(tail, F.lit(3)).cast("long") * 10_000 + F.right(tail, F.lit(4)).cast("long")
+
+    def written(n: Column) -> Column:
+        area = (F.floor(n / 10_000_000) + 100).cast("string")
+        own = F.regexp_replace(head, F.lit("[0-9]{3}(?=[^0-9]*$)"), area)
+        return F.concat(own, F.format_string("%03d", F.floor(n / 10_000) % 1000), F.substr(tail, F.lit(4), F.lit(1)), F.format_string("%04d", n % 10_000))
+
+    return F.transform(F.array(permute_number(number, 90_000, 100_000, key)), written)[0]
+
+
 def _date(value: Column, key: str) -> Column:
     low, high = _SPAN
     start = F.lit(_FIRST_DAY).cast("date")
@@ -121,22 +164,27 @@ def _security(value: Column, key: str) -> Column:
 
 
 def _credential(value: Column, key: str) -> Column:
-    own = F.substr(value, F.lit(2))
+    name = F.regexp_extract(value, rf"""^{NAME}(?:\\?["'])?""", 0)
+    own = F.substr(value, F.length(name) + 1)
     moved = F.when(own.rlike("^[0-9A-Fa-f]+$"), permute_characters(own, key, letters=6)).otherwise(permute_characters(own, key))
-    return F.concat(F.left(value, F.lit(1)), moved)
+    return F.concat(name, moved)
 
 
 def pseudonym(value: Column, key: str) -> Column:
     """Pseudonym of one value as ``ANY`` finds it; null if the value isn't valid in its format."""
     local, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
     prefix = F.regexp_extract(value, r"^\+[0-9]{1,3}(?![0-9])|^\+[0-9]", 0)
+    trunk = F.regexp_extract(value, r"^\(?0", 0)
     return (
-        F.when(value.rlike("""^["']"""), _credential(value, key))
+        F.when(value.rlike(f"^{NAME}"), _credential(value, key))
         .when(value.contains("@"), F.concat(permute_characters(local, key), F.lit("@"), domain))
         .when(value.startswith("+"), F.concat(prefix, permute_characters(F.substr(value, F.length(prefix) + 1), key)))
         .when(value.rlike(rf"^{ADDRESS}$"), _address(value, key))
         .when(value.rlike(rf"^{DATE}$"), _date(value, key))
         .when(value.rlike(rf"^{SECURITY}$"), _security(value, key))
+        .when(value.rlike(rf"^{ACCOUNT}$"), _account(value, key))
+        .when(value.rlike(rf"^{TEN_DIGITS}$"), _ten_digits(value, key))
+        .when(value.rlike(rf"^{TRUNK}$"), F.concat(trunk, permute_characters(F.substr(value, F.length(trunk) + 1), key)))
         .otherwise(_card(value, key))
     )
 
@@ -144,18 +192,20 @@ def pseudonym(value: Column, key: str) -> Column:
 def with_pseudonyms(docs: DataFrame, key: str, text_column: str = "text", count_column: str | None = None) -> DataFrame:
     """``docs`` with pseudonyms in place of the personal values of its texts.
 
-    These are valid e-mail and network addresses, phone, card and social
-    security numbers, dates, and quoted credentials that are assigned to a
-    name such as ``token``.  A credential in hexadecimal digits stays so.
+    These are valid e-mail and network addresses, phone, card, bank account and
+    social security numbers, dates, and credentials of 8 characters or more
+    that are assigned to a name such as ``token``.  A credential in hexadecimal
+    digits stays so.  Quoted values with blanks are taken for prose, and so are
+    most unquoted ones of letters alone.
 
     What isn't valid stays as it is, as do null texts.  ``count_column`` names a
     column that gets the number of values replaced.  An e-mail address keeps
-    its domain, a phone number its country code, a card number a right check
-    digit.  Rows and other columns stay as they were.
+    its domain, a phone number its country code or leading 0, an account number its country, and card
+    and account numbers have right check digits.  Rows and other columns stay as they were.
     """
     text = F.col(f"`{text_column}`")
     found, new = "__found", "__new"
-    # Texts without a digit, @ or quoted assignment hold no such value.
+    # Texts without a digit, @ or assignment hold no such value.
     values = F.when(text.rlike(SEARCHED), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).otherwise(F.when(text.isNotNull(), F.array().cast("array<string>")))
     marked = docs.withColumn(found, values).withColumn(new, F.transform(found, lambda v: pseudonym(v, key)))
     # split gives the text between the values, one part more than there are values.

@@ -60,6 +60,42 @@ def test_credentials(spark):
     assert re.fullmatch(r'secret="[0-9]{16}"', found[3][0]) and "4111111111111112" not in found[3][0]
 
 
+def test_credentials_of_any_form(spark):
+    long = "eyJhbGciOi.J9" * 100
+    values = [f'token = "{long}"', "api_key      =      'abcd1234efgh'", "DB_PASSWORD=correcthorse\nnext", "secret: hunter2hunter2 and", "?token=abcd1234efgh&page=2", 'password="it\'s-2024-now"']
+    values += ['{\\"token\\":\\"abcd1234efgh\\",\\"page\\":2}', 'secret="abcd1234\\"efgh" x', "SECRET_KEY = 'abcd1234efgh'"]
+    found = texts(spark, *values)
+    assert [n for _, n in found] == [1] * len(values)
+    parts = [long, "abcd1234efgh", "correcthorse", "hunter2hunter2", "abcd1234efgh", "it's-2024-now", "abcd1234efgh", 'abcd1234\\"efgh', "abcd1234efgh"]
+    for value, part, (text, _) in zip(values, parts, found):
+        before, after = value.split(part)
+        assert text.startswith(before) and text.endswith(after) and len(text) == len(value) and part not in text
+    code = ["token = getToken12345(x)", "The secret: everything changed", "password = new_password", "token: 'a b c d e f g h'", "password=$DB_PASSWORD_2", "token='ab', name='abcdefgh'"]
+    assert texts(spark, *code) == [(v, 0) for v in code]
+
+
+def test_account_numbers(spark):
+    values = ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "NO93 8601 1117 947", "BE68 5390 0754 7034"]
+    for value, (text, n) in zip(values, texts(spark, *[f"to {v} EUR" for v in values])):
+        new = re.fullmatch("to (.*) EUR", text)[1]
+        plain = new.replace(" ", "")
+        assert n == 1 and new != value and new[:2] == value[:2] and re.sub("[0-9]", "9", new[4:]).count("9") == re.sub("[0-9]", "9", value[4:]).count("9")
+        assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+    wrong = "GB83 WEST 1234 5698 7654 32"
+    assert texts(spark, wrong) == [(wrong, 0)]
+
+
+def test_phone_numbers_without_country_code(spark):
+    values = ["(415) 555-0123", "415.555.0123", "1-415-555-0123", "030 1234567", "(020) 7946 0958", "06 12 34 56 78", "01712345678", "0049 30 1234567"]
+    found = texts(spark, *[f"call {v}." for v in values])
+    for value, (text, n) in zip(values, found):
+        assert n == 1 and value not in text and re.sub("[0-9]", "9", text) == re.sub("[0-9]", "9", f"call {value}.")
+    digits = [re.sub("[^0-9]", "", t) for t, _ in found[:3]]
+    assert digits[0] == digits[1] == digits[2][1:]
+    others = ["01.02.2024 12:30", "02139-4307", "ISBN 0306406152", "0.123456789", "1 234 567 890"]
+    assert texts(spark, *others) == [(v, 0) for v in others]
+
+
 def test_invalid_values_and_odd_rows_stay(spark):
     values = ["4111111111111112", "300.1.1.1", "2021-02-30", "v1.2.3.4.5", "", None, "no digits", "12", "x" * 200_000 + " 7", "a@b"]
     assert texts(spark, *values) == [(v, 0 if v is not None else n) for v, (_, n) in zip(values, texts(spark, *values))]
