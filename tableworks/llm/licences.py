@@ -17,31 +17,44 @@ from pyspark.sql import functions as F
 
 from tableworks.sources.files import read_table
 
-# Known licence sentences: identifier and pattern of the normalised sentence.  {v} is a version number.
+# The GNU licences by the names that their notices use.
+_GNU = {
+    "gpl": r"(?:gnu general public licen[cs]e|(?:gnu )?gpl)",
+    "lgpl": r"(?:gnu (?:lesser|library) general public licen[cs]e|(?:gnu )?lgpl)",
+    "agpl": r"(?:gnu affero general public licen[cs]e|(?:gnu )?agpl)",
+}
+# Conditions of Creative Commons licences, short and in full.
+_CONDITIONS = {"BY": r"by|attribution", "NC": r"nc|non ?commercial", "ND": r"nd|no ?deriv(?:ative)?s?(?: works)?", "SA": r"sa|share ?alike"}
+_ANY_CONDITION = "|".join(_CONDITIONS.values())
+
+# Known licence sentences: identifier and pattern of the normalised sentence.  {v} is a version number, {version} one
+# that may follow a word for it.
 SENTENCES = (
-    ("apache-grant", r"licensed under the apache licen[cs]e,? version {v}"),
+    ("apache-grant", r"under (?:the )?(?:terms of the )?apache (?:software )?licen[cs]e{version}"),
     ("apache-comply", r"you may not use this file except in compliance with the licen[cs]e"),
     ("apache-copy", r"you may obtain a copy of the licen[cs]e at"),
     ("mit-name", r"(?:released|licensed|distributed|available) under the (?:terms of the )?mit licen[cs]e"),
     ("mit-grant", r"permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("mit-notice", r"the above copyright notice and this permission notice shall be included in all copies"),
-    ("isc-grant", r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("isc-grant", r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted"),
     ("bsd-grant", r"redistribution and use in source and binary forms with or without modification are permitted"),
     ("bsd-source", r"redistributions of source code must retain the above copyright notice"),
     ("bsd-binary", r"redistributions in binary form must reproduce the above copyright notice"),
-    ("bsd-endorse", r"(?:neither the name of .* nor the names of its contributors|the names? of .*) may (?:not )?be used to endorse or promote products"),
-    ("gpl-name", r"licensed under the gnu general public licen[cs]e version {v}"),
-    ("gpl-grant", r"redistribute it and or modify it under the terms of the gnu general public licen[cs]e"),
-    ("lgpl-name", r"licensed under the gnu lesser general public licen[cs]e version {v}"),
-    ("agpl-name", r"licensed under the gnu affero general public licen[cs]e version {v}"),
-    ("mpl-name", r"subject to the terms of the mozilla public licen[cs]e v(?:ersion)? {v}"),
-    ("cc-name", r"licensed under (?:a |the )?(?:cc|creative commons) (?P<kind>by(?: nc| nd| sa)*) {v}"),
-    ("gpl-later", r"either version {v} of the licen[cs]e or at your option any later version"),
+    ("bsd-endorse", r"may (?:not )?be used to endorse or promote products"),
+    *((f"{kind}-grant", rf"under the terms (?:and conditions )?of the {name}(?! ?v?(?:ersion)? ?[0-9])") for kind, name in _GNU.items()),
+    *((f"{kind}-name", rf"(?:under|terms of|conditions of|either|or) (?:the )?{name}{{version}}") for kind, name in _GNU.items()),
+    *((f"{kind}-version", rf"version {{v}} of the {name}") for kind, name in _GNU.items()),
+    ("gnu-version", r"version {v} of the licen[cs]e"),
+    ("gnu-later", r"or (?:at your option )?any later version|(?<=[0-9] )or later"),
+    ("mpl-name", r"(?:subject to|under) the (?:terms of the )?mozilla public licen[cs]e{version}"),
+    ("cc-name", rf"under (?:an? |the )?(?:terms of the )?(?:cc|creative commons) (?P<kind>(?:by|attribution)(?: (?:{_ANY_CONDITION}))*)(?: licen[cs]e)?(?: cc by(?: nc| nd| sa)*)?{{version}}"),
 )
 
 # Ordered rules: licence and the sentences that state it, one after another.  {v} is the version that they name.
 RULES = (
-    ("GPL-{v}-or-later", ("gpl-grant", "gpl-later")),
+    *((kind.upper() + "-{v}-or-later", (f"{kind}-grant", "gnu-version", "gnu-later")) for kind in _GNU),
+    *((kind.upper() + "-{v}-or-later", (f"{kind}-{how}", "gnu-later")) for kind in _GNU for how in ("name", "version")),
+    *((kind.upper() + "-{v}", (f"{kind}-grant", "gnu-version")) for kind in _GNU),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("Apache-{v}", ("apache-grant",)),
@@ -49,18 +62,18 @@ RULES = (
     ("MIT", ("mit-name",)),
     ("MIT", ("mit-grant",)),
     ("ISC", ("isc-grant",)),
-    ("LGPL-{v}", ("lgpl-name",)),
-    ("AGPL-{v}", ("agpl-name",)),
-    ("GPL-{v}", ("gpl-name",)),
+    *((kind.upper() + "-{v}", (f"{kind}-{how}",)) for kind in _GNU for how in ("name", "version")),
     ("MPL-{v}", ("mpl-name",)),
     ("CC-{kind}-{v}", ("cc-name",)),
 )
 
 # Every known sentence has one of these, so texts without them need no closer look.
 _HINT = r"(?i)licen[cs]e|permission|redistribut|endorse"
-_BREAK = re.compile(r"\n\s*\n|[.;:!?](?=\s|$)")
-_OTHER = re.compile(r"[^a-z0-9]+")
-_KNOWN = [(name, re.compile(rf"\b{p.replace(',?', '').replace('{v}', r'(?P<v>[0-9]+(?: [0-9]+)*)')}\b")) for name, p in SENTENCES]
+# The full stop of an abbreviated version ends no sentence.
+_BREAK = re.compile(r"\n\s*\n|(?!(?<=\b[vV])\.\s*[0-9])[.;:!?](?=\s|$)")
+_OTHER = re.compile(r"(?:[^a-z0-9.]|\.(?![0-9])|(?<![0-9])\.)+")
+_VERSION = r"(?P<v>[0-9]+(?:\.[0-9]+)*)"
+_KNOWN = [(name, re.compile(rf"\b(?:{p.replace('{version}', ' ?(?:v(?:ersion)?)? ?{v}').replace('{v}', _VERSION)})\b")) for name, p in SENTENCES]
 
 
 def licence_sentences(text: str) -> list[tuple[str, dict[str, str]]]:
@@ -76,6 +89,10 @@ def licence_sentences(text: str) -> list[tuple[str, dict[str, str]]]:
     return found
 
 
+def _conditions(words: str) -> str:
+    return "-".join(short for short, pattern in _CONDITIONS.items() if re.search(rf"\b(?:{pattern})\b", words))
+
+
 def match_rules(sentences: list[tuple[str, dict[str, str]]]) -> list[str]:
     """Licences in the order in which the text states them, each once."""
     names, licences = [name for name, _ in sentences], {}
@@ -83,9 +100,9 @@ def match_rules(sentences: list[tuple[str, dict[str, str]]]) -> list[str]:
         for k in range(len(names) - len(rule) + 1):
             if tuple(names[k : k + len(rule)]) == rule:
                 named = {key: value for _, groups in sentences[k : k + len(rule)] for key, value in groups.items()}
-                version = named.get("v", "").replace(" ", ".")
+                version = named.get("v", "")
                 version += ".0" if version and "." not in version else ""
-                licences.setdefault(licence.format(v=version, kind=named.get("kind", "").upper().replace(" ", "-")), k)
+                licences.setdefault(licence.format(v=version, kind=_conditions(named.get("kind", ""))), k)
                 names[k : k + len(rule)] = [None] * len(rule)
     return sorted(licences, key=licences.get)
 

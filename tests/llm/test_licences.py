@@ -26,6 +26,39 @@ def test_rules(text, licences):
     assert match_rules(licence_sentences(text)) == licences
 
 
+GNU = """This program is free software{} you can redistribute it and/or modify
+# it under the terms of the GNU {} License as published by
+# the Free Software Foundation{} {}version {} of the License{}.
+#
+# This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY.  See the
+# GNU {} License for more details.  You should have received a copy of the GNU {} License along with it."""
+LATER = ", or\n# (at your option) any later version"
+
+
+@pytest.mark.parametrize(
+    "text, licences",
+    [
+        (GNU.format(":", "General Public", ", either", "", 3, LATER, *["General Public"] * 2), ["GPL-3.0-or-later"]),
+        (GNU.format(";", "General Public", ";", "", 2, "", *["General Public"] * 2), ["GPL-2.0"]),
+        (GNU.format(";", "Lesser General Public", ";", "either ", 2.1, LATER, *["Lesser General Public"] * 2), ["LGPL-2.1-or-later"]),
+        (GNU.format(":", "Affero General Public", ",", "either ", 3, LATER, *["Affero General Public"] * 2), ["AGPL-3.0-or-later"]),
+        ("modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation.", ["GPL-2.0"]),
+        ("under the terms of version 2 of the GNU General Public License as published", ["GPL-2.0"]),
+        ("Licensed under the GNU GPL v2 or later.", ["GPL-2.0-or-later"]),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.", ["MPL-2.0"]),
+        ('The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not use this file except in compliance with the License.', ["MPL-1.1"]),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", ["CC-BY-4.0"]),
+        ("This work is licensed under the Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License.", ["CC-BY-NC-SA-3.0"]),
+        ('The ASF licenses this file to You under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.', ["Apache-2.0"]),
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, subject to the following conditions:\n\nThe above copyright notice and this permission notice shall be included in all copies.", ["MIT"]),
+        ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice appears in all copies.", ["ISC"]),
+        (BSD + "\n 3. Neither the name of Example Inc. nor the names of its contributors may be used to endorse or promote products derived from this software.", ["BSD-3-Clause"]),
+    ],
+)
+def test_standard_notices(text, licences):
+    assert match_rules(licence_sentences(text)) == licences
+
+
 def test_documents(spark, documents, folder):
     docs = documents((1, None), (1, ""), (None, "Released under the MIT License."), (3, "x " * 100_000 + ". Licensed under CC BY 4.0.")).selectExpr("*", "1 as licences")
     rows = docs.select("doc_id", licences_of(docs["text"]).alias("f")).collect()
