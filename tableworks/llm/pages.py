@@ -32,6 +32,19 @@ BLOCK_TAGS = frozenset(
 # Elements whose text is never part of the article.
 OTHER_TAGS = frozenset("aside button dialog footer form head iframe nav noscript object script select style svg template textarea title".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Elements whose end tag may be left out, and the start tags that end them.
+_ROWS = frozenset("tr tbody tfoot thead".split())
+ENDED_BY = {
+    "p": BLOCK_TAGS - _ROWS - {"body", "caption", "html", "td", "th"},
+    "li": {"li"},
+    **dict.fromkeys(("dt", "dd"), {"dt", "dd"}),
+    **dict.fromkeys(("td", "th"), _ROWS | {"td", "th"}),
+    "tr": _ROWS,
+    **dict.fromkeys(("caption", "tbody", "tfoot", "thead"), _ROWS - {"tr"}),
+    "head": BLOCK_TAGS,
+}
+# What stands in one of these doesn't end an element around it.
+_CLOSED = BLOCK_TAGS - ENDED_BY.keys() - {"address", "div"}
 # Words in a class, id or role that mark an element as no part of the article.
 OTHER_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav\w*|newsletter|notice|popup|promo\w*"
@@ -49,7 +62,7 @@ class Blocks(HTMLParser):
         self.found: list[tuple[str, bool]] = []
         self.text: list[str] = []
         self.main: list[str] = []  # open article and main elements
-        self.skipped, self.depth = "", 0  # element that is left out, and how many of its name are open
+        self.skipped: list[str] = []  # element that is left out, and the open ones in it
         self.feed(html)
         self.close()
         self.end_block()
@@ -59,13 +72,23 @@ class Blocks(HTMLParser):
             self.found.append((text, MAIN if self.main else UNSURE))
         self.text = []
 
+    def end_implied(self, tag: str) -> None:
+        """Close the left-out elements that a start tag ends."""
+        for k in reversed(range(len(self.skipped))):
+            if tag in ENDED_BY.get(self.skipped[k], ()):
+                del self.skipped[k:]
+            elif self.skipped[k] in _CLOSED:
+                return
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         article = tag in ("article", "main") and not OTHER_NAMES.search(names)
+        self.end_implied(tag)
         if self.skipped and not (article and not self.main):  # an article ends furniture that was never closed
-            self.depth += tag == self.skipped
+            if tag not in VOID_TAGS and (tag in BLOCK_TAGS or tag == self.skipped[0]):
+                self.skipped.append(tag)
             return
-        self.skipped = ""
+        self.skipped = []
         if tag in BLOCK_TAGS:
             self.end_block()
         elif tag == "br":
@@ -74,19 +97,21 @@ class Blocks(HTMLParser):
             return
         # A header inside an article holds its headline.
         if tag in OTHER_TAGS or (tag == "header" and not self.main) or (tag not in ("html", "body") and OTHER_NAMES.search(names)):
-            self.skipped, self.depth = tag, 1
+            self.skipped = [tag]
         elif article:
             self.main.append(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if self.skipped:
-            self.depth -= tag == self.skipped
-            if not self.depth:
-                self.skipped = ""
-            elif not (self.main and tag == self.main[-1]):
-                return
+            if tag in self.skipped:
+                while self.skipped.pop() != tag:
+                    pass
+                if self.skipped:
+                    return
+            elif (self.main and tag == self.main[-1]) or (tag in BLOCK_TAGS - {"p"} and all(t in ENDED_BY for t in self.skipped)):
+                self.skipped = []  # nor does furniture outlast the article or the list that it stands in
             else:
-                self.skipped = ""  # nor does furniture outlast the article that it stands in
+                return
         if tag in BLOCK_TAGS:
             self.end_block()
         if self.main and tag == self.main[-1]:

@@ -30,6 +30,20 @@ def test_page_furniture():
     assert [t for t, main in Blocks(html).found if main] == ["Head\xadline &amp; more", "One two three four", "x", "y", "end"]
 
 
+def test_left_out_elements_without_end_tag():
+    def main(html):
+        return [t for t, _ in Blocks(f"<article>{html}</article>").found]
+
+    assert main("<p class=ad>Buy<p>Text</p><p>More</p>") == ["Text", "More"]
+    assert main("<p class=ad>Buy <b>now<h2>Text</h2>") == ["Text"]
+    assert main("<ul><li class=ad>Buy<ul><li>this<li>that</ul>now<li>Text</ul>") == ["Text"]
+    assert main("<ul><li>One<li class=ad>Buy</ul><p>Text") == ["One", "Text"]
+    assert main("<dl><dt class=ad>Buy<dd>Text</dl>") == ["Text"]
+    assert main("<table><tr><td class=ad>Buy<td>Text<tr class=ad><td>Buy<td>now<tr><td>More</table>") == ["Text", "More"]
+    assert main("<div class=ad><p>Buy<p>now</div><p>Text") == ["Text"]
+    assert [t for t, _ in Blocks("<head><title>t</title><body><p>Text").found] == ["Text"]
+
+
 def test_shared_blocks_go_where_no_article_is_named(spark):
     page = "<div>Our shop</div><p>{}</p><p>Call us</p>"
     rows = [(k, f"http://a.example/en/{k}", page.format(f"story {k}")) for k in range(5)]
