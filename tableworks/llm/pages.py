@@ -2,13 +2,13 @@
 
 A page becomes a list of text blocks.  Blocks inside an article or main
 element are its text; blocks in menus, footers, forms, adverts, comments and
-the like are not.  What no element speaks for is settled by the nearest page of
-the same host: pages are sorted by host and URL path, both lists of blocks are
-aligned by their longest common subsequence, and blocks that both pages share
-are site furniture and go.
+the like are not.  What no element speaks for is settled by the nearest other
+page of the same host, the one with the most leading URL folders in common:
+both lists of blocks are aligned by their longest common subsequence, and
+blocks that both pages share are site furniture and go.
 
-Sampled splitters range-partition the sorted pages, so a host with very many
-pages spans several partitions.
+Only a few different pages of each URL folder are candidates, so a host with
+very many pages needs no comparison of all its pairs.
 """
 
 from __future__ import annotations
@@ -16,12 +16,14 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tableworks.session import durable
 from tableworks.sources.files import read_table
 
 # Elements that begin and end a block of text.
@@ -122,7 +124,7 @@ class Blocks(HTMLParser):
             self.text.append(data)
 
 
-def without_shared(own: list[str], other: list[str]) -> list[bool]:
+def without_shared(own: list[int], other: list[int]) -> list[bool]:
     """Which of the ``own`` blocks remain when those in a common subsequence with ``other`` go."""
     keep = [True] * len(own)
     for match in SequenceMatcher(None, own, other, autojunk=False).get_matching_blocks():
@@ -130,56 +132,59 @@ def without_shared(own: list[str], other: list[str]) -> list[bool]:
     return keep
 
 
-def nearness(a: str, b: str) -> int:
-    """How many leading parts two URL paths share."""
-    n = 0
-    for x, y in zip(a.split("/"), b.split("/")):
-        if x != y:
-            break
-        n += 1
-    return n
-
-
-def main_text(blocks: list[tuple[str, bool]], neighbour: list[tuple[str, bool]]) -> str:
-    """Blocks of the article; where the page names none, its blocks that the neighbour doesn't share."""
-    if any(main for _, main in blocks):
-        return "\n\n".join(text for text, main in blocks if main)
-    own = [text for text, _ in blocks]
-    return "\n\n".join(text for text, keep in zip(own, without_shared(own, [text for text, _ in neighbour])) if keep)
-
-
-def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Main text of sorted pages (host, path, page_id, url, html); holds three pages and one batch."""
-
-    def rows():
-        for batch in batches:
-            yield from zip(*(batch.column(k).to_pylist() for k in range(4)), batch.column(4))
-
-    def pages():
-        for host, path, page, url, html in rows():
-            yield host, path, page, url, Blocks(html.as_py() or "").found
-        yield None
-
-    out: list[tuple[int, str, str]] = []
-    before, own = None, None
-    for after in pages():
-        if own:
-            near = [p for p in (before, after) if p and p[0] == own[0] and p[4] != own[4]]
-            nearest = max(near, key=lambda p: nearness(p[1], own[1]), default=None)
-            out.append((own[2], own[3], main_text(own[4], nearest[4] if nearest else [])))
-        before, own = own, after
-        if len(out) >= 1000 or (after is None and out):
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.string(), pa.string()))], names=["page_id", "url", "text"])
-            out = []
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Text of pages (host, path, page_id, url, html) that name their article, blocks of the others, and a digest of each block."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, 1000):
+            part = batch.slice(start, 1000)
+            texts, blocks, marks = [], [], []
+            for html in part.column(4):
+                found = Blocks(html.as_py() or "").found
+                settled = not found or any(main for _, main in found)
+                texts.append("\n\n".join(text for text, main in found if main) if settled else None)
+                blocks.append(None if settled else [text for text, _ in found])
+                marks.append([int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True) for text, _ in found])
+            made = [pa.array(texts, pa.string()), pa.array(blocks, pa.list_(pa.string())), pa.array(marks, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([*part.columns[:4], *made], names=["host", "path", "page_id", "url", "text", "blocks", "marks"])
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Text of pages (page_id, url, blocks, marks, other) without the blocks whose digests the other page shares."""
+    for batch in batches:
+        texts = []
+        for blocks, own, other in zip(*(batch.column(k) for k in (2, 3, 4))):
+            keep = without_shared(own.as_py(), other.as_py() or [])
+            texts.append("\n\n".join(text for text, kept in zip(blocks.as_py(), keep) if kept))
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
+
+
+def nearest_pages(pages: DataFrame, unsure: DataFrame) -> DataFrame:
+    """For each distinct ``host``, ``path`` and ``marks`` in ``unsure``, the marks of the nearest ``other`` page.
+
+    That page has another path and other blocks.  Pages without one are missing.
+    """
+    parts = F.split("path", "/")
+    folders = F.transform(F.sequence(F.lit(1), F.greatest(F.size(parts) - 1, F.lit(1))), lambda k: F.array_join(F.slice(parts, 1, k), "/"))
+    # One version of each path, so that a page rules out two lists of blocks at most: its own and that of its path.
+    versions = pages.filter("size(marks) > 0").groupBy("host", "path").agg(F.min("marks").alias("other"))
+    different = versions.select("*", F.explode(folders).alias("folder")).groupBy("host", "folder", "other").agg(F.min("path").alias("first"), F.max("path").alias("last"))
+    rank = F.row_number().over(Window.partitionBy("host", "folder").orderBy("other"))
+    candidates = different.withColumn("rank", rank).filter("rank <= 3").drop("rank")
+    own = unsure.select("host", "path", "marks").distinct().select("*", F.posexplode(folders).alias("depth", "folder"))
+    near = own.join(candidates, ["host", "folder"]).filter("marks != other and (first != path or last != path)")
+    return near.groupBy("host", "path", "marks").agg(F.max_by("other", F.struct("depth", "other")).alias("other"))
 
 
 def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
     """``page_id``, ``url`` and main ``text`` of every page; blocks are joined by an empty line.
 
     White space within a block counts as one blank, and character references
-    are decoded.  A null or empty page has an empty text.  A page whose only
-    neighbours on its host have the very same blocks is compared with neither,
-    so repeated pages keep their text.  An empty table gives no rows.
+    are decoded.  A null or empty page has an empty text.  Copies of a page have
+    the same text, and a page is never compared with its copies or with other
+    versions of its URL.  An empty table gives no rows.
+
+    The pages are read at once, and their text is kept under the shared
+    checkpoint folder.
     """
     url = F.coalesce(F.col(f"`{url_column}`"), F.lit(""))
     rows = pages.select(
@@ -189,8 +194,12 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
         F.col(f"`{url_column}`").alias("url"),
         F.col(f"`{html_column}`").alias("html"),
     )
-    key = ["host", "path", "page_id"]
-    return rows.repartitionByRange(*key).sortWithinPartitions(*key).mapInArrow(_extract, "page_id long, url string, text string")
+    parsed = durable(rows.mapInArrow(_parse, "host string, path string, page_id long, url string, text string, blocks array<string>, marks array<long>"))
+    settled, unsure = parsed.filter("text is not null").select("page_id", "url", "text"), parsed.filter("text is null")
+    if unsure.isEmpty():
+        return settled
+    compared = unsure.join(nearest_pages(parsed, unsure), ["host", "path", "marks"], "left").select("page_id", "url", "blocks", "marks", "other")
+    return settled.unionByName(compared.mapInArrow(_compare, "page_id long, url string, text string"))
 
 
 def page_text_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,3 +54,20 @@ def test_shared_blocks_go_where_no_article_is_named(spark):
     assert found[9] == "Our shop\n\nalone\n\nCall us" and found[10] == found[11] == "" and found[12] == found[13] == "same"
     assert len(found[14]) == 249_999
     assert texts(spark) == {}
+
+
+def test_copies_of_a_page_get_the_same_text(spark):
+    page = "<div>Our shop</div><p>{}</p><p>Call us</p>"
+    rows = [(k, "http://a.example/en/1", page.format("story")) for k in range(5)] + [(5, "http://a.example/en/2", page.format("other"))]
+    rows += [(6, "http://a.example/en/1", page.format("story") + "<p>late news")]
+    rows += [(k, f"http://many.example/{k}", page.format(f"story {k}")) for k in range(10, 60)]
+    found = texts(spark, *rows)
+    assert [found[k] for k in range(7)] == ["story"] * 5 + ["other", "story\n\nlate news"]
+    assert all(found[k] == f"story {k}" for k in range(10, 60))
+
+
+def test_nearest_page_has_most_folders_in_common(spark):
+    page = "<div>{}</div><p>{}</p>"
+    rows = [(1, "http://a.example/en/1", page.format("Shop", "one")), (2, "http://a.example/en/2", page.format("Shop", "two"))]
+    rows += [(3, "http://a.example/de/1", page.format("Laden", "eins")), (4, "http://a.example/de/2", page.format("Laden", "zwei"))]
+    assert texts(spark, *rows) == {1: "one", 2: "two", 3: "eins", 4: "zwei"}
