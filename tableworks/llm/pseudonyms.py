@@ -85,13 +85,14 @@ def permute_characters(value: Column, key: str, letters: int = 26) -> Column:
     start = F.struct(F.substr(value, F.lit(1), middle).alias("a"), F.substr(value, middle + 1).alias("b"))
 
     def shifted(text: Column, digest: Column) -> Column:
-        def move(c: Column, i: Column) -> Column:
-            by = _number(digest, (i % 16) * 4 + 1, 4)
+        def move(c: Column, i: Column, own: Column) -> Column:
+            by = _number(own, (i % 16) * 4 + 1, 4)
             within = lambda first, n: F.char(F.lit(ord(first)) + (F.ascii(c) - ord(first) + by) % n)
             lower, upper = c.between("a", chr(96 + letters)), c.between("A", chr(64 + letters))
             return F.when(c.between("0", "9"), within("0", 10)).when(lower, within("a", letters)).when(upper, within("A", letters)).otherwise(c)
 
-        return F.array_join(F.transform(F.split(text, ""), move), "")
+        # Bound to a variable, the digest is made once and not for each character.
+        return F.transform(F.array(digest), lambda own: F.array_join(F.transform(F.split(text, ""), lambda c, i: move(c, i, own)), ""))[0]
 
     step = lambda half, k: F.struct(half["b"].alias("a"), shifted(half["a"], _digest(key, k, half["b"])).alias("b"))
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step, lambda half: F.concat(half["a"], half["b"]))

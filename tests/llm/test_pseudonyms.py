@@ -74,6 +74,12 @@ def test_credentials_of_any_form(spark):
     assert texts(spark, *code) == [(v, 0) for v in code]
 
 
+def test_very_long_credentials(spark):
+    values = [f'token = "{"aB3" * 70_000}"', f"token={'aB3' * 70_000}"]
+    for value, (text, n) in zip(values, texts(spark, *values)):
+        assert n == 1 and len(text) == len(value) and "aB3aB3" not in text
+
+
 def test_account_numbers(spark):
     values = ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "NO93 8601 1117 947", "BE68 5390 0754 7034"]
     for value, (text, n) in zip(values, texts(spark, *[f"to {v} EUR" for v in values])):
