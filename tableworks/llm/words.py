@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
 
@@ -109,6 +110,26 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         i = j
 
 
+def cut_long(texts: pa.Array, after: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Texts with those beyond ``SLICE_BYTES`` in parts of about that size, and the position of the text each part is from.
+
+    A text is only cut behind bytes for which ``after``, a table of 256 flags, is true.
+    """
+    texts = texts.fill_null("").cast(pa.large_string())
+    is_long = pc.greater(pc.binary_length(texts), SLICE_BYTES).to_numpy(zero_copy_only=False)
+    parts, rows, done = [], [], 0
+    for i in np.flatnonzero(is_long).tolist():
+        data = np.frombuffer(texts[i].as_buffer(), dtype=np.uint8)
+        ends = np.flatnonzero(after[data]) + 1
+        wanted = np.searchsorted(ends, np.arange(SLICE_BYTES, len(data), SLICE_BYTES))
+        bounds = np.unique(np.concatenate([[0], ends[wanted[wanted < len(ends)]], [len(data)]]))
+        pieces = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data))
+        parts += [texts[done:i], pieces]
+        rows += [np.arange(done, i), np.full(len(pieces), i)]
+        done = i + 1
+    return pa.concat_arrays([*parts, texts[done:]]), np.concatenate([*rows, np.arange(done, len(texts))])
+
+
 def words_of(texts: pa.Array, table: np.ndarray) -> Iterator[Words]:
     """Words of all texts in order, slice by slice."""
     for data, text_at in text_slices(texts):
