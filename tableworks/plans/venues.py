@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tableworks.functions.columns import array_item, concat_fields, parse_timestamp, ratio, split_item
 from tableworks.functions.hours import is_open, open_minutes, register_is_open
 from tableworks.operators.combine import pair_with_values, union_by_name
+from tableworks.operators.nearest import nearest_places
 from tableworks.operators.views import run_sql
 from tableworks.sources.files import read_table
 
@@ -150,6 +151,22 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
+def nearest_venue(flat: DataFrame, nested: DataFrame) -> DataFrame:
+    """For each venue of the nested feed, the nearest one of the flat feed and its distance in metres.
+
+    Venues without readable coordinates are left out on both sides.
+    """
+    at = F.col("geometry.coordinates")
+    points = nested.select(F.col("recordid").alias("point"), F.get(at, 0).alias("longitude"), F.get(at, 1).alias("latitude"))
+    places = flat.select(F.col("OBJECTID").alias("place"), F.col("X").try_cast("double").alias("longitude"), F.col("Y").try_cast("double").alias("latitude"))
+    return nearest_places(points, places).select(F.col("point").alias("recordid"), F.col("place").alias("OBJECTID"), "distance_m")
+
+
+def nearest_venue_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Nearest venue of the other feed for every venue of ``<folder>/venues_nested.parquet``."""
+    return nearest_venue(_table(spark, folder, "venues_flat"), _table(spark, folder, "venues_nested"))
+
+
 def harmonize_venues_job(spark: SparkSession, folder: str) -> DataFrame:
     """Both restaurant feeds of ``folder`` in one layout."""
     return harmonize_venues(_table(spark, folder, "venues_flat"), _table(spark, folder, "venues_nested"))
