@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableworks.plans import attendance, books, census, cities, customers, loadcheck, population, purchases, venues
+from tableworks.plans import attendance, books, census, cities, customers, forecast, loadcheck, population, purchases, segments, venues, visits
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -34,6 +34,12 @@ BATCH_JOBS: dict[str, Job] = {
     "absence_watch": attendance.absence_watch_job,
     "customer_retention": customers.customer_retention_job,
     "unified_customers": customers.unified_customers_job,
+    "customer_rhythm": customers.customer_rhythm_job,
+    "customer_segments": segments.customer_segments_job,
+    "likely_buyers": forecast.likely_buyers_job,
+    "shopping_visits": visits.shopping_visits_job,
+    "daily_sales_watch": visits.daily_sales_watch_job,
+    "nearest_venue": venues.nearest_venue_job,
     "absentee_ranking": attendance.absentee_ranking_job,
     "approx_enrollment_quantiles": attendance.approx_enrollment_quantiles_job,
     "attendance_partition_profile": attendance.attendance_partition_profile_job,

@@ -8,16 +8,22 @@ or ``2018``), which fixes how the date is written.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableworks.functions.columns import floor_to_long, prefix, ratio
 from tableworks.operators.aggregate import gap_to_max
+from tableworks.operators.combine import union_all
 from tableworks.operators.ranking import rank_columns
 from tableworks.operators.shape import peak_row
 from tableworks.operators.reuse import partition_profile
-from tableworks.sources.files import read_csv_globs, read_table
+from tableworks.session import durable
+from tableworks.sources.files import Paths, read_csv, read_csv_globs, read_table
 
 # Date pattern of each file layout.
 LAYOUT_DATE_FORMATS = {"2006": "yyyyMMdd", "2015": "MM/dd/yyyy", "2018": "yyyyMMdd"}
@@ -51,6 +57,48 @@ def _date_by_layout(date_text, layout):
     return out
 
 
+class CheckedLoad(NamedTuple):
+    """Lines whose cells all fit their types, and the others with what is wrong."""
+
+    typed: DataFrame
+    rejects: DataFrame
+
+
+# Counts are whole numbers; a date has exactly the digits of its pattern, so that 2013023 isn't read as one.
+_WHOLE = r"^[+-]?[0-9]+\z"
+
+
+def load_checked_files(spark: SparkSession, files: Mapping[str, Paths], path: str) -> CheckedLoad:
+    """Load attendance files of each layout into a typed table under ``path``, setting unreadable lines aside.
+
+    ``rejects`` keeps ``layout``, ``file``, ``schoolId`` and ``date`` as they
+    stand in the file, and ``bad_columns``, the unreadable columns in file
+    order.  Every line is in exactly one of the two tables.  An empty unquoted
+    cell is a missing value, not an unreadable one.
+    """
+    checked = []
+    for layout, paths in files.items():
+        pattern = LAYOUT_DATE_FORMATS[layout]
+        lines = read_csv(spark, paths).select("*", F.col("_metadata.file_path").alias("file"))
+        digits = F.col("date").rlike("^" + re.sub("[a-zA-Z]", "[0-9]", pattern) + r"\z")
+        typed = {"date": F.when(digits, F.try_to_date("date", pattern))}
+        for name in ("enrolled", "present", "absent", "released"):
+            typed[name] = F.when(F.col(name).rlike(_WHOLE), F.col(name).try_cast("int"))
+        bad = [F.when(F.col(c).isNotNull() & typed[c].isNull(), F.lit(c)) for c in lines.columns if c in typed]
+        year = F.col("schoolYear") if "schoolYear" in lines.columns else F.lit(None).cast("string")
+        checked.append(
+            lines.select(
+                F.lit(layout).alias("layout"), "file", "schoolId", F.col("date").alias("text"), F.concat_ws(",", *bad).alias("bad_columns"),
+                year.alias("schoolYear"), *(c.alias(n) for n, c in typed.items()),
+            )
+        )
+    lines = durable(union_all(checked))
+    sound = F.col("bad_columns") == ""
+    lines.filter(sound).select(*ATTENDANCE_COLUMNS, "layout").write.mode("overwrite").parquet(f"{path}/typed")
+    lines.filter(~sound).select("layout", "file", "schoolId", F.col("text").alias("date"), "bad_columns").write.mode("overwrite").parquet(f"{path}/rejects")
+    return CheckedLoad(spark.read.parquet(f"{path}/typed"), spark.read.parquet(f"{path}/rejects"))
+
+
 def load_attendance(raw: DataFrame) -> DataFrame:
     """One typed row per raw row: a real date and a four-character school year.
 
