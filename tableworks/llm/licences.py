@@ -30,10 +30,10 @@ _ANY_CONDITION = "|".join(_CONDITIONS.values())
 # Known licence sentences: identifier and pattern of the normalised sentence.  {v} is a version number, {version} one
 # that may follow a word for it.
 SENTENCES = (
-    ("apache-grant", r"under (?:the )?(?:terms of the )?apache (?:software )?licen[cs]e{version}"),
+    ("apache-name", r"apache (?:software )?licen[cs]e{version}"),
     ("apache-comply", r"you may not use this file except in compliance with the licen[cs]e"),
     ("apache-copy", r"you may obtain a copy of the licen[cs]e at"),
-    ("mit-name", r"(?:released|licensed|distributed|available) under the (?:terms of the )?mit licen[cs]e"),
+    ("mit-name", r"mit licen[cs]e"),
     ("mit-grant", r"permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("mit-notice", r"the above copyright notice and this permission notice shall be included in all copies"),
     ("isc-grant", r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted"),
@@ -41,6 +41,14 @@ SENTENCES = (
     ("bsd-source", r"redistributions of source code must retain the above copyright notice"),
     ("bsd-binary", r"redistributions in binary form must reproduce the above copyright notice"),
     ("bsd-endorse", r"may (?:not )?be used to endorse or promote products"),
+    ("bsd-name", r"bsd (?P<kind>[23]) clause licen[cs]e"),
+    ("clause-name", r"(?P<kind>[23]) clause bsd licen[cs]e"),
+    ("unlicense-grant", r"this is free and unencumbered software released into the public domain"),
+    ("zlib-grant", r"permission is granted to anyone to use this software for any purpose including commercial applications"),
+    ("boost-name", r"boost software licen[cs]e{version}"),
+    ("boost-grant", r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("epl-name", r"eclipse public licen[cs]e{version}"),
+    ("cc0-name", r"(?:cc0|creative commons zero)(?: ?v?1\.0)?|waived all copyright and related or neighbou?ring rights"),
     *((f"{kind}-grant", rf"under the terms (?:and conditions )?of the {name}(?! ?v?(?:ersion)? ?[0-9])") for kind, name in _GNU.items()),
     *((f"{kind}-name", rf"(?:under|terms of|conditions of|either|or) (?:the )?{name}{{version}}") for kind, name in _GNU.items()),
     *((f"{kind}-version", rf"version {{v}} of the {name}") for kind, name in _GNU.items()),
@@ -57,18 +65,34 @@ RULES = (
     *((kind.upper() + "-{v}", (f"{kind}-grant", "gnu-version")) for kind in _GNU),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
-    ("Apache-{v}", ("apache-grant",)),
+    ("Apache-{v}", ("apache-name",)),
     ("MIT", ("mit-grant", "mit-notice")),
     ("MIT", ("mit-name",)),
     ("MIT", ("mit-grant",)),
     ("ISC", ("isc-grant",)),
+    ("BSD-{kind}-Clause", ("bsd-name",)),
+    ("BSD-{kind}-Clause", ("clause-name",)),
+    ("Unlicense", ("unlicense-grant",)),
+    ("Zlib", ("zlib-grant",)),
+    ("BSL-{v}", ("boost-name",)),
+    ("BSL-1.0", ("boost-grant",)),
+    ("EPL-{v}", ("epl-name",)),
+    ("CC0-1.0", ("cc0-name",)),
     *((kind.upper() + "-{v}", (f"{kind}-{how}",)) for kind in _GNU for how in ("name", "version")),
     ("MPL-{v}", ("mpl-name",)),
     ("CC-{kind}-{v}", ("cc-name",)),
+    ("{kind}", ("tag",)),
 )
 
-# Every known sentence has one of these, so texts without them need no closer look.
-_HINT = r"(?i)licen[cs]e|permission|redistribut|endorse"
+# Every rule has a sentence with one of these in it, so texts without them need no closer look.
+_HINT = r"(?i)licen[cs]e|permission|redistribution|gpl|unencumbered|waived|creative\s+commons|(?<![a-z0-9])cc(?:0|[^a-z0-9]+(?:by|attribution))"
+# Lines such as "SPDX-License-Identifier: MIT OR Apache-2.0" and "license = MIT" name licences by their standard identifiers.
+_IDENTIFIER = (
+    r"(?:MIT|ISC|Zlib|Unlicense|0BSD|BSD-[23]-Clause|(?:Apache|MPL|EPL|BSL|CC0|[AL]?GPL|CC-BY(?:-NC|-ND|-SA)*)-[0-9]+(?:\.[0-9]+)*(?:-only|-or-later|\+)?)(?![A-Za-z0-9])"
+)
+_TAG = re.compile(
+    rf"""(?im)(?:SPDX-License-Identifier|^\W*licen[cs]e["']?)[ \t]*[:=][ \t]*["'(]*(?P<all>{_IDENTIFIER}(?:[ )]+(?:OR|AND)[ (]+{_IDENTIFIER})*)"""
+)
 # The full stop of an abbreviated version ends no sentence.
 _BREAK = re.compile(r"\n\s*\n|(?!(?<=\b[vV])\.\s*[0-9])[.;:!?](?=\s|$)")
 _OTHER = re.compile(r"(?:[^a-z0-9.]|\.(?![0-9])|(?<![0-9])\.)+")
@@ -79,10 +103,15 @@ _KNOWN = [(name, re.compile(rf"\b(?:{p.replace('{version}', ' ?(?:v(?:ersion)?)?
 def licence_sentences(text: str) -> list[tuple[str, dict[str, str]]]:
     """Identifiers of the known sentences of a text in order, with the versions that they name.
 
-    Lines that only wrap a sentence don't end it.
+    Lines that only wrap a sentence don't end it.  A licence named by its
+    standard identifier counts as a sentence called ``tag``.
     """
-    found = []
+    found, end = [], 0
+    tags = [(m.start(), name) for m in _TAG.finditer(text) for name in re.findall(_IDENTIFIER, m["all"], re.I)][::-1]
     for sentence in _BREAK.split(text):
+        end = text.index(sentence, end) + len(sentence)
+        while tags and tags[-1][0] < end:
+            found.append(("tag", {"kind": tags.pop()[1]}))
         plain = " ".join(_OTHER.sub(" ", sentence.lower()).split())
         hits = [(m.start(), name, {k: v for k, v in m.groupdict().items() if v}) for name, pattern in _KNOWN for m in pattern.finditer(plain)]
         found += [(name, named) for _, name, named in sorted(hits, key=lambda h: h[:2])]
@@ -102,7 +131,8 @@ def match_rules(sentences: list[tuple[str, dict[str, str]]]) -> list[str]:
                 named = {key: value for _, groups in sentences[k : k + len(rule)] for key, value in groups.items()}
                 version = named.get("v", "")
                 version += ".0" if version and "." not in version else ""
-                licences.setdefault(licence.format(v=version, kind=_conditions(named.get("kind", ""))), k)
+                kind = named.get("kind", "")
+                licences.setdefault(licence.format(v=version, kind=_conditions(kind) if "cc-name" in rule else kind), k)
                 names[k : k + len(rule)] = [None] * len(rule)
     return sorted(licences, key=licences.get)
 
