@@ -23,7 +23,22 @@ KEY_SETTING = "spark.tableworks.pseudonymKey"
 EMAIL = r"[\p{L}0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 ADDRESS = r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
 PHONE = r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}(?![0-9])"
-DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])"
+# Ways to write a date; of two that fit, the first counts.
+_MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+DATES = {
+    "yyyy-MM-dd": "[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])",
+    "yyyy/MM/dd": "[12][0-9]{3}/[0-9]{2}/[0-9]{2}(?![0-9/])",
+    "dd.MM.yyyy": r"[0-9]{2}\.[0-9]{2}\.[12][0-9]{3}(?![0-9]|\.[0-9])",
+    "d.M.yyyy": r"[0-9]{1,2}\.[0-9]{1,2}\.[12][0-9]{3}(?![0-9]|\.[0-9])",
+    "MM/dd/yyyy": "(?:0[1-9]|1[0-2])/[0-9]{2}/[12][0-9]{3}(?![0-9/])",
+    "dd/MM/yyyy": "[0-9]{2}/[0-9]{2}/[12][0-9]{3}(?![0-9/])",
+    "M/d/yyyy": "[0-9]{1,2}/[0-9]{1,2}/[12][0-9]{3}(?![0-9/])",
+    "d MMMM yyyy": f"[0-9]{{1,2}} {_MONTH} [12][0-9]{{3}}(?![0-9])",
+    "MMMM d, yyyy": f"{_MONTH} [0-9]{{1,2}}, [12][0-9]{{3}}(?![0-9])",
+}
+DATE = f"(?:{'|'.join(DATES.values())})"
+# Country codes of phone numbers have one, two or three digits.
+COUNTRY_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{1,3})"
 CARD = r"[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
 # Social security numbers, without those that are never given out.
 SECURITY = r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])"
@@ -104,11 +119,26 @@ def _check_sum(digits: Column) -> Column:
     return F.aggregate(F.filter(values, lambda v: v.isNotNull()), F.lit(0), lambda total, v: total + F.when(v > 9, v - 9).otherwise(v))
 
 
+def _bare(value: Column) -> Column:
+    """Letters and digits alone, so that all spellings of a number are one value."""
+    return F.regexp_replace(value, "[^0-9A-Za-z]", "")
+
+
+def _refilled(value: Column, new: Column) -> Column:
+    """``value`` with its letters and digits replaced by those of ``new``, one after another."""
+
+    def fill(new: Column) -> Column:
+        place = lambda i: F.length(_bare(F.substr(value, F.lit(1), i + 1)))
+        return F.array_join(F.transform(F.split(value, ""), lambda c, i: F.when(c.rlike("[0-9A-Za-z]"), F.substr(new, place(i), F.lit(1))).otherwise(c)), "")
+
+    return F.transform(F.array(new), fill)[0]
+
+
 def _card(value: Column, key: str) -> Column:
-    digits = lambda text: F.regexp_replace(text, "[^0-9]", "")
-    check = lambda body: F.pmod(-_check_sum(digits(body)), F.lit(10)).cast("string")
-    body = F.substr(value, F.lit(1), F.length(value) - 1)
-    return F.when(check(body) == F.right(value, F.lit(1)), F.transform(F.array(permute_characters(body, key)), lambda b: F.concat(b, check(b)))[0])
+    check = lambda body: F.pmod(-_check_sum(body), F.lit(10)).cast("string")
+    body = F.substr(_bare(value), F.lit(1), F.length(_bare(value)) - 1)
+    moved = F.transform(F.array(permute_characters(body, key)), lambda b: F.concat(b, check(b)))[0]
+    return F.when(check(body) == F.right(value, F.lit(1)), _refilled(value, moved))
 
 
 def _account(value: Column, key: str) -> Column:
@@ -118,9 +148,9 @@ def _account(value: Column, key: str) -> Column:
         add = lambda rest, c: F.when(c.rlike("[0-9]"), rest * 10 + F.ascii(c) - 48).otherwise(rest * 100 + F.ascii(c) - 55) % 97
         return F.lpad((98 - F.aggregate(signs, F.lit(0), add)).cast("string"), 2, "0")
 
-    country, body = F.left(value, F.lit(2)), F.substr(value, F.lit(5))
+    country, body = F.left(value, F.lit(2)), F.substr(_bare(value), F.lit(5))
     moved = F.transform(F.array(permute_characters(body, key)), lambda b: F.concat(country, check(country, b), b))[0]
-    return F.when(check(country, body) == F.substr(value, F.lit(3), F.lit(2)), moved)
+    return F.when(check(country, body) == F.substr(value, F.lit(3), F.lit(2)), _refilled(value, moved))
 
 
 def _ten_digits(value: Column, key: str) -> Column:
@@ -140,9 +170,17 @@ def _ten_digits(value: Column, key: str) -> Column:
 def _date(value: Column, key: str) -> Column:
     low, high = _SPAN
     start = F.lit(_FIRST_DAY).cast("date")
-    day = F.datediff(value.try_cast("date"), start)
+    iso, *others = DATES
+    fits = {pattern: value.rlike(f"^{DATES[pattern]}$") for pattern in others}
+    date = F.coalesce(value.try_cast("date"), *(F.when(fit, F.try_to_date(value, pattern)) for pattern, fit in fits.items()))
+    day = F.datediff(date, start)
     within = F.pmod(day, F.lit(low * high))
-    return F.date_add(start, (day - within + permute_number(within, low, high, key)).cast("int")).cast("string")
+    moved = F.date_add(start, (day - within + permute_number(within, low, high, key)).cast("int"))
+
+    def written(new: Column) -> Column:
+        return F.coalesce(*(F.when(fit & F.try_to_date(value, pattern).isNotNull(), F.date_format(new, pattern)) for pattern, fit in fits.items()), new.cast("string"))
+
+    return F.transform(F.array(moved), written)[0]
 
 
 def _address(value: Column, key: str) -> Column:
@@ -174,18 +212,23 @@ def _credential(value: Column, key: str) -> Column:
 def pseudonym(value: Column, key: str) -> Column:
     """Pseudonym of one value as ``ANY`` finds it; null if the value isn't valid in its format."""
     local, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
-    prefix = F.regexp_extract(value, r"^\+[0-9]{1,3}(?![0-9])|^\+[0-9]", 0)
+    prefix = F.regexp_extract(value, COUNTRY_CODE, 0)
     trunk = F.regexp_extract(value, r"^\(?0", 0)
+
+    def after(head: Column) -> Column:
+        rest = F.substr(value, F.length(head) + 1)
+        return F.concat(head, _refilled(rest, permute_characters(_bare(rest), key)))
+
     return (
         F.when(value.rlike(f"^{NAME}"), _credential(value, key))
         .when(value.contains("@"), F.concat(permute_characters(local, key), F.lit("@"), domain))
-        .when(value.startswith("+"), F.concat(prefix, permute_characters(F.substr(value, F.length(prefix) + 1), key)))
+        .when(value.startswith("+"), after(prefix))
         .when(value.rlike(rf"^{ADDRESS}$"), _address(value, key))
         .when(value.rlike(rf"^{DATE}$"), _date(value, key))
         .when(value.rlike(rf"^{SECURITY}$"), _security(value, key))
         .when(value.rlike(rf"^{ACCOUNT}$"), _account(value, key))
         .when(value.rlike(rf"^{TEN_DIGITS}$"), _ten_digits(value, key))
-        .when(value.rlike(rf"^{TRUNK}$"), F.concat(trunk, permute_characters(F.substr(value, F.length(trunk) + 1), key)))
+        .when(value.rlike(rf"^{TRUNK}$"), after(trunk))
         .otherwise(_card(value, key))
     )
 
@@ -203,7 +246,16 @@ def with_pseudonyms(docs: DataFrame, key: str, text_column: str = "text", count_
     column that gets the number of values replaced.  An e-mail address keeps
     its domain, a phone number its country code or leading 0, an account number its country, and card
     and account numbers have right check digits.  Rows and other columns stay as they were.
+
+    Blanks, hyphens and the like don't tell numbers apart, nor do the ways to
+    write a date (see ``DATES``), so all spellings of a value stay linked.  A
+    phone number with its country code and the same one without are two values.
+
+    Whoever has ``key`` can undo the pseudonyms, so it must not be empty.  It is
+    part of the query plan: keep plans and event logs as safe as the key.
     """
+    if not key:
+        raise ValueError("pseudonyms need a secret key")
     text = F.col(f"`{text_column}`")
     found, new = "__found", "__new"
     # Texts without a digit, @ or assignment hold no such value.
@@ -220,8 +272,7 @@ def with_pseudonyms(docs: DataFrame, key: str, text_column: str = "text", count_
 def pseudonymous_documents_job(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with pseudonyms, under the key in the session setting ``spark.tableworks.pseudonymKey``.
 
-    Keep that key secret: who knows it can undo the pseudonyms.  Without one,
-    anybody can.
+    Without one it fails, as anybody could undo the pseudonyms.
     """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return with_pseudonyms(docs, spark.conf.get(KEY_SETTING, ""), count_column="n_replaced")

@@ -3,9 +3,10 @@
 import datetime
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from tableworks.llm.pseudonyms import permute_characters, permute_number, pseudonymous_documents_job, with_pseudonyms
+from tableworks.llm.pseudonyms import KEY_SETTING, permute_characters, permute_number, pseudonymous_documents_job, with_pseudonyms
 
 
 def luhn(text):
@@ -42,6 +43,36 @@ def test_dates_of_all_years(spark):
     assert moved == (146097, "2000-01-01", "2399-12-31")
 
 
+def test_spellings_stay_linked(spark):
+    groups = [
+        ["4111 1111 1111 1111", "4111111111111111", "4111-1111-1111-1111"],
+        ["GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432", "GB82-WEST-1234-5698-7654-32"],
+        ["+49301234567", "+49 30 1234567", "+49 (30) 123-45-67"],
+        ["030 1234567", "030/1234567", "(030) 123 45 67"],
+    ]
+    for group in groups:
+        found = [t for t, n in texts(spark, *group) if n == 1]
+        assert len(found) == len(group) and len({re.sub(r"\W", "", t) for t in found}) == 1
+        assert all(re.sub(r"\w", "x", a) == re.sub(r"\w", "x", b) and a != b for a, b in zip(found, group))
+    codes = ["+49301234567", "+15550100200", "+3581234567", "+442079460958"]
+    assert [t[: len(c)] for (t, _), c in zip(texts(spark, *codes), ["+49", "+1", "+358", "+44"])] == ["+49", "+1", "+358", "+44"]
+
+
+def test_ways_to_write_a_date(spark):
+    ways = {"1987-02-28": "%Y-%m-%d", "28.02.1987": "%d.%m.%Y", "02/28/1987": "%m/%d/%Y", "28/02/1987": "%d/%m/%Y", "1987/02/28": "%Y/%m/%d", "28 February 1987": "%d %B %Y", "February 28, 1987": "%B %d, %Y", "2/28/1987": "%m/%d/%Y", "28.2.1987": "%d.%m.%Y"}
+    found = texts(spark, *[f"on {way}." for way in ways])
+    assert {n for _, n in found} == {1}
+    assert len({datetime.datetime.strptime(t[3:-1], form) for (t, _), form in zip(found, ways.values())}) == 1
+    assert "1987-02-28" not in found[0][0]
+    wrong = ["31.02.1987", "13/13/1987", "31 February 1987"]
+    assert texts(spark, *wrong) == [(w, 0) for w in wrong]
+
+
+def test_needs_a_key(spark, folder):
+    with pytest.raises(ValueError, match="secret key"):
+        pseudonymous_documents_job(spark, folder)
+
+
 def test_security_numbers(spark):
     values = ["001-01-0001", "665-99-9999", "667-01-0001", "899-99-9999", "123-45-6789"]
     found = [t for t, _ in texts(spark, *values)]
@@ -98,7 +129,7 @@ def test_phone_numbers_without_country_code(spark):
         assert n == 1 and value not in text and re.sub("[0-9]", "9", text) == re.sub("[0-9]", "9", f"call {value}.")
     digits = [re.sub("[^0-9]", "", t) for t, _ in found[:3]]
     assert digits[0] == digits[1] == digits[2][1:]
-    others = ["01.02.2024 12:30", "02139-4307", "ISBN 0306406152", "0.123456789", "1 234 567 890"]
+    others = ["31.02.2024 12:30", "02139-4307", "ISBN 0306406152", "0.123456789", "1 234 567 890"]
     assert texts(spark, *others) == [(v, 0) for v in others]
 
 
@@ -117,7 +148,9 @@ def test_one_to_one(spark):
 
 def test_all_documents(spark, folder):
     before = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    spark.conf.set(KEY_SETTING, "made up for this test")
     rows = pseudonymous_documents_job(spark, folder).collect()
+    spark.conf.unset(KEY_SETTING)
     assert {r.doc_id for r in rows} == set(before) and any(r.n_replaced for r in rows)
     mails = re.compile(r"[a-z]+\.[0-9]+@mail[0-9]\.example\.com")
     old, new = ({m for t in side if t for m in mails.findall(t)} for side in (before.values(), [r.text for r in rows]))
