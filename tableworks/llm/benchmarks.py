@@ -5,14 +5,16 @@ go to every task, where a bit table turns away nearly all positions of a
 document at once; what is left is looked up and compared word for word.
 Documents are read once and not shuffled.
 
-The hashes are sent in blocks of ``BLOCK_WORDS`` item words, so what a task
-holds at once is bounded however large the benchmark is; each further block
-adds its hits to those of the blocks before.
+The items are sent in blocks of ``BLOCK_WORDS`` words, for which a Python worker
+needs about 200 MB, once for all its tasks.  A larger benchmark takes several
+passes over the documents; each adds its hits to those of the passes before, so
+neither the driver nor a task ever holds more than one block.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,10 +23,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableworks.llm.words import ALPHANUMERIC, words_of
+from tableworks.session import durable
 from tableworks.sources.files import read_table
 
 WINDOW = 13
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 200_000
 MIN_SHARE = 20
 
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -103,12 +106,24 @@ _FOUND_TYPE = pa.struct(
 )
 
 
+_built: dict[str, Windows] = {}
+
+
+def _windows(name: str, items, size: int) -> Windows:
+    """The windows of a block, built by the first task of a worker that needs them."""
+    if name not in _built:
+        _built.clear()
+        _built[name] = Windows(items.value, size)
+    return _built[name]
+
+
 def _finder(items, size: int):
     """Column function that adds the hits of one block of items, a broadcast list of (item, text)."""
+    name = uuid.uuid4().hex
 
     @F.arrow_udf(_FOUND)
     def find(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        windows = Windows(items.value, size)
+        windows = _windows(name, items, size)
         for texts, before in batches:
             old, at, parts = before.to_pylist(), 0, []
             for words in words_of(texts, ALPHANUMERIC):
@@ -134,10 +149,10 @@ def _blocks(benchmark: DataFrame, item_column: str, text_column: str) -> Iterato
         yield block
 
 
-def benchmark_hits(
-    docs: DataFrame, benchmark: DataFrame, text_column: str = "text", item_column: str = "item_id", item_text: str = "text", window: int = WINDOW
-) -> Column:
-    """A column for ``docs``: ``n_words``, ``n_hit``, ``items`` and ``spans`` of the benchmark words in each text.
+def with_benchmark_hits(
+    docs: DataFrame, benchmark: DataFrame, name: str, text_column: str = "text", item_column: str = "item_id", item_text: str = "text", window: int = WINDOW
+) -> DataFrame:
+    """``docs`` with a column ``name`` of ``n_words``, ``n_hit``, ``items`` and ``spans`` of the benchmark words in each text.
 
     Words are runs of letters and digits, letter case of A-Z ignored.  A word
     is hit when it lies in ``window`` consecutive words of an item, or in all
@@ -146,12 +161,17 @@ def benchmark_hits(
     identifier or words match nothing, and items that share an identifier
     count as one.
     """
-    found = F.lit(None).cast(f"struct<{_FOUND.replace('n_words ', 'n_words:').replace('n_hit ', 'n_hit:').replace('items ', 'items:').replace('spans ', 'spans:')}>")
+    found = F.lit(None).cast("struct<n_words:bigint,n_hit:bigint,items:array<string>,spans:array<struct<start:int,stop:int>>>")
     context = docs.sparkSession.sparkContext
     blocks = _blocks(benchmark, item_column, item_text)
-    for block in [next(blocks, []), *blocks]:
-        found = _finder(context.broadcast(block), window)(F.col(f"`{text_column}`"), found)
-    return found
+    shared = context.broadcast(next(blocks, []))
+    docs = docs.withColumn(name, _finder(shared, window)(F.col(f"`{text_column}`"), found))
+    for block in blocks:
+        docs = durable(docs)
+        shared.destroy()
+        shared = context.broadcast(block)
+        docs = docs.withColumn(name, _finder(shared, window)(F.col(f"`{text_column}`"), F.col(name)))
+    return docs
 
 
 def contaminated(found: Column, min_share: int = MIN_SHARE) -> Column:
@@ -162,7 +182,7 @@ def contaminated(found: Column, min_share: int = MIN_SHARE) -> Column:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", min_share: int = MIN_SHARE) -> DataFrame:
     """``docs`` without the documents that ``contaminated`` names; columns and other rows as they were."""
     found = "__found"
-    return docs.withColumn(found, benchmark_hits(docs, benchmark, text_column)).filter(~contaminated(F.col(found), min_share)).drop(found)
+    return with_benchmark_hits(docs, benchmark, found, text_column).filter(~contaminated(F.col(found), min_share)).drop(found)
 
 
 def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -180,15 +200,16 @@ def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 def cut_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_column: str = "text") -> DataFrame:
     """``docs`` with every hit span removed from its text, from the first to the last hit word; no row is dropped."""
-    text = F.col(f"`{text_column}`")
-    return docs.withColumn(text_column, F.arrow_udf(_without_spans, "string")(text, benchmark_hits(docs, benchmark, text_column)["spans"]))
+    text, found = F.col(f"`{text_column}`"), "__found"
+    marked = with_benchmark_hits(docs, benchmark, found, text_column)
+    return marked.withColumn(text_column, F.arrow_udf(_without_spans, "string")(text, F.col(found)["spans"])).drop(found)
 
 
 def benchmark_contamination_job(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark words, items and verdict for every document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     found = F.col("found")
-    return docs.select("doc_id", benchmark_hits(docs, read_table(spark, folder, "benchmark")).alias("found")).select(
+    return with_benchmark_hits(docs, read_table(spark, folder, "benchmark"), "found").select(
         "doc_id",
         found["n_words"].alias("n_words"),
         found["n_hit"].alias("n_hit"),

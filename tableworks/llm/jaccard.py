@@ -289,9 +289,9 @@ def near_copies(
     clusters = components(prefix_links(durable(groups.withColumn("node", number).drop("group_id")), percent))
 
     # One text stands for each distinct set of a cluster that has several.
-    sets = some.groupBy("group_id", "set_id").agg(F.min(F.struct("text_sha256", "size")).alias("t")).select("group_id", "set_id", "t.*")
+    sets = some.groupBy("group_id", "set_id").agg(F.min(F.struct("text_sha256", "doc_id", "size")).alias("t")).select("group_id", "set_id", "t.*")
     sets = sets.withColumn("number", number).join(clusters, F.col("number") == F.col("node"), "left")
-    sets = sets.select(F.coalesce("component", "number").alias("cluster"), "set_id", "text_sha256", "size")
+    sets = sets.select(F.coalesce("component", "number").alias("cluster"), "set_id", "text_sha256", F.col("doc_id").alias("first_id"), "size")
     totals = sets.groupBy("cluster").agg(F.count(F.lit(1)).alias("sets"), F.sum("size").alias("members")).filter("sets > 1")
     n_blocks = F.greatest(F.ceil(F.col("sets") / BLOCK_SETS), F.ceil(F.col("members") / BLOCK_MEMBERS))
     sets = sets.join(totals.select("cluster", n_blocks.cast("int").alias("blocks")), "cluster").drop("size")
@@ -313,7 +313,9 @@ def _verified(rows: DataFrame, sets: DataFrame, words: int, percent: int) -> Dat
     def build(texts: pa.Array) -> pa.Array:
         return pa.array([s.tobytes() for s in word_sets(texts, words)], type=pa.binary())
 
-    texts = rows.select(F.sha2("text", 256).alias("text_sha256"), "text").join(sets, "text_sha256").dropDuplicates(["text_sha256", "set_id"])
+    # Joined by identifier as well, so that only one of all copies of a text is met, and they don't share a task.
+    digests = rows.select("doc_id", F.sha2("text", 256).alias("sha"), "text")
+    texts = digests.join(sets, digests["doc_id"].eqNullSafe(sets["first_id"]) & (F.col("sha") == F.col("text_sha256"))).dropDuplicates(["sha", "set_id"])
     built = texts.select("cluster", "set_id", "blocks", F.arrow_udf(build, "binary")("text").alias("members"))
     placed = in_blocks(built, "cluster", "set_id", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"), F.col("blocks"))
     return placed.select("cluster", "i", "j", "set_id", "members").mapInArrow(_compare(percent), "a binary, b binary")

@@ -210,14 +210,17 @@ def _packer(size: int):
 def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces, filling sequences of ``size`` tokens.
 
-    Groups hold about ``GROUP_PIECES`` pieces each, dealt by a hash of the
-    whole row, so one long or often repeated document spreads over all groups.
+    Groups hold about ``GROUP_PIECES`` pieces each, dealt by a number that each
+    row has to itself, so one long or often repeated document spreads over all
+    groups.  Token ids stay out of the groups and are joined back afterwards.
     """
-    pieces = durable(pieces)
+    pieces = durable(pieces.withColumn("pack_row", F.monotonically_increasing_id()))
     groups = max(1, -(-pieces.count() // GROUP_PIECES))
-    dealt = pieces.withColumn("pack_group", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema]
-    return dealt.groupBy("pack_group").applyInPandas(_packer(size), ", ".join([*fields, "sequence_id long", "offset long"]))
+    has_ids = "ids" in pieces.columns
+    dealt = pieces.withColumn("pack_group", F.pmod(F.xxhash64("pack_row"), F.lit(groups))).drop("ids" if has_ids else "pack_row")
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in dealt.drop("pack_group").schema]
+    placed = dealt.groupBy("pack_group").applyInPandas(_packer(size), ", ".join([*fields, "sequence_id long", "offset long"]))
+    return placed.join(pieces.select("pack_row", "ids"), "pack_row").drop("pack_row") if has_ids else placed
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, with_ids: bool = False) -> DataFrame:

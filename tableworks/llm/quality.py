@@ -83,7 +83,8 @@ def _logistic(terms: np.ndarray, good: np.ndarray, counts: np.ndarray, damping:
 def fit_quality(docs: DataFrame, labels: DataFrame, text_column: str = "text", id_column: str = "doc_id", max_texts: int = MAX_TEXTS) -> QualityModel:
     """Fit on about ``max_texts`` texts of each label; ``labels`` has ``key`` and ``label``, 1 for good and 0 for bad.
 
-    Half of the sample fills the dictionaries, half calibrates.  Without
+    Whole texts fill each dictionary until it holds ``DICTIONARY_BYTES`` or
+    half of its sample; all others calibrate.  Without
     texts of both labels, every text scores the share of good labels, or one
     half if there are no labels.
     """
@@ -94,9 +95,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, text_column: str = "text", i
         return model
     rest = {}
     for q in (0, 1):
-        half = len(texts[q]) // 2
-        model.dictionaries[q] = "\n".join(texts[q][:half]).encode()[:DICTIONARY_BYTES].ljust(8)
-        rest[q] = texts[q][half:]
+        ends = np.cumsum([len(t.encode()) + 1 for t in texts[q]])
+        used = min(len(texts[q]) // 2, int(np.searchsorted(ends, DICTIONARY_BYTES)) + 1)
+        model.dictionaries[q] = "\n".join(texts[q][:used]).encode().ljust(8)
+        rest[q] = texts[q][used:]
     sizes_of = Sizes(model.dictionaries)
     sizes = np.array([sizes_of(t) for q in (0, 1) for t in rest[q]])
     is_good = np.repeat([0.0, 1.0], [len(rest[0]), len(rest[1])])

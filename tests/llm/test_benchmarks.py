@@ -4,7 +4,7 @@ import hashlib
 import re
 
 from tableworks.llm import benchmarks
-from tableworks.llm.benchmarks import benchmark_contamination_job, benchmark_hits, cut_benchmark_passages, drop_contaminated
+from tableworks.llm.benchmarks import benchmark_contamination_job, cut_benchmark_passages, drop_contaminated, with_benchmark_hits
 
 
 def words(text):
@@ -48,8 +48,7 @@ def test_blocks_of_items_add_up(spark, documents, monkeypatch):
     monkeypatch.setattr(benchmarks, "BLOCK_WORDS", 3)
     known = [(1, "red green blue"), (2, "Green BLUE"), (3, None), (None, "sun"), (4, "?!"), (5, "été à nice"), (6, "blue")]
     docs = [(1, "A red-green, blue sky"), (2, "ÉTÉ été À nice été à nice"), (3, None), (4, "..."), (5, "sun"), (6, "x " * 50_000 + "green blue")]
-    found = benchmark_hits(documents(*docs), items(spark, *known))
-    rows = documents(*docs).select("doc_id", found.alias("f")).collect()
+    rows = with_benchmark_hits(documents(*docs), items(spark, *known), "f").collect()
     assert sorted([(r.doc_id, r.f.n_words, r.f.n_hit, len(r.f["items"])) for r in rows]) == [r[:4] for r in plain(docs, known)]
 
 

@@ -2,13 +2,14 @@
 
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from tableworks.llm import packing
 from tableworks.llm.packing import ChunkTokenizer, cut_documents, pack_documents, packed_documents_job
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -63,3 +64,11 @@ def test_odd_rows(spark, documents):
     assert sorted((p.doc_id or 0, p.start, p.length) for p in pieces) == [(0, 0, 1), (1, 0, 1), (1, 0, 1), (2, 0, 2048), (2, 2048, 2048), (2, 4096, 905)]
     assert all(len(p.ids) == p.length for p in pieces)
     assert cut_documents(documents(), PATH).count() == 0 and pack_documents(documents(), PATH).count() == 0
+
+
+def test_repeated_rows_spread(spark, documents, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 100)
+    pieces = pack_documents(documents(*[(1, "one and the same")] * 1000), PATH).collect()
+    check_places(pieces)
+    groups = Counter(p.sequence_id >> 32 for p in pieces)
+    assert len(groups) == 10 and max(groups.values()) < 200
