@@ -14,11 +14,12 @@ very many pages needs no comparison of all its pairs.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 from hashlib import blake2b
 from html.parser import HTMLParser
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -56,6 +57,50 @@ OTHER_NAMES = re.compile(
 MAIN, UNSURE = True, False
 
 
+# Where a tag begins; like browsers, we leave out one that the page ends in.
+_TAIL = re.compile("<(?=[A-Za-z/!?])")
+
+
+class Left(list):
+    """Open elements that are left out.  Looking one up takes the same time however many there are."""
+
+    def __init__(self, *tags: str):
+        super().__init__()
+        self.counts: Counter[str] = Counter()
+        self.ending: list[int] = []  # places of those that a start tag may end, or that keep it from ending others
+        for tag in tags:
+            self.append(tag)
+
+    def __contains__(self, tag: object) -> bool:
+        return self.counts[tag] > 0
+
+    def append(self, tag: str) -> None:
+        if tag in ENDED_BY or tag in _CLOSED:
+            self.ending.append(len(self))
+        self.counts[tag] += 1
+        super().append(tag)
+
+    def cut(self, size: int) -> None:
+        """Close all but the first ``size``."""
+        self.counts.subtract(self[size:])
+        del self[size:]
+        while self.ending and self.ending[-1] >= size:
+            self.ending.pop()
+
+    def end_implied(self, tag: str) -> None:
+        """Close the elements that a start tag ends."""
+        # Elements of the same kind end each other, so there are few before one that keeps the tag from going on.
+        for k in reversed(self.ending):
+            if self[k] in _CLOSED:
+                return
+            if tag in ENDED_BY[self[k]]:
+                self.cut(k)
+
+    def all_implied(self) -> bool:
+        """Whether every one may end without an end tag."""
+        return sum(self.counts[t] for t in ENDED_BY) == len(self)
+
+
 class Blocks(HTMLParser):
     """Text blocks of a page in order, each with whether it stands in the article."""
 
@@ -64,33 +109,33 @@ class Blocks(HTMLParser):
         self.found: list[tuple[str, bool]] = []
         self.text: list[str] = []
         self.main: list[str] = []  # open article and main elements
-        self.skipped: list[str] = []  # element that is left out, and the open ones in it
-        self.feed(html)
+        self.skipped = Left()  # element that is left out, and the open ones in it
+        self.comments_end = True
+        end = html.rfind(">") + 1
+        self.feed(html[:end] + _TAIL.split(html[end:], maxsplit=1)[0])
         self.close()
         self.end_block()
 
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """Where a comment ends; once one has no end, the rest of the page isn't searched again for each later one."""
+        place = super().parse_comment(i, report) if self.comments_end else -1
+        self.comments_end = place >= 0
+        return place
+
     def end_block(self) -> None:
         if text := " ".join("".join(self.text).split()):
             self.found.append((text, MAIN if self.main else UNSURE))
         self.text = []
 
-    def end_implied(self, tag: str) -> None:
-        """Close the left-out elements that a start tag ends."""
-        for k in reversed(range(len(self.skipped))):
-            if tag in ENDED_BY.get(self.skipped[k], ()):
-                del self.skipped[k:]
-            elif self.skipped[k] in _CLOSED:
-                return
-
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         article = tag in ("article", "main") and not OTHER_NAMES.search(names)
-        self.end_implied(tag)
+        self.skipped.end_implied(tag)
         if self.skipped and not (article and not self.main):  # an article ends furniture that was never closed
             if tag not in VOID_TAGS and (tag in BLOCK_TAGS or tag == self.skipped[0]):
                 self.skipped.append(tag)
             return
-        self.skipped = []
+        self.skipped = Left()
         if tag in BLOCK_TAGS:
             self.end_block()
         elif tag == "br":
@@ -99,19 +144,21 @@ class Blocks(HTMLParser):
             return
         # A header inside an article holds its headline.
         if tag in OTHER_TAGS or (tag == "header" and not self.main) or (tag not in ("html", "body") and OTHER_NAMES.search(names)):
-            self.skipped = [tag]
+            self.skipped = Left(tag)
         elif article:
             self.main.append(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if self.skipped:
             if tag in self.skipped:
-                while self.skipped.pop() != tag:
-                    pass
+                last = len(self.skipped) - 1
+                while self.skipped[last] != tag:
+                    last -= 1
+                self.skipped.cut(last)
                 if self.skipped:
                     return
-            elif (self.main and tag == self.main[-1]) or (tag in BLOCK_TAGS - {"p"} and all(t in ENDED_BY for t in self.skipped)):
-                self.skipped = []  # nor does furniture outlast the article or the list that it stands in
+            elif (self.main and tag == self.main[-1]) or (tag in BLOCK_TAGS - {"p"} and self.skipped.all_implied()):
+                self.skipped = Left()  # nor does furniture outlast the article or the list that it stands in
             else:
                 return
         if tag in BLOCK_TAGS:
@@ -124,12 +171,31 @@ class Blocks(HTMLParser):
             self.text.append(data)
 
 
+def _longest(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Length of the longest common subsequence of ``own`` and each beginning of ``other``."""
+    best = np.zeros(len(other) + 1, dtype=np.int32)
+    for mark in own:
+        best[1:] = np.maximum(best[1:], best[:-1] + (other == mark))
+        np.maximum.accumulate(best, out=best)
+    return best
+
+
+def _shared(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Which of ``own`` are in a longest common subsequence; halves are solved apart, so memory stays in proportion."""
+    if len(own) < 2 or not len(other):
+        return np.isin(own, other)
+    half = len(own) // 2
+    cut = int(np.argmax(_longest(own[:half], other) + _longest(own[half:][::-1], other[::-1])[::-1]))
+    return np.concatenate([_shared(own[:half], other[:cut]), _shared(own[half:], other[cut:])])
+
+
 def without_shared(own: list[int], other: list[int]) -> list[bool]:
-    """Which of the ``own`` blocks remain when those in a common subsequence with ``other`` go."""
-    keep = [True] * len(own)
-    for match in SequenceMatcher(None, own, other, autojunk=False).get_matching_blocks():
-        keep[match.a : match.a + match.size] = [False] * match.size
-    return keep
+    """Which of the ``own`` blocks remain when those in a longest common subsequence with ``other`` go."""
+    mine, theirs = np.array(own, dtype=np.int64), np.array(other, dtype=np.int64)
+    both = np.flatnonzero(np.isin(mine, theirs))
+    keep = np.ones(len(mine), dtype=bool)
+    keep[both[_shared(mine[both], theirs[np.isin(theirs, mine)])]] = False
+    return keep.tolist()
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,9 +1,11 @@
 """Main text of pages: known articles, page furniture of several kinds, and pages without an article element."""
 
+import random
 import re
+import time
 from html import unescape
 
-from tableworks.llm.pages import Blocks, extract_text, page_text_job
+from tableworks.llm.pages import Blocks, extract_text, page_text_job, without_shared
 
 
 def texts(spark, *rows):
@@ -71,3 +73,33 @@ def test_nearest_page_has_most_folders_in_common(spark):
     rows = [(1, "http://a.example/en/1", page.format("Shop", "one")), (2, "http://a.example/en/2", page.format("Shop", "two"))]
     rows += [(3, "http://a.example/de/1", page.format("Laden", "eins")), (4, "http://a.example/de/2", page.format("Laden", "zwei"))]
     assert texts(spark, *rows) == {1: "one", 2: "two", 3: "eins", 4: "zwei"}
+
+
+def test_broken_pages_take_time_in_proportion():
+    """Made-up pages of nothing but elements that are never closed: eight times the size takes far less than 64 times as long."""
+    for unit in ("<a ", "<!-- x > ", "<div class=ad>", "<div class=ad></b>", "<li class=ad><ul>", "<title> x ", "<p class=ad><b>x<p>"):
+        times = []
+        for size in (20_000, 160_000):
+            begin = time.process_time()
+            Blocks(unit * (size // len(unit)))
+            times.append(time.process_time() - begin)
+        assert times[1] < 25 * times[0] + 0.2, unit
+
+
+def textbook(own, other):
+    """Length of the longest common subsequence by the plain recurrence."""
+    table = [[0] * (len(other) + 1) for _ in range(len(own) + 1)]
+    for i, a in enumerate(own):
+        for j, b in enumerate(other):
+            table[i + 1][j + 1] = table[i][j] + 1 if a == b else max(table[i][j + 1], table[i + 1][j])
+    return table[-1][-1]
+
+
+def test_longest_common_subsequence():
+    rng = random.Random(6)
+    cases = [([rng.randint(0, 9) for _ in range(rng.randint(0, 25))], [rng.randint(0, 9) for _ in range(rng.randint(0, 25))]) for _ in range(300)]
+    for own, other in [([1, 10, 2, 11, 3, 12, 4, 20, 21], [20, 21, 1, 13, 2, 14, 3, 15, 4]), *cases]:
+        keep = without_shared(own, other)
+        shared = iter(other)
+        gone = [mark for mark, kept in zip(own, keep) if not kept]
+        assert len(gone) == textbook(own, other) and all(mark in shared for mark in gone)
