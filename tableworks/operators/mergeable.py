@@ -13,12 +13,17 @@ finished.  A group with a third of all rows thus costs one state per task.
 
     register_mergeable("longest", Longest())
     aggregate_by_name(lines, ["author"], {"longest_word": ("longest", "word")})
+
+With very many small groups, the calls for each group take most of the time.
+``MergeableColumns`` has the same four methods, but each call handles all groups
+of a batch, whose states form an Arrow column.
 """
 
 from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import reduce
 from typing import Any, Protocol
 
 import numpy as np
@@ -47,50 +52,109 @@ class Mergeable(Protocol):
         """The result for all rows of a group."""
 
 
-_NAMED: dict[str, Mergeable] = {}
+class MergeableColumns(Protocol):
+    """An aggregate in parts for all groups of a batch at once.
+
+    ``group`` tells for each row which of ``states`` it belongs to; it ascends.
+    """
+
+    result: str  # SQL type of what finish returns
+    state: str  # SQL type of a state
+
+    def start(self, groups: int) -> pa.Array:
+        """As many states of no rows."""
+
+    def update(self, states: pa.Array, group: np.ndarray, *columns: pa.Array) -> pa.Array:
+        """The states with some rows added."""
+
+    def merge(self, states: pa.Array, group: np.ndarray, others: pa.Array) -> pa.Array:
+        """The states with other states of the same groups merged in."""
+
+    def finish(self, states: pa.Array) -> pa.Array | list:
+        """The result of each group."""
+
+
+class _EachGroup:
+    """Lets a ``Mergeable`` handle the groups of a batch one after another; its states travel pickled."""
+
+    state = "binary"
+
+    def __init__(self, aggregate: Mergeable):
+        self.aggregate, self.result = aggregate, aggregate.result
+
+    def start(self, groups: int) -> pa.Array:
+        return pa.array([pickle.dumps(self.aggregate.start())] * groups, pa.binary())
+
+    def update(self, states: pa.Array, group: np.ndarray, *columns: pa.Array) -> pa.Array:
+        return self._folded(states, group, lambda state, at, n: self.aggregate.update(state, *(c.slice(at, n) for c in columns)))
+
+    def merge(self, states: pa.Array, group: np.ndarray, others: pa.Array) -> pa.Array:
+        def merged(state: Any, at: int, n: int) -> Any:
+            return reduce(self.aggregate.merge, map(pickle.loads, others.slice(at, n).to_pylist()), state)
+
+        return self._folded(states, group, merged)
+
+    def finish(self, states: pa.Array) -> list:
+        return [self.aggregate.finish(pickle.loads(s)) for s in states.to_pylist()]
+
+    def _folded(self, states: pa.Array, group: np.ndarray, fold: Callable[[Any, int, int], Any]) -> pa.Array:
+        out = states.to_pylist()
+        starts = np.flatnonzero(np.diff(group, prepend=-1))
+        for at, n in zip(starts.tolist(), np.diff(np.append(starts, len(group))).tolist()):
+            out[group[at]] = pickle.dumps(fold(pickle.loads(out[group[at]]), at, n))
+        return pa.array(out, pa.binary())
+
+
+_NAMED: dict[str, MergeableColumns] = {}
 
 
-def register_mergeable(name: str, aggregate: Mergeable) -> None:
+def register_mergeable(name: str, aggregate: Mergeable | MergeableColumns) -> None:
     """Make ``aggregate`` callable as ``name``, in place of any earlier one."""
-    _NAMED[name] = aggregate
+    _NAMED[name] = aggregate if hasattr(aggregate, "state") else _EachGroup(aggregate)
 
 
-def _runs(batch: pa.RecordBatch, keys: int) -> Iterator[tuple[tuple, int, int]]:
-    """Key values, first row and number of rows of each run of equal keys."""
-    if not len(batch):
-        return
-    change = np.zeros(len(batch), dtype=bool)
+def _firsts(keys: Sequence[pa.Array]) -> np.ndarray:
+    """Which rows begin a run of equal keys."""
+    change = np.zeros(len(keys[0]), dtype=bool)
     change[0] = True
-    for column in batch.columns[:keys]:
+    for column in keys:
         codes = column.dictionary_encode(null_encoding="encode").indices.to_numpy()
         change[1:] |= codes[1:] != codes[:-1]
-    starts = np.flatnonzero(change)
-    values = zip(*(c.take(pa.array(starts)).to_pylist() for c in batch.columns[:keys])) if keys else [()]
-    yield from zip(values, starts.tolist(), np.diff(np.append(starts, len(batch))).tolist())
+    return change
 
 
-def _fold(aggregates: Sequence[Mergeable], keys: int, add: Callable, last: Callable, schema: T.StructType):
+def _fold(aggregates: Sequence[MergeableColumns], keys: int, add: Callable, last: Callable, schema: T.StructType):
     """Fold each run of equal keys into one state per aggregate; rows arrive in order of the keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = to_arrow_schema(schema)
 
-        def packed(rows: list[tuple]) -> pa.RecordBatch:
-            return pa.record_batch([pa.array(c, type=f.type) for c, f in zip(zip(*rows), kind)], schema=kind)
+        def packed(names: list[pa.Array], states: list[pa.Array]) -> pa.RecordBatch:
+            columns = [*names, *map(last, aggregates, states)]
+            return pa.record_batch([c.cast(f.type) if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, kind)], schema=kind)
 
-        current, states, done = None, [], []
+        # The last group of a batch may go on in the next one: its keys and states, of one row each.
+        held: tuple[list[pa.Array], list[pa.Array]] | None = None
         for batch in batches:
-            for key, start, n in _runs(batch, keys):
-                if key != current:
-                    if current is not None:
-                        done.append((*current, *map(last, aggregates, states)))
-                    current, states = key, [a.start() for a in aggregates]
-                states = add(states, batch.slice(start, n))
-            if done:
-                yield packed(done)
-                done = []
-        if current is not None:
-            yield packed([(*current, *map(last, aggregates, states))])
+            if not len(batch):
+                continue
+            names = batch.columns[:keys]
+            if held:
+                names = [pa.concat_arrays(pair) for pair in zip(held[0], names)]
+            first = _firsts(names)
+            group, groups = np.cumsum(first) - 1, int(first.sum())
+            if held:
+                states = [pa.concat_arrays([s, a.start(groups - 1)]) for a, s in zip(aggregates, held[1])]
+                group = group[1:]
+            else:
+                states = [a.start(groups) for a in aggregates]
+            states = add(states, group, batch.columns[keys:])
+            names = [c.take(pa.array(np.flatnonzero(first))) for c in names]
+            if groups > 1:
+                yield packed([c[:-1] for c in names], [s[:-1] for s in states])
+            held = [c[-1:] for c in names], [s[-1:] for s in states]
+        if held:
+            yield packed(*held)
 
     return run
 
@@ -102,21 +166,19 @@ def aggregate_by_name(df: DataFrame, keys: Sequence[str], calls: Mapping[str, tu
     """
     aggregates = [_NAMED[name] for name, *_ in calls.values()]
     wanted = [columns for _, *columns in calls.values()]
-    bounds = np.cumsum([len(keys), *map(len, wanted)]).tolist()
+    bounds = np.cumsum([0, *map(len, wanted)]).tolist()
     groups = [F.col(f"`{k}`") for k in keys]
     rows = df.select(*groups, *(F.col(f"`{c}`").alias(f"value_{i}") for i, c in enumerate(c for columns in wanted for c in columns)))
 
-    def update(states: list, rows: pa.RecordBatch) -> list:
-        return [a.update(s, *rows.columns[i:j]) for a, s, i, j in zip(aggregates, states, bounds, bounds[1:])]
+    def update(states: list[pa.Array], group: np.ndarray, columns: list[pa.Array]) -> list[pa.Array]:
+        return [a.update(s, group, *columns[i:j]) for a, s, i, j in zip(aggregates, states, bounds, bounds[1:])]
 
-    def merge(states: list, rows: pa.RecordBatch) -> list:
-        for at in range(len(rows)):
-            states = [a.merge(s, pickle.loads(c[at].as_py())) for a, s, c in zip(aggregates, states, rows.columns[len(keys) :])]
-        return states
+    def merge(states: list[pa.Array], group: np.ndarray, columns: list[pa.Array]) -> list[pa.Array]:
+        return [a.merge(s, group, others) for a, s, others in zip(aggregates, states, columns)]
 
     key_fields = rows.schema.fields[: len(keys)]
-    parts = T.StructType([*key_fields, *(T.StructField(c, T.BinaryType()) for c in calls)])
+    parts = T.StructType([*key_fields, *(T.StructField(c, T._parse_datatype_string(a.state)) for c, a in zip(calls, aggregates))])
     whole = T.StructType([*key_fields, *(T.StructField(c, T._parse_datatype_string(a.result)) for c, a in zip(calls, aggregates))])
-    states = rows.sortWithinPartitions(*groups).mapInArrow(_fold(aggregates, len(keys), update, lambda _, s: pickle.dumps(s), parts), parts)
+    states = rows.sortWithinPartitions(*groups).mapInArrow(_fold(aggregates, len(keys), update, lambda _, s: s, parts), parts)
     dealt = states.repartition(*groups).sortWithinPartitions(*groups)
     return dealt.mapInArrow(_fold(aggregates, len(keys), merge, lambda a, s: a.finish(s), whole), whole)

@@ -60,3 +60,41 @@ def test_empty_and_missing(spark):
     assert aggregate_by_name(empty, ["key"], {"m": ("mean", "value")}).collect() == []
     with pytest.raises(KeyError):
         aggregate_by_name(empty, ["key"], {"m": ("no such name", "value")})
+
+
+def test_one_call_for_all_groups_of_a_batch(spark):
+    class GroupsPerCall:
+        """The most groups that one call handled; defined here so that it travels to the tasks by value."""
+
+        result = state = "bigint"
+
+        def start(self, groups):
+            return pa.array([0] * groups, pa.int64())
+
+        def update(self, states, group, values):
+            return pc.max_element_wise(states, pa.scalar(len(set(group.tolist()))))
+
+        def merge(self, states, group, others):
+            most = states.to_pylist()
+            for at, other in zip(group.tolist(), others.to_pylist()):
+                most[at] = max(most[at], other)
+            return pa.array(most, pa.int64())
+
+        def finish(self, states):
+            return states
+
+    register_mergeable("groups_per_call", GroupsPerCall())
+    rows = spark.range(0, 6_000, 1, 1).select((F.col("id") % 3_000).alias("key"), F.lit(1).alias("value"))
+    got = aggregate_by_name(rows, ["key"], {"groups": ("groups_per_call", "value")}).collect()
+    assert len(got) == 3_000 and min(r.groups for r in got) == 3_000
+
+
+def test_rhythm_of_groups_that_span_batches(spark):
+    # Made-up order lines: customer 0 has most of them, and every fifth quantity is missing.
+    lines = spark.range(0, 40_000, 1, 3).selectExpr(
+        "string(if(id % 4 = 0, id % 900, 0)) AS firstName", "'x' AS lastName", "int(if(id % 5 = 0, null, id % 7 - 1)) AS quantity", "id * id % 90000000 - 1000000 AS timestamp"
+    )
+    day = F.floor(F.col("timestamp") / 86_400)
+    days = lines.groupBy("firstName").agg(F.array_sort(F.collect_set(day)).alias("d"), F.count("*").alias("lines"), F.sum(F.when(F.col("quantity") > 3, 3).otherwise(F.col("quantity"))).alias("points"))
+    wanted = {r.firstName: (r.lines, r.points or 0, max([b - a for a, b in zip(r.d, r.d[1:])], default=0)) for r in days.collect()}
+    assert {r.firstName: (r.lines, r.points, r.longest_pause) for r in C.customer_rhythm(lines).collect()} == wanted
