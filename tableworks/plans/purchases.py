@@ -69,28 +69,38 @@ def loyalty_points(purchases: DataFrame, cap: int = LOYALTY_CAP) -> DataFrame:
 
 # Loyalty points through a named aggregate {name}.  A Python aggregate cannot
 # combine partial results before the shuffle, nor share a grouping with native
-# aggregates, so it runs on sub-groups of one customer within one input
-# partition (bounded by the split size however large the customer is); a
-# native sum adds the sub-group results and the native total quantity is
-# joined on the customer key.
+# aggregates, and each group costs it a call.  So it gets a customer's lines as
+# one group, and only customers with more than {most} lines in sub-groups, one
+# for each input partition (bounded by the split size however large the
+# customer is).  A native sum adds the sub-group results, and the native total
+# quantity is joined on the customer key.
 LOYALTY_POINTS_BY_NAME_SPARK_SQL = """
-WITH sub_points AS (
+WITH totals AS (
+  SELECT firstName, lastName, state, CAST(sum(quantity) AS BIGINT) AS total_quantity, count(*) AS lines
+  FROM {view} GROUP BY firstName, lastName, state
+),
+large AS (
+  SELECT firstName, lastName, state, true AS is_large FROM totals WHERE lines > {most}
+),
+sub_points AS (
   SELECT firstName, lastName, state, {name}(quantity) AS part_points
-  FROM (SELECT firstName, lastName, state, quantity, spark_partition_id() AS input_part FROM {view})
+  FROM (
+    SELECT /*+ BROADCAST(l) */ v.firstName, v.lastName, v.state, v.quantity, IF(l.is_large, v.part, -1) AS input_part
+    FROM (SELECT firstName, lastName, state, quantity, spark_partition_id() AS part FROM {view}) v
+    LEFT JOIN large l ON v.firstName <=> l.firstName AND v.lastName <=> l.lastName AND v.state <=> l.state
+  )
   GROUP BY firstName, lastName, state, input_part
 ),
 points AS (
   SELECT firstName, lastName, state, CAST(sum(part_points) AS BIGINT) AS points
   FROM sub_points GROUP BY firstName, lastName, state
-),
-totals AS (
-  SELECT firstName, lastName, state, CAST(sum(quantity) AS BIGINT) AS total_quantity
-  FROM {view} GROUP BY firstName, lastName, state
 )
 SELECT t.firstName, t.lastName, t.state, t.total_quantity, p.points
 FROM totals t JOIN points p
   ON t.firstName <=> p.firstName AND t.lastName <=> p.lastName AND t.state <=> p.state
 """
+# At most one in so many lines is a customer to broadcast.
+LARGE_CUSTOMER_LINES = 100_000
 
 
 def register_capped_sum(spark: SparkSession, name: str = "capped_sum", cap: int = LOYALTY_CAP) -> str:
@@ -110,7 +120,7 @@ def loyalty_points_by_name(
 ) -> DataFrame:
     """``loyalty_points`` computed by SQL text that calls the registered aggregate ``name``."""
     register_capped_sum(spark, name, cap)
-    return run_sql(spark, LOYALTY_POINTS_BY_NAME_SPARK_SQL.format(name=name, view=view), {view: purchases})
+    return run_sql(spark, LOYALTY_POINTS_BY_NAME_SPARK_SQL.format(name=name, view=view, most=LARGE_CUSTOMER_LINES), {view: purchases})
 
 
 def distinct_purchases(purchases: DataFrame) -> DataFrame:

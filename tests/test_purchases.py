@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tablerows import duck, rows_of, same_rows
 
 from tableworks.plans import purchases as P
@@ -45,6 +47,22 @@ def test_loyalty_points_by_name_matches_native(spark, edge):
     assert [r.p for r in all_null] == [0]
 
 
+def test_named_aggregate_gets_a_customer_in_one_call_unless_large(spark, monkeypatch):
+    def one(values: pa.Array) -> int:
+        return 1
+
+    # In place of the points, count the calls.
+    monkeypatch.setattr(P, "capped_sum_arrow", lambda cap: F.arrow_udf(one, "bigint"))
+    monkeypatch.setattr(P, "LARGE_CUSTOMER_LINES", 500)
+    # Made-up order lines in six partitions: one customer without a state has most of them.
+    lines = spark.range(0, 6_000, 1, 6).selectExpr(
+        "if(id % 4 = 0, string(id % 100), 'Ana') AS firstName", "'Lee' AS lastName", "if(id % 4 = 0, 'CA', null) AS state", "1 AS quantity"
+    )
+    calls = {r.firstName: r.points for r in P.loyalty_points_by_name(spark, lines, name="calls", view="spread_lines").collect()}
+    assert len(calls) == 26 and calls.pop("Ana") == 6
+    assert set(calls.values()) == {1}
+
+
 def test_order_statistics_example(edge):
     got = {(r.firstName, r.state): r for r in P.order_statistics(edge).collect()}
     r = got[("Ana ", "CA")]
