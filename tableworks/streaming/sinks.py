@@ -25,7 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COLUMN = "batch_id"
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Counting the stored rows would look up every key a second time when it is written.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def _trigger(writer, trigger: str | None):
@@ -38,23 +42,27 @@ def start_query(spark: SparkSession, writer, state_partitions: int | None = None
     """Start ``writer``; a new checkpoint gets ``state_partitions`` state-store partitions.
 
     State lives in RocksDB, on the executors' disks, so it may outgrow their
-    memory.  A streaming query copies the session's settings when it starts and
-    a checkpoint keeps its store and partition count for every restart, so both
+    memory.  Its rows aren't counted, so progress reports give no total.  A
+    streaming query copies the session's settings when it starts and a
+    checkpoint keeps its store and partition count for every restart, so all
     are set only around ``start`` and the session is left as it was.  Size the
     partitions to the state (distinct keys), not to the session's batch-job
     default.
     """
-    settings = {"spark.sql.streaming.stateStore.providerClass": STATE_STORE}
+    settings = dict(STATE_SETTINGS)
     if state_partitions is not None:
         settings["spark.sql.shuffle.partitions"] = str(int(state_partitions))
-    before = {key: spark.conf.get(key) for key in settings}
+    before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         return writer.start(path) if path else writer.start()
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def append_files(

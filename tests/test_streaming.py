@@ -82,6 +82,14 @@ def test_late_rows_and_repeats(spark, landing):
     assert "partial_min" in plan
 
 
+def test_one_state_lookup_per_distinct_line(spark, landing):
+    _land(spark, f"{landing}/in", [row for rows in BATCHES for row in rows])
+    query = SP.start_distinct_purchases(SP.purchase_stream(spark, f"{landing}/in"), f"{landing}/out", f"{landing}/ck")
+    run_to_end(query)
+    lookups = sum(s["customMetrics"]["rocksdbGetCount"] for p in query.recentProgress for s in p["stateOperators"])
+    assert lookups == P.distinct_purchases(_all_rows(spark)).count()
+
+
 def test_attendance_layout_files(spark, landing):
     from tableworks.plans.attendance import load_attendance
     from tableworks.streaming import attendance as SA
