@@ -65,7 +65,8 @@ def _terms(sizes: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> np.ndar
 
 
 def _probability(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(terms @ weights, -30, 30)))
+    # Row by row: the last digits of a matrix product depend on a row's place in its batch.
+    return 1 / (1 + np.exp(-np.clip((terms * weights).sum(axis=1), -30, 30)))
 
 
 def _logistic(terms: np.ndarray, good: np.ndarray, counts: np.ndarray, damping: float = 1e-3) -> np.ndarray:
