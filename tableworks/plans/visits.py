@@ -20,22 +20,29 @@ def shopping_visits(purchases: DataFrame, pause: int = PAUSE_SECONDS) -> DataFra
     A customer is a pair of names as stored.  Lines of the same second are
     added up inside each task before the shuffle.  Visits are found within
     each day first and then joined over midnight, so no task sorts all lines
-    of one customer.
+    of one customer.  A customer's lines without a time make one visit.
     """
-    seconds = purchases.groupBy(*NAME, "timestamp").agg(F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("revenue"))
-
-    def joined(parts: DataFrame, keys: list) -> DataFrame:
-        """Neighbouring parts (``first`` to ``last``) of the same keys put together where no pause lies between them."""
-        order = Window.partitionBy(*keys).orderBy("first")
-        opens = F.coalesce(F.col("first") - F.lag("last").over(order) > pause, F.lit(True))
-        numbered = parts.withColumn("opens", opens.cast("int")).withColumn("visit", F.sum("opens").over(order))
-        return numbered.groupBy(*keys, "visit").agg(
-            F.min("first").alias("first"), F.max("last").alias("last"), F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue")
-        )
-
-    moments = seconds.select(*NAME, F.floor(F.col("timestamp") / 86_400).alias("day"), F.col("timestamp").alias("first"), F.col("timestamp").alias("last"), "lines", "revenue")
-    visits = joined(joined(moments, [*NAME, "day"]).drop("visit", "day"), list(NAME))
-    return visits.select(*NAME, epoch_to_wallclock("first").alias("visit_start"), epoch_to_wallclock("last").alias("visit_end"), "lines", "revenue")
+    # Times are whole seconds, so the added half joins no more lines; a window of 0 seconds would drop all rows.
+    longest = f"{pause + 0.5} seconds"
+    gap = F.expr(f"INTERVAL '{longest}'")
+    time = epoch_to_wallclock("timestamp")
+    # A session window drops rows without a time, so they get one here and lose it again below.
+    span = F.session_window(F.coalesce(time, epoch_to_wallclock(F.lit(0))), longest)
+    within_days = (
+        purchases.groupBy(*NAME, time.cast("date").alias("day"), span.alias("span"))
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("revenue"))
+        .withColumn("span", F.when(F.col("day").isNotNull(), F.col("span")))
+        .select(*NAME, F.col("span.start").alias("first"), (F.col("span.end") - gap).alias("last"), "lines", "revenue")
+    )
+    order = Window.partitionBy(*NAME).orderBy("first")
+    opens = F.coalesce(F.col("first") > F.lag("last").over(order) + gap, F.lit(True))
+    return (
+        within_days.withColumn("opens", opens.cast("int"))
+        .withColumn("visit", F.sum("opens").over(order))
+        .groupBy(*NAME, "visit")
+        .agg(F.min("first").alias("visit_start"), F.max("last").alias("visit_end"), F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"))
+        .drop("visit")
+    )
 
 
 def _median(values: Column) -> Column:

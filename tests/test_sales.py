@@ -31,6 +31,21 @@ def test_visits_over_midnight(spark):
     assert len(got) == 1 + sum(b - a > 1800 for a, b in pairwise(times)) and all(r.revenue is None for r in got)
 
 
+def test_visits_of_odd_lines(spark):
+    """Made-up lines without a time, a name or a revenue, repeated ones, and a pause of no length."""
+    rows = [("A", "B", None, 1, r, t) for r, t in [(5, None), (None, None), (1, 7), (1, 7), (2, 8), (3, -1)]] + [(None, "B", None, 1, None, None)]
+    lines = spark.createDataFrame(rows, LINES)
+    found = [[(r.firstName, r.visit_start and r.visit_start.second, r.visit_end and r.visit_end.second, r.lines, r.revenue) for r in V.shopping_visits(lines, pause).collect()] for pause in (0, 1)]
+    without_time = [("A", None, None, 2, 5), (None, None, None, 1, None)]
+    assert same_rows(found[0], [*without_time, ("A", 59, 59, 1, 3), ("A", 7, 7, 2, 2), ("A", 8, 8, 1, 2)])
+    assert same_rows(found[1], [*without_time, ("A", 59, 59, 1, 3), ("A", 7, 8, 3, 4)])
+
+
+def test_visits_move_lines_once_for_days_and_once_for_customers(spark, sf001):
+    plan = V.shopping_visits_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2 and "partial_count" in plan.split("Exchange hashpartitioning")[-1]
+
+
 def features(rows):
     x = np.array([[np.log1p(r.recency_days), np.log1p(r.lines), np.log1p(max(r.revenue, 0))] for r in rows])
     spread = x.std(axis=0)
