@@ -72,35 +72,39 @@ def loyalty_points(purchases: DataFrame, cap: int = LOYALTY_CAP) -> DataFrame:
 # aggregates, and each group costs it a call.  So it gets a customer's lines as
 # one group, and only customers with more than {most} lines in sub-groups, one
 # for each input partition (bounded by the split size however large the
-# customer is).  A native sum adds the sub-group results, and the native total
-# quantity is joined on the customer key.
+# customer is).  Lines are counted by slots that customers share, because a
+# table of {slots} slots stays small enough to broadcast however many customers
+# there are; the few customers that share a slot with a large one are divided
+# too.  One native grouping adds up quantities and the sub-groups' points.
 LOYALTY_POINTS_BY_NAME_SPARK_SQL = """
-WITH totals AS (
-  SELECT firstName, lastName, state, CAST(sum(quantity) AS BIGINT) AS total_quantity, count(*) AS lines
-  FROM {view} GROUP BY firstName, lastName, state
-),
-large AS (
-  SELECT firstName, lastName, state, true AS is_large FROM totals WHERE lines > {most}
+WITH large AS (
+  SELECT slot, true AS is_large
+  FROM (SELECT pmod(xxhash64(firstName, lastName, state), {slots}) AS slot FROM {view})
+  GROUP BY slot HAVING count(*) > {most}
 ),
 sub_points AS (
   SELECT firstName, lastName, state, {name}(quantity) AS part_points
   FROM (
     SELECT /*+ BROADCAST(l) */ v.firstName, v.lastName, v.state, v.quantity, IF(l.is_large, v.part, -1) AS input_part
-    FROM (SELECT firstName, lastName, state, quantity, spark_partition_id() AS part FROM {view}) v
-    LEFT JOIN large l ON v.firstName <=> l.firstName AND v.lastName <=> l.lastName AND v.state <=> l.state
+    FROM (
+      SELECT firstName, lastName, state, quantity, spark_partition_id() AS part,
+             pmod(xxhash64(firstName, lastName, state), {slots}) AS slot
+      FROM {view}
+    ) v
+    LEFT JOIN large l ON v.slot = l.slot
   )
   GROUP BY firstName, lastName, state, input_part
-),
-points AS (
-  SELECT firstName, lastName, state, CAST(sum(part_points) AS BIGINT) AS points
-  FROM sub_points GROUP BY firstName, lastName, state
 )
-SELECT t.firstName, t.lastName, t.state, t.total_quantity, p.points
-FROM totals t JOIN points p
-  ON t.firstName <=> p.firstName AND t.lastName <=> p.lastName AND t.state <=> p.state
+SELECT firstName, lastName, state, CAST(sum(quantity) AS BIGINT) AS total_quantity, CAST(sum(part_points) AS BIGINT) AS points
+FROM (
+  SELECT firstName, lastName, state, quantity, NULL AS part_points FROM {view}
+  UNION ALL
+  SELECT firstName, lastName, state, NULL AS quantity, part_points FROM sub_points
+)
+GROUP BY firstName, lastName, state
 """
-# At most one in so many lines is a customer to broadcast.
 LARGE_CUSTOMER_LINES = 100_000
+CUSTOMER_SLOTS = 1 << 18
 
 
 def register_capped_sum(spark: SparkSession, name: str = "capped_sum", cap: int = LOYALTY_CAP) -> str:
@@ -120,7 +124,8 @@ def loyalty_points_by_name(
 ) -> DataFrame:
     """``loyalty_points`` computed by SQL text that calls the registered aggregate ``name``."""
     register_capped_sum(spark, name, cap)
-    return run_sql(spark, LOYALTY_POINTS_BY_NAME_SPARK_SQL.format(name=name, view=view, most=LARGE_CUSTOMER_LINES), {view: purchases})
+    sql = LOYALTY_POINTS_BY_NAME_SPARK_SQL.format(name=name, view=view, most=LARGE_CUSTOMER_LINES, slots=CUSTOMER_SLOTS)
+    return run_sql(spark, sql, {view: purchases})
 
 
 def distinct_purchases(purchases: DataFrame) -> DataFrame:

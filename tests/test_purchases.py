@@ -63,6 +63,21 @@ def test_named_aggregate_gets_a_customer_in_one_call_unless_large(spark, monkeyp
     assert set(calls.values()) == {1}
 
 
+def test_customers_that_share_a_slot_stay_apart(spark, edge, monkeypatch):
+    monkeypatch.setattr(P, "CUSTOMER_SLOTS", 1)
+    monkeypatch.setattr(P, "LARGE_CUSTOMER_LINES", 2)
+    nameless = spark.createDataFrame([(None, None, None, 5, 1, 1), (None, None, None, 5, 1, 1), (None, "", None, None, 1, 1)], SCHEMA)
+    lines = edge.union(nameless).repartition(3)
+    assert same_rows(rows_of(P.loyalty_points_by_name(spark, lines, view="slot_lines")), rows_of(P.loyalty_points(lines)))
+
+
+def test_named_aggregate_adds_one_full_shuffle(spark, sf001):
+    """Customers are neither joined nor totalled twice, and the broadcast table holds slots, not customers."""
+    plan = P.loyalty_points_by_name_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning(firstName") == 2
+    assert "Exchange hashpartitioning(slot" in plan
+
+
 def test_order_statistics_example(edge):
     got = {(r.firstName, r.state): r for r in P.order_statistics(edge).collect()}
     r = got[("Ana ", "CA")]
