large_multiline_csv_read: read the file once instead of twice

Symptom: large_multiline_csv_read read the whole file once to count quotes and once more to put records together.
Evidence: of 17.5 million rows read for 3 million records, 11.3 million were the same 5.7 million lines read twice.
Fix: each part tells from its first clear quote whether it starts inside a field, and counts its quotes on the way. Only if the counts show that a part was misled, the file is read again.
Effect: at 1 GB of input CPU 780 -> 614 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.60 -> 3.50 GB, longest task 71 -> 62 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3665 -> 3251 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 33.65 -> 21.04 GB, longest task 390 -> 389 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 779 -> 698 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 3.45 GB, longest task 75 -> 68 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -1,14 +1,17 @@
 """Large CSV files whose quoted fields hold line breaks, read by many tasks at once.
 
-A task that starts in the middle of a file can't tell whether it starts inside
-a quoted field.  So a first pass counts the quotes of each part of the file;
-their running sum says for every part whether a field is open where it begins.
-The second pass puts lines together to records.  Records that cross from one
-part to the next, at most one per part, are joined from their pieces.
+A task that starts in the middle of a file can't be sure whether it starts
+inside a quoted field.  It trusts the first quote that can only open or only
+close a field, puts lines together to records, and counts the quotes of its part.
+The running sum of the counts says for every part whether a field is open where it
+begins.  Only if a part was misled, the file is read again with what is known
+then.  Records that cross from one part to the next, at most one per part, are
+joined from their pieces.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,20 +26,39 @@ from tableworks.sources.files import DISTINCT_EMPTY
 LEAST_PART = 1 << 16
 LARGEST_PART = 128 << 20
 
-_PIECES = "file string, part long, place int, opens int, record string"
+_PIECES = "file string, part long, place int, opens int, record string, inside boolean, quotes long"
 
 
-def _records(inside: dict[tuple[str, int], bool], quote: str):
-    """Whole records (no ``file``), and the pieces of those that begin or end in another part; headers are left out."""
+def _starts_inside(lines: list[str], sep: str, quote: str) -> bool:
+    """Whether ``lines`` seem to start inside a quoted field; quotes inside such a field are doubled."""
+    s, q = re.escape(sep), re.escape(quote)
+    sure = re.compile(f"(?P<opening>(?:^|{s}){q}[^{s}{q}])|[^{s}{q}]{q}(?:{s}|$)")
+    count = 0
+    for line in lines:
+        if found := sure.search(line):
+            count += line.count(quote, 0, found.start())
+            return (count % 2 == 1) == (found["opening"] is not None)
+        count += line.count(quote)
+    return False
+
+
+def _records(inside: dict[tuple[str, int], bool], sep: str, quote: str):
+    """Whole records (no ``file``), and the pieces of those that begin or end in another part; headers are left out.
+
+    Each part also gets a row with the number of its ``quotes`` and whether it
+    was taken to start ``inside`` a field, which ``inside`` may know.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        here, lines, begun, first = None, [], True, False
+        here, lines, begun, first, began_inside, count = None, [], True, False, False, 0
         out: list[tuple] = []
 
         def end_part() -> None:
             """The lines left over at the end of a part go on in the next one, if any."""
             if lines:
-                out.append((*here, 1, int(begun), "\n".join(lines)))
+                out.append((*here, 1, int(begun), "\n".join(lines), None, None))
+            if here:
+                out.append((*here, None, None, None, began_inside, count))
 
         for batch in batches:
             files, parts, values = batch.columns
@@ -45,11 +67,13 @@ def _records(inside: dict[tuple[str, int], bool], quote: str):
             starts = np.flatnonzero(np.append(True, (codes[1:] != codes[:-1]) | (np.diff(parts.to_numpy()) != 0))) if len(batch) else []
             for a, b in zip(starts, [*starts[1:], len(batch)]):
                 a, b = int(a), int(b)
+                texts = values.slice(a, b - a).to_pylist()
                 if (part := (files[a].as_py(), parts[a].as_py())) != here:
                     end_part()
-                    here, lines, first = part, [], part[1] == 0
-                    open_field, begun = inside[here], not inside[here]
-                texts = values.slice(a, b - a).to_pylist()
+                    here, lines, first, count = part, [], part[1] == 0, 0
+                    began_inside = inside[here] if here in inside else not first and _starts_inside(texts, sep, quote)
+                    open_field, begun = began_inside, not began_inside
+                count += int(quotes[a:b].sum())
                 closed = (np.cumsum(quotes[a:b]) + open_field) % 2 == 0
                 at = 0
                 for stop in (np.flatnonzero(closed) + 1).tolist():
@@ -57,13 +81,13 @@ def _records(inside: dict[tuple[str, int], bool], quote: str):
                     if first:
                         first = False
                     elif begun:
-                        out.append((None, None, None, None, record))
+                        out.append((None, None, None, None, record, None, None))
                     else:
-                        out.append((*here, 0, 0, record))
+                        out.append((*here, 0, 0, record, None, None))
                     lines, begun, at = [], True, stop
                 lines += texts[at:]
                 open_field = not closed[-1]
-            columns = list(zip(*out)) or [[]] * 5
+            columns = list(zip(*out)) or [[]] * len(_NAMES)
             yield pa.record_batch([pa.array(c, type=t) for c, t in zip(columns, _TYPES)], names=_NAMES)
             out = []
         end_part()
@@ -73,8 +97,8 @@ def _records(inside: dict[tuple[str, int], bool], quote: str):
     return run
 
 
-_TYPES = (pa.string(), pa.int64(), pa.int32(), pa.int32(), pa.string())
-_NAMES = ["file", "part", "place", "opens", "record"]
+_TYPES = (pa.string(), pa.int64(), pa.int32(), pa.int32(), pa.string(), pa.bool_(), pa.int64())
+_NAMES = ["file", "part", "place", "opens", "record", "inside", "quotes"]
 
 
 def read_large_csv(spark: SparkSession, path: str, schema: str, sep: str = ",", quote: str = '"', part_bytes: int | None = None) -> DataFrame:
@@ -89,23 +113,25 @@ def read_large_csv(spark: SparkSession, path: str, schema: str, sep: str = ",",
     if part_bytes is None:
         size = spark.read.format("binaryFile").load(path).agg(F.sum("length")).first()[0] or 0
         part_bytes = min(LARGEST_PART, max(LEAST_PART, size // (2 * spark.sparkContext.defaultParallelism) + 1))
-    # Both passes must divide the files alike, whatever executors there are: these settings fix the size of parts.
+    # A second pass must divide the files like the first, whatever executors there are: these settings fix the size of parts.
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", part_bytes)
     session.conf.set("spark.sql.files.openCostInBytes", part_bytes)
     lines = session.read.option("lineSep", "\n").text(path).select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("part"), "value")
 
-    quotes = F.length("value") - F.length(F.replace("value", F.lit(quote), F.lit("")))
-    counts = lines.groupBy("file", "part").agg(F.sum(quotes).alias("quotes"))
-    before = F.coalesce(F.sum("quotes").over(Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    inside = {(r.file, r.part): r.inside for r in counts.select("file", "part", (before % 2 == 1).alias("inside")).collect()}
+    def kept(inside: dict[tuple[str, int], bool]) -> DataFrame:
+        target = shared_folder(spark, "csv-records")
+        lines.mapInArrow(_records(inside, sep, quote), _PIECES).write.parquet(target)
+        return spark.read.schema(_PIECES).parquet(target)
 
-    target = shared_folder(spark, "csv-records")
-    lines.mapInArrow(_records(inside, quote), _PIECES).write.parquet(target)
-    found = spark.read.schema(_PIECES).parquet(target)
+    found = kept({})
+    before = F.coalesce(F.sum("quotes").over(Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    parts = found.filter("quotes is not null").select("file", "part", "inside", (before % 2 == 1).alias("known")).collect()
+    if any(r.inside != r.known for r in parts):
+        found = kept({(r.file, r.part): r.known for r in parts})
     order = Window.partitionBy("file").orderBy("part", "place")
     joined = (
-        found.filter("file is not null")
+        found.filter("place is not null")
         .withColumn("number", F.sum("opens").over(order))
         .groupBy("file", "number")
         .agg(F.array_sort(F.collect_list(F.struct("part", "place", "record"))).alias("pieces"))

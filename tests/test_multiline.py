@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import tempfile
 
@@ -39,5 +40,30 @@ def test_any_parts(spark, part):
     assert same_rows(rows_of(got), rows)
 
 
+def bytes_read(spark) -> int:
+    return sum(x.getBytesRead() for x in spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+
+def test_file_is_read_once(spark):
+    """Made-up rows of two lines each, so that about half of the parts begin inside a field."""
+    rows = [(f"name {i % 7}", i % 5, 'first "line",\nsecond line, ' + "long " * 20) for i in range(20_000)]
+    path = written(rows)
+    before = bytes_read(spark)
+    got = read_large_csv(spark, path, SCHEMA, part_bytes=700_001)
+    assert os.path.getsize(path) <= bytes_read(spark) - before < 1.5 * os.path.getsize(path)
+    assert same_rows(rows_of(got), rows)
+
+
+def test_misleading_quotes(spark):
+    """Made-up rows with parts that hold no quote at all, and with lone quotes in bare fields, which count like any other."""
+    rows = [("a", 1, "plain line\n" * 400), ("b", 2, '",\n",' * 90), ("c", 3, None)]
+    assert same_rows(rows_of(read_large_csv(spark, written(rows), SCHEMA, part_bytes=500)), rows)
+    path = written([])
+    with open(path, "a") as f:
+        f.write('5" pipe,1,6" pipe\n' * 50)
+    whole, parts = (rows_of(read_large_csv(spark, path, SCHEMA, part_bytes=n)) for n in (1 << 20, 100))
+    assert len(whole) == 50 and same_rows(whole, parts)
+
+
 def test_header_alone(spark):
     assert read_large_csv(spark, written([]), SCHEMA).collect() == []
